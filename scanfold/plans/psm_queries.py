@@ -67,7 +67,8 @@ def pin_sequence_plain(spark: SparkSession, folder: str) -> DataFrame:
 
 PIN_SEQUENCE_PLAIN_SQL = r"""
 SELECT DISTINCT Peptide,
-  regexp_replace(CASE WHEN length(Peptide) >= 5 THEN substr(Peptide, 3, length(Peptide) - 4) ELSE '' END,
+  regexp_replace(CASE WHEN Peptide IS NULL THEN NULL
+                      WHEN length(Peptide) >= 5 THEN substr(Peptide, 3, length(Peptide) - 4) ELSE '' END,
                  '[0-9]+$', '') AS precursor_sequence
 FROM pin_psms
 """

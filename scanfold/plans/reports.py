@@ -127,7 +127,7 @@ def top_peptides(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """
     d = accepted_targets(Tables(spark, folder).sage_psms.select("run_id", "psm_id", "label",
                                                                 "spectrum_q", "peptide"))
-    g = d.groupBy("run_id", plain_sequence("peptide").alias("peptide")).agg(
+    g = d.filter(F.col("peptide").isNotNull()).groupBy("run_id", plain_sequence("peptide").alias("peptide")).agg(
         F.count(F.lit(1)).alias("n_psms"))
     w = Window.partitionBy("run_id").orderBy(F.desc("n_psms"), F.asc("peptide"))
     return (g.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= k)
@@ -136,7 +136,7 @@ def top_peptides(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
 
 TOP_PEPTIDES_SQL = r"""
 WITH d AS (SELECT DISTINCT run_id, psm_id, regexp_replace(peptide, '[^A-Z]', '', 'g') AS peptide
-           FROM sage_psms WHERE label = 1 AND spectrum_q <= 0.01),
+           FROM sage_psms WHERE label = 1 AND spectrum_q <= 0.01 AND peptide IS NOT NULL),
 g AS (SELECT run_id, peptide, count(*) AS n_psms FROM d GROUP BY 1, 2),
 r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY n_psms DESC, peptide COLLATE C ASC) AS position FROM g)
 SELECT run_id, CAST(position AS INTEGER) AS position, peptide, n_psms FROM r WHERE position <= 10
