@@ -20,6 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanfold.functions.numbers import integer_part
 from scanfold.functions.sequences import (apply_rules, charge_from_spec_id, drop_trailing_digits,
                                           load_rules, strip_flanks)
 from scanfold.operators.joins import run_count, small_side, with_runs
@@ -75,6 +76,17 @@ def _drop_bad(df: DataFrame, bad: DataFrame, n_runs: int) -> DataFrame:
     return df.join(small_side(bad.select("run_id").distinct(), n_runs), "run_id", "left_anti")
 
 
+def _finish(matched: DataFrame, bad: DataFrame, n_runs: int, columns: list[str]):
+    """Parse the kept spectra's peak texts; a run with a non-numeric piece fails
+    as a whole, like a run with a missing spectrum."""
+    parsed = parse_peaks(matched, strict=False)
+    has_null = F.exists("mz_array", lambda x: x.isNull()) | F.exists("intensity_array", lambda x: x.isNull())
+    bad_peaks = (parsed.filter(has_null).select("run_id").distinct()
+                 .withColumn("reason", F.lit("peak text not numeric")))
+    bad = bad.unionByName(bad_peaks)
+    return _drop_bad(parsed, bad, n_runs).select(*columns), bad
+
+
 def convert_sage(t: Tables, q_max: float = 0.01) -> Conversion:
     configs = t.run_configs
     n_runs = run_count(configs)
@@ -84,7 +96,7 @@ def convert_sage(t: Tables, q_max: float = 0.01) -> Conversion:
     spectra = usable_spectra(t.raw_spectra).join(runs.select("run_id"), "run_id", "left_semi")
     joined = lists.join(spectra, ["run_id", "scan"], "left")
     matched, bad = _match_once(joined, ["run_id", "scan"], "scan without exactly one spectrum")
-    table = parse_peaks(_drop_bad(matched, bad, n_runs)).select(*SAGE_COLUMNS)
+    table, bad = _finish(matched, bad, n_runs, SAGE_COLUMNS)
     return Conversion(table, _status(lists, bad, n_runs))
 
 
@@ -108,8 +120,7 @@ def convert_pin(t: Tables) -> Conversion:
         small_side(t.pin_psms.select("run_id").distinct(), n_runs), "run_id", "left_semi")
     joined = psms.join(spectra, ["run_id", "scan"], "left")
     matched, missing = _match_once(joined, ["run_id", "scan"], "PSM without exactly one spectrum")
-    bad = repeated.unionByName(missing)
-    table = parse_peaks(_drop_bad(matched, bad, n_runs)).select(*PIN_COLUMNS)
+    table, bad = _finish(matched, repeated.unionByName(missing), n_runs, PIN_COLUMNS)
     return Conversion(table, _status(pin, bad, n_runs))
 
 
@@ -145,11 +156,10 @@ def convert_wiff(t: Tables, q_max: float = 0.01) -> Conversion:
     lists = psm_lists(kept.withColumnRenamed("scan", "scan_sr"), keys=("run_id", "scan_sr"))
     joined = lists.join(spectra, ["run_id", "scan_sr"], "left")
     matched, missing = _match_once(joined, ["run_id", "scan_sr"], "group without exactly one spectrum")
-    bad = unequal.unionByName(missing)
-    from scanfold.functions.numbers import integer_part
-    table = parse_peaks(_drop_bad(matched, bad, n_runs).withColumn("scan", integer_part("scan")))
+    table, bad = _finish(matched.withColumn("scan", integer_part("scan")), unequal.unionByName(missing),
+                         n_runs, WIFF_COLUMNS)
     inputs = lists.select("run_id").unionByName(counts.select("run_id"))
-    return Conversion(table.select(*WIFF_COLUMNS), _status(inputs, bad, n_runs))
+    return Conversion(table, _status(inputs, bad, n_runs))
 
 
 def sage_scan_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,17 +17,31 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+PER_RUN = ("raw_spectra", "scan_ids", "sage_psms", "pin_psms", "scan_archive", "run_configs")
+
+
 class Tables:
-    """Lazy accessor: ``Tables(spark, folder).raw_spectra``."""
+    """Lazy accessor: ``Tables(spark, folder).raw_spectra``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    ``scope`` (a DataFrame of ``run_id``, broadcast by the caller after a size
+    check) limits every per-run table to those runs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, scope: DataFrame | None = None):
         self.spark = spark
         self.folder = folder
+        self.scope = scope
         self._cache: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in RUN_TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            self._cache[name] = table(self.spark, self.folder, name)
+            df = table(self.spark, self.folder, name)
+            if self.scope is not None and name in PER_RUN:
+                df = df.join(self.scope, "run_id", "left_semi")
+            self._cache[name] = df
         return self._cache[name]
+
+    def restrict(self, runs: DataFrame) -> "Tables":
+        return Tables(self.spark, self.folder, runs.select("run_id"))
