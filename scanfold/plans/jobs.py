@@ -55,8 +55,9 @@ def _outcome(runs: DataFrame, job: str, outcome: str) -> DataFrame:
 
 
 class _Runner:
-    def __init__(self, spark: SparkSession, t: Tables, root: str):
+    def __init__(self, spark: SparkSession, t: Tables, root: str, skip_existing: bool = True):
         self.spark, self.t, self.root = spark, t, root
+        self.skip_existing = skip_existing
         self.n_runs = run_count(t.run_configs)
         self.outcomes: list[DataFrame] = []
 
@@ -66,6 +67,8 @@ class _Runner:
     def split(self, job: str, runs: DataFrame, present: DataFrame):
         """Record 'exists' and 'missing'; return the runs to convert now."""
         done = self.small(complete_runs(self.spark, self.root, job).select("run_id"))
+        if not self.skip_existing:
+            done = done.limit(0)
         self.outcomes.append(_outcome(runs.join(done, "run_id", "left_semi"), job, "exists"))
         pending = runs.join(done, "run_id", "left_anti")
         present = self.small(present)
@@ -134,10 +137,12 @@ class _Runner:
         return out
 
 
-def run_jobs(spark: SparkSession, t: Tables, root: str, jobs=ALL_JOBS) -> DataFrame:
+def run_jobs(spark: SparkSession, t: Tables, root: str, jobs=ALL_JOBS, skip_existing: bool = True) -> DataFrame:
     """Run ``jobs`` for every configured run of ``t`` into ``root``; returns the
-    outcome table, also written to ``<root>/_outcomes``."""
-    r = _Runner(spark, t, root)
+    outcome table, also written to ``<root>/_outcomes``. With ``skip_existing``
+    off, runs with complete output are converted again and the new attempt
+    replaces the old one for readers."""
+    r = _Runner(spark, t, root, skip_existing)
     configs = t.run_configs
     app = applicable_jobs(configs).filter(F.col("job").isin(*jobs))
 

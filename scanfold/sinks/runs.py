@@ -65,20 +65,26 @@ def mark_complete(spark: SparkSession, root: str, job: str, attempt: str, counts
         .coalesce(1).write.mode("append").parquet(f"{root}/{MARKERS}")
 
 
-def read_complete(spark: SparkSession, root: str, job: str, schema: str | None = None) -> DataFrame:
-    """Rows of ``job`` from complete attempts only, one attempt per run."""
+def _complete_paths(spark: SparkSession, root: str, job: str):
     done = complete_runs(spark, root, job).select("run_id", "attempt")
-    r = spark.read
-    if schema:
-        r = r.schema(schema)
-    try:
-        data = r.option("basePath", f"{root}/{job}").parquet(f"{root}/{job}")
-    except AnalysisException:
+    # one folder per invocation that finished at least one run: a short list
+    attempts = [r.attempt for r in done.select("attempt").distinct().collect()]
+    return done, [f"{root}/{job}/attempt={a}" for a in sorted(attempts)]
+
+
+def read_complete(spark: SparkSession, root: str, job: str) -> DataFrame | None:
+    """Rows of ``job`` from complete attempts only, one attempt per run; None
+    when no run is complete."""
+    done, paths = _complete_paths(spark, root, job)
+    if not paths:
         return None
+    data = spark.read.option("basePath", f"{root}/{job}").parquet(*paths)
     return data.join(small_side(done), ["run_id", "attempt"], "left_semi").drop("attempt")
 
 
-def read_complete_text(spark: SparkSession, root: str, job: str) -> DataFrame:
-    done = complete_runs(spark, root, job).select("run_id", "attempt")
-    data = spark.read.option("basePath", f"{root}/{job}").text(f"{root}/{job}")
+def read_complete_text(spark: SparkSession, root: str, job: str) -> DataFrame | None:
+    done, paths = _complete_paths(spark, root, job)
+    if not paths:
+        return None
+    data = spark.read.option("basePath", f"{root}/{job}").text(*paths)
     return data.join(small_side(done), ["run_id", "attempt"], "left_semi").drop("attempt")

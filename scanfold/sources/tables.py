@@ -37,11 +37,21 @@ class Tables:
         if name.startswith("_") or name not in RUN_TABLES:
             raise AttributeError(name)
         if name not in self._cache:
-            df = table(self.spark, self.folder, name)
+            given = self.__dict__.get("_given", {})
+            df = given[name] if name in given else table(self.spark, self.folder, name)
             if self.scope is not None and name in PER_RUN:
                 df = df.join(self.scope, "run_id", "left_semi")
             self._cache[name] = df
         return self._cache[name]
 
     def restrict(self, runs: DataFrame) -> "Tables":
-        return Tables(self.spark, self.folder, runs.select("run_id"))
+        t = Tables(self.spark, self.folder, runs.select("run_id"))
+        t._given = dict(getattr(self, "_given", {}))
+        return t
+
+    def with_table(self, name: str, df: DataFrame) -> "Tables":
+        """The same tables with ``name`` replaced by ``df`` (for example lines
+        staged by a stream instead of the table in the folder)."""
+        t = Tables(self.spark, self.folder, self.scope)
+        t._given = dict(getattr(self, "_given", {}), **{name: df})
+        return t
