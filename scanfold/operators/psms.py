@@ -28,16 +28,19 @@ def distinct_psms(sage: DataFrame) -> DataFrame:
     return sage.dropDuplicates(PSM_KEY)
 
 
-def read_sage_psms(sage: DataFrame) -> DataFrame:
-    """Typed PSM rows with the columns conversion needs; psm_id keeps file order."""
-    return (distinct_psms(sage.select(
-                *PSM_KEY, "scannr", "peptide", "proteins", "label", "charge", "matched_peaks",
-                "peptide_q", "protein_q", "predicted_rt", "ion_mobility",
-                F.col("delta_rt_model").alias("delta_rt"), "sage_discriminant_score", "spectrum_q"))
-            .filter(F.col("scannr").isNotNull())
-            .select(*PSM_KEY, "scannr", "peptide", "proteins", "label", "charge", "matched_peaks",
-                    "peptide_q", "protein_q", "predicted_rt", "ion_mobility", "delta_rt",
-                    "spectrum_q", "sage_discriminant_score"))
+def read_sage_psms(sage: DataFrame, condition=None, dedup: bool = True) -> DataFrame:
+    """Typed PSM rows with the columns conversion needs; psm_id keeps file order.
+
+    ``condition`` filters before copies are removed, so only the rows a job keeps
+    are shuffled. With ``dedup`` off, copies stay for a later grouping (copies
+    share every key) to remove in its own shuffle.
+    """
+    d = sage.select(*PSM_KEY, "scannr", "peptide", "proteins", "label", "charge", "matched_peaks",
+                    "peptide_q", "protein_q", "predicted_rt", "ion_mobility",
+                    F.col("delta_rt_model").alias("delta_rt"), "sage_discriminant_score", "spectrum_q")
+    d = d.filter(F.col("scannr").isNotNull() if condition is None
+                 else F.col("scannr").isNotNull() & condition)
+    return distinct_psms(d) if dedup else d
 
 
 def accepted_condition(q_max: float = Q_MAX):
@@ -47,11 +50,11 @@ def accepted_condition(q_max: float = Q_MAX):
 
 def accepted_targets(sage: DataFrame, q_max: float = Q_MAX) -> DataFrame:
     """Distinct target lines at ``q_max`` or better (the basis of most reports)."""
-    return distinct_psms(sage).filter((F.col("label") == 1) & (F.col("spectrum_q") <= q_max))
+    return distinct_psms(sage.filter((F.col("label") == 1) & (F.col("spectrum_q") <= q_max)))
 
 
 def fdr_filter(sage: DataFrame, q_max: float = Q_MAX) -> DataFrame:
-    return (distinct_psms(sage).filter(F.col("scannr").isNotNull() & accepted_condition(q_max))
+    return (distinct_psms(sage.filter(F.col("scannr").isNotNull() & accepted_condition(q_max)))
             .withColumn("is_decoy", F.col("label") == -1))
 
 
@@ -62,14 +65,15 @@ def bounds_condition(sequence_col="precursor_sequence", charge_col="charge"):
 
 def kept_psms(sage: DataFrame, runs: DataFrame, rules: list[tuple[str, str]],
               scan_as_text: bool = False, q_max: float = Q_MAX,
-              run_bound: int | None = None) -> DataFrame:
+              run_bound: int | None = None, dedup: bool = True) -> DataFrame:
     """PSMs conversion keeps, with their run's notation setting applied.
 
     ``runs`` holds ``run_id`` and ``unify_residue`` of the runs to convert.
     The scan key is the integer scan number, or the spectrum id text verbatim
-    for runs matched through a side file (``scan_as_text``).
+    for runs matched through a side file (``scan_as_text``). With ``dedup`` off,
+    copies of a line stay; :func:`psm_lists` removes them within its groups.
     """
-    d = read_sage_psms(sage).filter(accepted_condition(q_max))
+    d = read_sage_psms(sage, accepted_condition(q_max), dedup=dedup)
     d = with_runs(d, runs.select("run_id", "unify_residue"), bound_rows=run_bound)
     seq = F.when(F.col("unify_residue"), apply_rules("peptide", rules)).otherwise(F.col("peptide"))
     d = d.withColumn("precursor_sequence", seq).filter(bounds_condition())
@@ -86,13 +90,17 @@ def psm_lists(kept: DataFrame, keys=("run_id", "scan")) -> DataFrame:
     """Group kept PSMs per key into twelve aligned, narrowly typed lists.
 
     The PSMs of a key are collected as one list of structs and sorted by
-    (is_decoy, psm_id): targets first, then decoys, each in file order. Every
-    list is then a projection of that one sorted list, so element i of all
-    twelve lists is the same PSM and null values keep their place.
+    (is_decoy, psm_id): targets first, then decoys, each in file order. Copies
+    of a line (equal psm_id) are then neighbours and all but the first are
+    dropped, so the input need not be de-duplicated first. Every list is a
+    projection of that one sorted list, so element i of all twelve lists is the
+    same PSM and null values keep their place.
     """
     fields = [F.col("is_decoy"), F.col("psm_id")] + [
         F.col(n).cast(t).alias(n) for n, t in LIST_TYPES]
-    g = kept.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_psms"))
+    g = kept.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_all"))
+    once = F.filter("_all", lambda x, i: (i == 0) | (x["psm_id"] != F.col("_all")[i - 1]["psm_id"]))
+    g = g.select(*keys, once.alias("_psms"))
     return g.select(*keys, F.size("_psms").alias("n_psms"),
                     *[F.transform("_psms", _field(n)).alias(n) for n in LIST_COLUMNS])
 

@@ -16,16 +16,37 @@ def distinct_lines(raw: DataFrame) -> DataFrame:
     return raw.dropDuplicates(RAW_KEY)
 
 
-def usable_spectra(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def usable_spectra(raw: DataFrame, extra: tuple[str, ...] = (), dedup: bool = True) -> DataFrame:
     """Distinct lines with scan, mz and intensity text present; integer scan.
 
     Peak texts stay unparsed so that jobs parse only the spectra they keep.
+    With ``dedup`` off, copies of a line stay (see :func:`spectra_by_key`).
     """
-    return (distinct_lines(raw.select(*RAW_KEY, "scan", "precursor_mz", "rt",
-                                      "mz_array", "intensity_array", *extra))
-            .filter(F.col("scan").isNotNull() & F.col("mz_array").isNotNull()
-                    & F.col("intensity_array").isNotNull())
-            .withColumn("scan", integer_part("scan")))
+    d = (raw.select(*RAW_KEY, "scan", "precursor_mz", "rt", "mz_array", "intensity_array", *extra)
+         .filter(F.col("scan").isNotNull() & F.col("mz_array").isNotNull()
+                 & F.col("intensity_array").isNotNull()))
+    d = distinct_lines(d) if dedup else d
+    return d.withColumn("scan", integer_part("scan"))
+
+
+def spectra_by_key(spectra: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+    """One row per join key of spectrum lines: the key's first line (least
+    line_no) with ``columns``, and ``n_lines``: 1 when a single distinct line
+    holds the key, 2 when two or more do.
+
+    Copies of a line share its key, so this one shuffle on the join key both
+    removes copies and prepares a co-partitioned join; the aggregate keeps two
+    values per key, so a key on many lines costs no memory.
+    """
+    others = [c for c in columns if c not in keys and c != "line_no"]
+    present = None
+    for k in keys:
+        present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
+    g = spectra.filter(present).groupBy(*keys).agg(
+        F.min(F.struct("line_no", *others)).alias("_first"), F.max("line_no").alias("_last"))
+    return g.select(*keys, *[F.col("_first")[c].alias(c) for c in ["line_no", *others]],
+                    F.when(F.col("_first.line_no") == F.col("_last"), F.lit(1)).otherwise(F.lit(2))
+                    .alias("n_lines"))
 
 
 def parse_peaks(df: DataFrame, strict: bool = True) -> DataFrame:

@@ -26,10 +26,12 @@ from scanfold.functions.sequences import (apply_rules, charge_from_spec_id, drop
 from scanfold.operators.joins import run_count, small_side, with_runs
 from scanfold.operators.ordered import ordered_index
 from scanfold.operators.psms import LIST_COLUMNS, kept_psms, psm_lists
-from scanfold.operators.spectra import distinct_lines, parse_peaks, usable_spectra
+from scanfold.operators.spectra import distinct_lines, parse_peaks, spectra_by_key, usable_spectra
 from scanfold.sources.tables import Tables
 
 SAGE_PLATFORMS = ("mzml", "tims")
+KEY = ["run_id", "scan"]
+SPECTRUM_COLUMNS = ["run_id", "scan", "line_no", "precursor_mz", "rt", "mz_array", "intensity_array"]
 WIFF_PLATFORMS = ("wiff",)
 
 SAGE_COLUMNS = ["run_id", "scan", *LIST_COLUMNS, "precursor_mz", "rt", "mz_array", "intensity_array"]
@@ -54,14 +56,12 @@ def platform_runs(configs: DataFrame, platforms) -> DataFrame:
     return configs.filter(F.col("platform").isin(*platforms)).select("run_id", "unify_residue")
 
 
-def _match_once(joined: DataFrame, keys: list[str], reason: str):
-    """Count matched spectrum lines per key with a window over the join's own
-    partitioning (a key holds one or two lines), and name the runs to fail."""
-    w = Window.partitionBy(*keys)
-    j = joined.withColumn("_hits", F.count("line_no").over(w))
-    bad = (j.filter(F.col("_hits") != 1).select("run_id").distinct()
-           .withColumn("reason", F.lit(reason)))
-    return j.filter(F.col("_hits") == 1).drop("_hits"), bad
+def _match_once(joined: DataFrame, reason: str):
+    """Split a left join with :func:`spectra_by_key` into matched rows and the runs
+    to fail: a key with no spectrum line (``n_lines`` null) or with two or more."""
+    bad = (joined.filter(F.col("n_lines").isNull() | (F.col("n_lines") != 1))
+           .select("run_id").distinct().withColumn("reason", F.lit(reason)))
+    return joined.filter(F.col("n_lines") == 1).drop("n_lines"), bad
 
 
 def _status(inputs: DataFrame, bad: DataFrame, n_runs: int) -> DataFrame:
@@ -92,10 +92,10 @@ def convert_sage(t: Tables, q_max: float = 0.01) -> Conversion:
     n_runs = run_count(configs)
     runs = small_side(platform_runs(configs, SAGE_PLATFORMS), n_runs)
     rules = load_rules(t.residue_rules, "sage")
-    lists = psm_lists(kept_psms(t.sage_psms, runs, rules, q_max=q_max, run_bound=n_runs))
-    spectra = usable_spectra(t.raw_spectra).join(runs.select("run_id"), "run_id", "left_semi")
-    joined = lists.join(spectra, ["run_id", "scan"], "left")
-    matched, bad = _match_once(joined, ["run_id", "scan"], "scan without exactly one spectrum")
+    lists = psm_lists(kept_psms(t.sage_psms, runs, rules, q_max=q_max, run_bound=n_runs, dedup=False))
+    spectra = usable_spectra(t.raw_spectra, dedup=False).join(runs.select("run_id"), "run_id", "left_semi")
+    joined = lists.join(spectra_by_key(spectra, KEY, SPECTRUM_COLUMNS), KEY, "left")
+    matched, bad = _match_once(joined, "scan without exactly one spectrum")
     table, bad = _finish(matched, bad, n_runs, SAGE_COLUMNS)
     return Conversion(table, _status(lists, bad, n_runs))
 
@@ -116,27 +116,32 @@ def convert_pin(t: Tables) -> Conversion:
         "ExpMass", "retentiontime", "rank", "isotope_errors", "hyperscore", "delta_hyperscore",
         "matched_ion_num", "ion_series", "unweighted_spectral_entropy", "delta_RT_loess",
         seq.alias("precursor_sequence"), F.col("Proteins").alias("proteins"))
-    spectra = usable_spectra(t.raw_spectra).join(
+    spectra = usable_spectra(t.raw_spectra, dedup=False).join(
         small_side(t.pin_psms.select("run_id").distinct(), n_runs), "run_id", "left_semi")
-    joined = psms.join(spectra, ["run_id", "scan"], "left")
-    matched, missing = _match_once(joined, ["run_id", "scan"], "PSM without exactly one spectrum")
+    joined = psms.join(spectra_by_key(spectra, KEY, SPECTRUM_COLUMNS), KEY, "left")
+    matched, missing = _match_once(joined, "PSM without exactly one spectrum")
     table, bad = _finish(matched, repeated.unionByName(missing), n_runs, PIN_COLUMNS)
     return Conversion(table, _status(pin, bad, n_runs))
 
 
 def paired_lines(raw: DataFrame, scan_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pair the n-th raw line of a run with the n-th side-file line (both by
-    line_no). Returns the paired raw lines (with ``scan_sr``) and per-run line
-    counts (``n_raw``, ``n_ids``) of every run in either table."""
-    lines = ordered_index(distinct_lines(raw), ["run_id"], "line_no", "_pos")
+    line_no). Returns the raw lines (copies kept) with ``scan_sr``, and per-run
+    line counts (``n_raw``, ``n_ids``) of every run in either table.
+
+    Positions are computed on the narrow (run_id, line_no) keys only; the wide
+    raw lines then meet their side-file id in one join on (run_id, line_no).
+    """
+    keys = distinct_lines(raw.select("run_id", "line_no"))
+    lines = ordered_index(keys, ["run_id"], "line_no", "_pos")
     ids = ordered_index(scan_ids.select("run_id", "line_no", F.col("scan").alias("scan_sr")),
                         ["run_id"], "line_no", "_pos").drop("line_no")
     counts = (lines.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_raw"))
               .join(ids.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_ids")), "run_id", "full")
               .select("run_id", F.coalesce("n_raw", F.lit(0)).alias("n_raw"),
                       F.coalesce("n_ids", F.lit(0)).alias("n_ids")))
-    paired = lines.join(ids, ["run_id", "_pos"], "left").drop("_pos")
-    return paired, counts
+    mapping = lines.join(ids, ["run_id", "_pos"], "left").select("run_id", "line_no", "scan_sr")
+    return raw.join(mapping, ["run_id", "line_no"]), counts
 
 
 def convert_wiff(t: Tables, q_max: float = 0.01) -> Conversion:
@@ -152,10 +157,13 @@ def convert_wiff(t: Tables, q_max: float = 0.01) -> Conversion:
     spectra = (paired.filter(F.col("scan").isNotNull() & F.col("mz_array").isNotNull()
                              & F.col("intensity_array").isNotNull())
                .drop("loaded_at"))
-    kept = kept_psms(t.sage_psms, runs, rules, scan_as_text=True, q_max=q_max, run_bound=n_runs)
+    kept = kept_psms(t.sage_psms, runs, rules, scan_as_text=True, q_max=q_max, run_bound=n_runs,
+                     dedup=False)
     lists = psm_lists(kept.withColumnRenamed("scan", "scan_sr"), keys=("run_id", "scan_sr"))
-    joined = lists.join(spectra, ["run_id", "scan_sr"], "left")
-    matched, missing = _match_once(joined, ["run_id", "scan_sr"], "group without exactly one spectrum")
+    wiff_key = ["run_id", "scan_sr"]
+    joined = lists.join(spectra_by_key(spectra, wiff_key, ["scan", *SPECTRUM_COLUMNS[2:], *WIFF_RAW_EXTRA]),
+                        wiff_key, "left")
+    matched, missing = _match_once(joined, "group without exactly one spectrum")
     table, bad = _finish(matched.withColumn("scan", integer_part("scan")), unequal.unionByName(missing),
                          n_runs, WIFF_COLUMNS)
     inputs = lists.select("run_id").unionByName(counts.select("run_id"))
@@ -175,3 +183,152 @@ def pin_scan_table(spark: SparkSession, folder: str) -> DataFrame:
 def wiff_scan_table(spark: SparkSession, folder: str) -> DataFrame:
     """Per-scan table of every wiff run, matched through the side file's ids."""
     return convert_wiff(Tables(spark, folder)).table
+
+
+# DuckDB statements of the three conversions, over views named like the tables.
+# The fragments are shared with the SQL statements of other query modules.
+
+# A plain decimal number (no '5f', 'inf' or 'nan').
+PLAIN_NUMBER_SQL = r"'^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def integer_part_sql(text: str) -> str:
+    """Integer part of a number text, null when the text is not a plain number."""
+    return (f"TRY_CAST(trunc(CASE WHEN regexp_matches(trim({text}), {PLAIN_NUMBER_SQL}) "
+            f"THEN TRY_CAST(trim({text}) AS DOUBLE) END) AS BIGINT)")
+
+
+def float_list_sql(text: str) -> str:
+    """Comma text to a FLOAT list; a piece that is no number becomes a null element."""
+    return (f"CASE WHEN trim({text}) = '' THEN []::FLOAT[] ELSE list_transform(string_split({text}, ','), "
+            f"lambda x: CASE WHEN regexp_matches(trim(x), {PLAIN_NUMBER_SQL}) THEN TRY_CAST(trim(x) AS FLOAT) END) END")
+
+
+def rules_sql(rule_set: str, source: str) -> str:
+    """CTEs ``rw_rules`` and ``unified(peptide, precursor_sequence)``: the ordered rules
+    of ``rule_set`` applied to ``source`` (a query of ``peptide, seq``), one rule
+    per recursion step."""
+    return f"""
+rw_rules AS (SELECT pattern, replacement, row_number() OVER (ORDER BY rule_order) AS k
+             FROM residue_rules WHERE rule_set = '{rule_set}'),
+rw_src AS ({source}),
+rw AS (SELECT peptide, seq, 0::BIGINT AS k FROM rw_src
+       UNION ALL
+       SELECT rw.peptide, CASE WHEN contains(rw.seq, r.replacement) THEN rw.seq
+                               ELSE replace(rw.seq, r.pattern, r.replacement) END, r.k
+       FROM rw JOIN rw_rules r ON r.k = rw.k + 1),
+unified AS (SELECT peptide, seq AS precursor_sequence FROM rw
+            WHERE k = (SELECT count(*) FROM rw_rules))"""
+
+
+SAGE_RULES_SQL = rules_sql("sage", "SELECT DISTINCT peptide, peptide AS seq FROM sage_psms")
+
+LIST_ORDER_SQL = "ORDER BY is_decoy, psm_id"
+
+
+def kept_sql(platforms: str, scan: str) -> str:
+    """CTEs ``kept`` (accepted, cleaned, bounded PSM lines) and ``lists`` (the
+    twelve aligned lists per run and scan key) for runs of ``platforms``."""
+    o = LIST_ORDER_SQL
+    return f"""{SAGE_RULES_SQL},
+runs AS (SELECT run_id, unify_residue FROM run_configs WHERE platform IN ({platforms})),
+acc AS (SELECT DISTINCT p.run_id, p.psm_id, p.scannr, p.peptide, p.proteins, p.label, p.charge,
+               p.matched_peaks, p.peptide_q, p.protein_q, p.predicted_rt, p.ion_mobility,
+               p.delta_rt_model, p.sage_discriminant_score, p.spectrum_q, r.unify_residue
+        FROM sage_psms p JOIN runs r USING (run_id)
+        WHERE p.scannr IS NOT NULL AND (p.label = -1 OR (p.label = 1 AND p.spectrum_q <= 0.01))),
+named AS (SELECT a.*, CASE WHEN a.unify_residue THEN u.precursor_sequence ELSE a.peptide END
+                      AS precursor_sequence, {scan} AS scan, a.label = -1 AS is_decoy
+          FROM acc a LEFT JOIN unified u ON u.peptide = a.peptide),
+kept AS (SELECT * FROM named
+         WHERE length(regexp_replace(precursor_sequence, '[^A-Z]', '', 'g')) BETWEEN 7 AND 50
+           AND charge BETWEEN 2 AND 5),
+lists AS (SELECT run_id, scan, CAST(count(*) AS INTEGER) AS n_psms,
+    list(precursor_sequence {o}) AS precursor_sequence, list(proteins {o}) AS proteins,
+    list(CAST(CASE WHEN label = -1 THEN 0 ELSE label END AS TINYINT) {o}) AS label,
+    list(CAST(charge AS TINYINT) {o}) AS charge, list(CAST(matched_peaks AS INTEGER) {o}) AS matched_peaks,
+    list(CAST(peptide_q AS FLOAT) {o}) AS peptide_q, list(CAST(protein_q AS FLOAT) {o}) AS protein_q,
+    list(CAST(predicted_rt AS FLOAT) {o}) AS predicted_rt,
+    list(CAST(coalesce(ion_mobility, 0) AS FLOAT) {o}) AS ion_mobility,
+    list(CAST(delta_rt_model AS FLOAT) {o}) AS delta_rt, list(CAST(spectrum_q AS FLOAT) {o}) AS spectrum_q,
+    list(CAST(sage_discriminant_score AS FLOAT) {o}) AS sage_discriminant_score
+  FROM kept GROUP BY run_id, scan)"""
+
+
+SAGE_KEPT_SQL = kept_sql("'mzml', 'tims'", integer_part_sql("regexp_extract(scannr, '[^=]*$')"))
+LIST_COLUMNS_SQL = ", ".join(f"l.{c}" for c in LIST_COLUMNS)
+
+USABLE_SQL = f"""SELECT DISTINCT run_id, line_no, {integer_part_sql('scan')} AS scan, precursor_mz, rt,
+         mz_array, intensity_array FROM raw_spectra
+  WHERE scan IS NOT NULL AND mz_array IS NOT NULL AND intensity_array IS NOT NULL"""
+
+SAGE_SCAN_TABLE_SQL = f"""
+WITH RECURSIVE {SAGE_KEPT_SQL},
+sp AS ({USABLE_SQL} AND run_id IN (SELECT run_id FROM runs)),
+spc AS (SELECT run_id, scan, count(*) AS n FROM sp GROUP BY ALL),
+j AS (SELECT l.run_id, c.n FROM lists l LEFT JOIN spc c ON c.run_id = l.run_id AND c.scan = l.scan),
+parsed AS (SELECT l.run_id, l.scan, {LIST_COLUMNS_SQL}, s.precursor_mz, s.rt,
+                  {float_list_sql('s.mz_array')} AS mz_array, {float_list_sql('s.intensity_array')} AS intensity_array
+           FROM lists l JOIN sp s ON s.run_id = l.run_id AND s.scan = l.scan),
+bad AS (SELECT run_id FROM j WHERE n IS NULL OR n <> 1
+        UNION SELECT run_id FROM parsed
+        WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array))
+SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad)
+"""
+
+PIN_RULES_SQL = rules_sql(
+    "pin", "SELECT DISTINCT Peptide AS peptide, CASE WHEN length(Peptide) >= 5 "
+           "THEN substr(Peptide, 3, length(Peptide) - 4) ELSE '' END AS seq FROM pin_psms")
+
+PIN_CHARGE_EXPR_SQL = ("TRY_CAST(CASE WHEN regexp_matches(split_part(string_split(SpecId, '.')[-1], '_', 1), "
+                       "'^[0-9]+$') THEN split_part(string_split(SpecId, '.')[-1], '_', 1) END AS INTEGER)")
+
+PIN_SCAN_TABLE_SQL = f"""
+WITH RECURSIVE {PIN_RULES_SQL},
+psms AS (SELECT p.run_id, p.ScanNr AS scan, CAST(CASE WHEN p.Label = -1 THEN 0 ELSE p.Label END AS BIGINT) AS label,
+                CAST({PIN_CHARGE_EXPR_SQL} AS BIGINT) AS charge, ExpMass, retentiontime, rank, isotope_errors,
+                hyperscore, delta_hyperscore, matched_ion_num, ion_series, unweighted_spectral_entropy,
+                delta_RT_loess,
+                CASE WHEN c.unify_residue THEN u.precursor_sequence
+                     ELSE regexp_replace(CASE WHEN length(p.Peptide) >= 5
+                                              THEN substr(p.Peptide, 3, length(p.Peptide) - 4) ELSE '' END,
+                                         '[0-9]+$', '') END AS precursor_sequence,
+                p.Proteins AS proteins
+         FROM pin_psms p JOIN run_configs c USING (run_id) LEFT JOIN unified u ON u.peptide = p.Peptide),
+sp AS ({USABLE_SQL} AND run_id IN (SELECT run_id FROM pin_psms)),
+spc AS (SELECT run_id, scan, count(*) AS n FROM sp GROUP BY ALL),
+parsed AS (SELECT p.*, s.precursor_mz, s.rt, {float_list_sql('s.mz_array')} AS mz_array,
+                  {float_list_sql('s.intensity_array')} AS intensity_array
+           FROM psms p JOIN sp s ON s.run_id = p.run_id AND s.scan = p.scan),
+bad AS (SELECT run_id FROM pin_psms GROUP BY run_id, ScanNr HAVING count(*) > 1
+        UNION SELECT p.run_id FROM psms p LEFT JOIN spc c ON c.run_id = p.run_id AND c.scan = p.scan
+              WHERE c.n IS NULL OR c.n <> 1
+        UNION SELECT run_id FROM parsed
+        WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array))
+SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad)
+"""
+
+WIFF_KEPT_SQL = kept_sql("'wiff'", "scannr")
+
+WIFF_SCAN_TABLE_SQL = f"""
+WITH RECURSIVE {WIFF_KEPT_SQL},
+lines AS (SELECT DISTINCT r.* EXCLUDE (loaded_at) FROM raw_spectra r WHERE run_id IN (SELECT run_id FROM runs)),
+lpos AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY line_no) AS pos FROM lines),
+ipos AS (SELECT run_id, scan AS scan_sr, row_number() OVER (PARTITION BY run_id ORDER BY line_no) AS pos
+         FROM scan_ids WHERE run_id IN (SELECT run_id FROM runs)),
+nl AS (SELECT run_id, count(*) AS n FROM lpos GROUP BY 1),
+ni AS (SELECT run_id, count(*) AS n FROM ipos GROUP BY 1),
+sp AS (SELECT l.*, i.scan_sr FROM lpos l LEFT JOIN ipos i ON i.run_id = l.run_id AND i.pos = l.pos
+       WHERE l.scan IS NOT NULL AND l.mz_array IS NOT NULL AND l.intensity_array IS NOT NULL),
+spc AS (SELECT run_id, scan_sr, count(*) AS n FROM sp GROUP BY ALL),
+parsed AS (SELECT l.run_id, {LIST_COLUMNS_SQL}, {integer_part_sql('s.scan')} AS scan, s.precursor_mz, s.rt,
+                  {float_list_sql('s.mz_array')} AS mz_array, {float_list_sql('s.intensity_array')} AS intensity_array,
+                  s.precursor_charge, s.precursor_intensity, s.injection_time
+           FROM lists l JOIN sp s ON s.run_id = l.run_id AND s.scan_sr = l.scan),
+bad AS (SELECT nl.run_id FROM nl FULL JOIN ni USING (run_id) WHERE coalesce(nl.n, 0) <> coalesce(ni.n, 0)
+        UNION SELECT l.run_id FROM lists l LEFT JOIN spc c ON c.run_id = l.run_id AND c.scan_sr = l.scan
+              WHERE c.n IS NULL OR c.n <> 1
+        UNION SELECT run_id FROM parsed
+        WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array))
+SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad)
+"""

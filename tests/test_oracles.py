@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from scanfold.plans import checks, psm_queries, reports
+from scanfold.plans import checks, conversion, psm_queries, reports
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
+    "sage_scan_table": (conversion.sage_scan_table, conversion.SAGE_SCAN_TABLE_SQL),
+    "pin_scan_table": (conversion.pin_scan_table, conversion.PIN_SCAN_TABLE_SQL),
+    "wiff_scan_table": (conversion.wiff_scan_table, conversion.WIFF_SCAN_TABLE_SQL),
     "scan_number": (psm_queries.scan_number, psm_queries.SCAN_NUMBER_SQL),
     "pin_sequence_plain": (psm_queries.pin_sequence_plain, psm_queries.PIN_SEQUENCE_PLAIN_SQL),
     "pin_charge": (psm_queries.pin_charge, psm_queries.PIN_CHARGE_SQL),
