@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from scanfold.operators.joins import run_count, small_side
 from scanfold.operators.psms import psm_lists
 from scanfold.operators.spectra import distinct_lines, parse_peaks, usable_spectra
-from scanfold.plans.conversion import SAGE_PLATFORMS, WIFF_PLATFORMS, paired_lines, platform_runs
+from scanfold.plans.conversion import (SAGE_KEPT_SQL, SAGE_PLATFORMS, USABLE_SQL, WIFF_PLATFORMS,
+                                      float_list_sql, paired_lines, platform_runs)
 from scanfold.plans.psm_queries import _kept
 from scanfold.sources.tables import Tables
 
@@ -43,6 +44,20 @@ def join_check(spark: SparkSession, folder: str) -> DataFrame:
                       ((F.col("n_missing") == 0) & (F.col("_kept_dup") == 0)).alias("ok"))
 
 
+JOIN_CHECK_SQL = f"""
+WITH RECURSIVE {SAGE_KEPT_SQL},
+sp AS ({USABLE_SQL} AND run_id IN (SELECT run_id FROM runs)),
+spc AS (SELECT run_id, scan, count(*) AS n FROM sp WHERE scan IS NOT NULL GROUP BY ALL),
+ks AS (SELECT DISTINCT run_id, scan FROM kept),
+j AS (SELECT ks.run_id, ks.scan, spc.n FROM ks LEFT JOIN spc ON spc.run_id = ks.run_id AND spc.scan = ks.scan),
+dup AS (SELECT run_id, count(*) AS n_dup_keys FROM spc WHERE n >= 2 GROUP BY 1)
+SELECT j.run_id, count(*) AS n_scans, count(*) FILTER (WHERE j.n IS NULL) AS n_missing,
+       coalesce(max(dup.n_dup_keys), 0) AS n_dup_keys,
+       count(*) FILTER (WHERE j.n IS NULL) = 0 AND count(*) FILTER (WHERE j.n >= 2) = 0 AS ok
+FROM j LEFT JOIN dup ON dup.run_id = j.run_id GROUP BY j.run_id
+"""
+
+
 def scan_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per mzml/tims run with raw lines: usable spectrum scans, how many carry kept
     PSMs, and kept scans without a spectrum."""
@@ -64,6 +79,21 @@ def scan_coverage(spark: SparkSession, folder: str) -> DataFrame:
                                              F.col("n_identified") / F.col("n_spectra")))
 
 
+SCAN_COVERAGE_SQL = f"""
+WITH RECURSIVE {SAGE_KEPT_SQL},
+wl AS (SELECT DISTINCT run_id FROM raw_spectra WHERE run_id IN (SELECT run_id FROM runs)),
+spc AS (SELECT DISTINCT run_id, scan FROM ({USABLE_SQL}) WHERE scan IS NOT NULL),
+ks AS (SELECT DISTINCT run_id, scan FROM kept),
+s AS (SELECT run_id, count(*) AS n FROM spc GROUP BY 1),
+i AS (SELECT spc.run_id, count(*) AS n FROM spc JOIN ks ON ks.run_id = spc.run_id AND ks.scan = spc.scan GROUP BY 1),
+o AS (SELECT ks.run_id, count(*) AS n FROM ks LEFT JOIN spc ON spc.run_id = ks.run_id AND spc.scan = ks.scan
+      WHERE spc.run_id IS NULL GROUP BY 1)
+SELECT wl.run_id, coalesce(s.n, 0) AS n_spectra, coalesce(i.n, 0) AS n_identified, coalesce(o.n, 0) AS n_orphans,
+       CASE WHEN coalesce(s.n, 0) > 0 THEN coalesce(i.n, 0) / s.n END AS coverage
+FROM wl LEFT JOIN s ON s.run_id = wl.run_id LEFT JOIN i ON i.run_id = wl.run_id LEFT JOIN o ON o.run_id = wl.run_id
+"""
+
+
 def spectrum_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept scan with every usable spectrum line of the same run and scan."""
     t = Tables(spark, folder)
@@ -73,6 +103,15 @@ def spectrum_join(spark: SparkSession, folder: str) -> DataFrame:
         "run_id", "scan", "line_no", "n_psms", "precursor_mz", "rt", "mz_array", "intensity_array")
 
 
+SPECTRUM_JOIN_SQL = f"""
+WITH RECURSIVE {SAGE_KEPT_SQL},
+sp AS ({USABLE_SQL})
+SELECT l.run_id, l.scan, s.line_no, l.n_psms, s.precursor_mz, s.rt, {float_list_sql('s.mz_array')} AS mz_array,
+       {float_list_sql('s.intensity_array')} AS intensity_array
+FROM lists l JOIN sp s ON s.run_id = l.run_id AND s.scan = l.scan
+"""
+
+
 def side_file_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per wiff run, raw-file and side-file line counts (pairing needs them equal)."""
     t = Tables(spark, folder)

@@ -278,7 +278,7 @@ SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad)
 
 PIN_RULES_SQL = rules_sql(
     "pin", "SELECT DISTINCT Peptide AS peptide, CASE WHEN length(Peptide) >= 5 "
-           "THEN substr(Peptide, 3, length(Peptide) - 4) ELSE '' END AS seq FROM pin_psms")
+           "THEN substr(Peptide, 3, length(Peptide) - 4) WHEN Peptide IS NOT NULL THEN '' END AS seq FROM pin_psms")
 
 PIN_CHARGE_EXPR_SQL = ("TRY_CAST(CASE WHEN regexp_matches(split_part(string_split(SpecId, '.')[-1], '_', 1), "
                        "'^[0-9]+$') THEN split_part(string_split(SpecId, '.')[-1], '_', 1) END AS INTEGER)")
@@ -291,7 +291,8 @@ psms AS (SELECT p.run_id, p.ScanNr AS scan, CAST(CASE WHEN p.Label = -1 THEN 0 E
                 delta_RT_loess,
                 CASE WHEN c.unify_residue THEN u.precursor_sequence
                      ELSE regexp_replace(CASE WHEN length(p.Peptide) >= 5
-                                              THEN substr(p.Peptide, 3, length(p.Peptide) - 4) ELSE '' END,
+                                              THEN substr(p.Peptide, 3, length(p.Peptide) - 4)
+                                              WHEN p.Peptide IS NOT NULL THEN '' END,
                                          '[0-9]+$', '') END AS precursor_sequence,
                 p.Proteins AS proteins
          FROM pin_psms p JOIN run_configs c USING (run_id) LEFT JOIN unified u ON u.peptide = p.Peptide),

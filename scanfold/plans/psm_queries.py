@@ -18,7 +18,8 @@ from scanfold.operators.psms import (distinct_psms, fdr_filter, kept_psms, psm_l
                                      read_sage_psms)
 from scanfold.operators.spectra import peak_arrays as _peak_arrays
 from scanfold.operators.spectra import quarantine, read_raw_spectra as _read_raw
-from scanfold.plans.conversion import SAGE_PLATFORMS, platform_runs
+from scanfold.plans.conversion import (PIN_RULES_SQL, PLAIN_NUMBER_SQL, SAGE_KEPT_SQL, SAGE_RULES_SQL,
+                                      USABLE_SQL, float_list_sql, platform_runs, SAGE_PLATFORMS)
 from scanfold.sources.tables import Tables
 
 # DuckDB statement of the scan number of a spectrum id (used by several oracles).
@@ -50,6 +51,12 @@ def residue_sage(spark: SparkSession, folder: str) -> DataFrame:
             .select("peptide", apply_rules("peptide", rules).alias("precursor_sequence")))
 
 
+RESIDUE_SAGE_SQL = f"""
+WITH RECURSIVE {SAGE_RULES_SQL}
+SELECT peptide, precursor_sequence FROM unified
+"""
+
+
 def residue_pin(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct PIN peptide, flanks stripped, rewritten by the PIN rules."""
     t = Tables(spark, folder)
@@ -58,6 +65,12 @@ def residue_pin(spark: SparkSession, folder: str) -> DataFrame:
             .select("Peptide", apply_rules(strip_flanks("Peptide"), rules).alias("precursor_sequence")))
 
 
+RESIDUE_PIN_SQL = f"""
+WITH RECURSIVE {PIN_RULES_SQL}
+SELECT peptide AS Peptide, precursor_sequence FROM unified
+"""
+
+
 def pin_sequence_plain(spark: SparkSession, folder: str) -> DataFrame:
     """PIN peptides for runs without unification: flanks and trailing digits removed."""
     t = Tables(spark, folder)
@@ -144,21 +157,66 @@ def psm_lists_query(spark: SparkSession, folder: str) -> DataFrame:
     return psm_lists(_kept(Tables(spark, folder)))
 
 
+PSM_LISTS_SQL = f"""
+WITH RECURSIVE {SAGE_KEPT_SQL}
+SELECT * FROM lists
+"""
+
+
 def read_raw_spectra(spark: SparkSession, folder: str) -> DataFrame:
     """Typed spectra of all runs; lines without scan or peak text dropped."""
     return _read_raw(Tables(spark, folder).raw_spectra)
 
 
+READ_RAW_SPECTRA_SQL = f"""
+SELECT run_id, line_no, scan, precursor_mz, rt, {float_list_sql('mz_array')} AS mz_array,
+       {float_list_sql('intensity_array')} AS intensity_array
+FROM ({USABLE_SQL})
+"""
+
+
+def _all_numbers_sql(text: str) -> str:
+    return (f"(trim({text}) = '' OR list_bool_and(list_transform(string_split({text}, ','), "
+            f"lambda x: regexp_matches(trim(x), {PLAIN_NUMBER_SQL}))))")
+
+
+def _pieces_sql(text: str) -> str:
+    return f"(CASE WHEN trim({text}) = '' THEN 0 ELSE len(string_split({text}, ',')) END)"
+
+
 def peak_arrays(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed peak lists and their sizes for every line with numeric peak texts."""
     return _peak_arrays(Tables(spark, folder).raw_spectra)
 
 
+PEAK_ARRAYS_SQL = f"""
+WITH d AS (SELECT DISTINCT run_id, line_no, mz_array, intensity_array FROM raw_spectra
+           WHERE mz_array IS NOT NULL AND intensity_array IS NOT NULL),
+p AS (SELECT run_id, line_no, {float_list_sql('mz_array')} AS mz_array,
+             {float_list_sql('intensity_array')} AS intensity_array
+      FROM d WHERE {_all_numbers_sql('mz_array')} AND {_all_numbers_sql('intensity_array')})
+SELECT *, CAST(len(mz_array) AS INTEGER) AS n_mz, CAST(len(intensity_array) AS INTEGER) AS n_intensity FROM p
+"""
+
+
 def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines conversion cannot use, with the first reason."""
     return quarantine(Tables(spark, folder).raw_spectra)
 
 
+RAW_QUARANTINE_SQL = f"""
+WITH d AS (SELECT DISTINCT run_id, line_no, scan, mz_array, intensity_array FROM raw_spectra),
+r AS (SELECT run_id, line_no,
+        CASE WHEN scan IS NULL THEN 'no_scan' WHEN mz_array IS NULL THEN 'no_mz'
+             WHEN intensity_array IS NULL THEN 'no_intensity'
+             WHEN NOT regexp_matches(trim(scan), {PLAIN_NUMBER_SQL}) THEN 'bad_scan'
+             WHEN NOT ({_all_numbers_sql('mz_array')} AND {_all_numbers_sql('intensity_array')}) THEN 'bad_peak'
+             WHEN {_pieces_sql('mz_array')} <> {_pieces_sql('intensity_array')} THEN 'length_mismatch' END AS reason
+      FROM d)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+
 def read_sage_psms_query(spark: SparkSession, folder: str) -> DataFrame:
     """Typed first-engine PSM rows of all runs."""
     return read_sage_psms(Tables(spark, folder).sage_psms)

@@ -15,7 +15,8 @@ from scanfold.functions.sequences import plain_sequence, scan_from_native_id, st
 from scanfold.operators.joins import run_count, small_side, with_runs
 from scanfold.operators.psms import Q_MAX, accepted_targets, distinct_psms
 from scanfold.operators.spectra import distinct_lines, usable_spectra
-from scanfold.plans.conversion import SAGE_PLATFORMS, platform_runs
+from scanfold.plans.conversion import SAGE_KEPT_SQL, SAGE_PLATFORMS, platform_runs
+from scanfold.plans.psm_queries import _SCAN_SQL as SCAN_SQL
 from scanfold.plans.psm_queries import _kept
 from scanfold.sources.tables import Tables
 
@@ -173,6 +174,15 @@ def peptide_catalog(spark: SparkSession, folder: str) -> DataFrame:
         F.min("spectrum_q").alias("best_q"))
 
 
+PEPTIDE_CATALOG_SQL = f"""
+WITH RECURSIVE {SAGE_KEPT_SQL}
+SELECT precursor_sequence, count(DISTINCT run_id) AS n_runs,
+       count(DISTINCT CASE WHEN scan IS NOT NULL THEN run_id || chr(1) || scan END) AS n_scans,
+       count(*) AS n_psms, min(spectrum_q) AS best_q
+FROM kept WHERE NOT is_decoy GROUP BY precursor_sequence
+"""
+
+
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Per table and run, keys loaded more than once and the extra rows."""
     t = Tables(spark, folder)
@@ -324,6 +334,22 @@ def engine_agreement(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce("n_same", F.lit(0).cast("bigint")).alias("n_same"))
 
 
+ENGINE_AGREEMENT_SQL = f"""
+WITH f AS (SELECT DISTINCT run_id, {SCAN_SQL} AS scan, regexp_replace(peptide, '[^A-Z]', '', 'g') AS p1
+           FROM (SELECT DISTINCT run_id, psm_id, rank, label, scannr, peptide FROM sage_psms)
+           WHERE rank = 1 AND label = 1),
+s AS (SELECT DISTINCT run_id, ScanNr AS scan,
+             regexp_replace(CASE WHEN length(Peptide) >= 5 THEN substr(Peptide, 3, length(Peptide) - 4)
+                                 WHEN Peptide IS NOT NULL THEN '' END, '[^A-Z]', '', 'g') AS p2
+      FROM pin_psms WHERE rank = 1 AND Label = 1),
+b AS (SELECT f.run_id, f.scan, max(CAST(p1 = p2 AS INTEGER)) AS same
+      FROM f JOIN s ON f.run_id = s.run_id AND f.scan = s.scan GROUP BY 1, 2),
+pr AS (SELECT DISTINCT run_id FROM pin_psms)
+SELECT pr.run_id, count(b.run_id) AS n_both, CAST(coalesce(sum(coalesce(b.same, 0)), 0) AS BIGINT) AS n_same
+FROM pr LEFT JOIN b ON b.run_id = pr.run_id GROUP BY pr.run_id
+"""
+
+
 def peak_count_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:
     """Per platform, approximate quartiles (rank error 1/accuracy) and exact maximum of
     peaks per usable spectrum line."""

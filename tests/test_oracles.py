@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from scanfold.plans import checks, conversion, psm_queries, reports
+from scanfold.plans import archive, checks, conversion, psm_queries, reports
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -12,6 +12,20 @@ CASES = {
     "pin_scan_table": (conversion.pin_scan_table, conversion.PIN_SCAN_TABLE_SQL),
     "wiff_scan_table": (conversion.wiff_scan_table, conversion.WIFF_SCAN_TABLE_SQL),
     "scan_number": (psm_queries.scan_number, psm_queries.SCAN_NUMBER_SQL),
+    "residue_sage": (psm_queries.residue_sage, psm_queries.RESIDUE_SAGE_SQL),
+    "residue_pin": (psm_queries.residue_pin, psm_queries.RESIDUE_PIN_SQL),
+    "psm_lists": (psm_queries.psm_lists_query, psm_queries.PSM_LISTS_SQL),
+    "read_raw_spectra": (psm_queries.read_raw_spectra, psm_queries.READ_RAW_SPECTRA_SQL),
+    "peak_arrays": (psm_queries.peak_arrays, psm_queries.PEAK_ARRAYS_SQL),
+    "raw_quarantine": (psm_queries.raw_quarantine, psm_queries.RAW_QUARANTINE_SQL),
+    "join_check": (checks.join_check, checks.JOIN_CHECK_SQL),
+    "scan_coverage": (checks.scan_coverage, checks.SCAN_COVERAGE_SQL),
+    "spectrum_join": (checks.spectrum_join, checks.SPECTRUM_JOIN_SQL),
+    "psm_explode": (archive.psm_explode, archive.PSM_EXPLODE_SQL),
+    "scan_table_list_check": (archive.scan_table_list_check, archive.SCAN_TABLE_LIST_CHECK_SQL),
+    "peak_text": (archive.peak_text, archive.PEAK_TEXT_SQL),
+    "peptide_catalog": (reports.peptide_catalog, reports.PEPTIDE_CATALOG_SQL),
+    "engine_agreement": (reports.engine_agreement, reports.ENGINE_AGREEMENT_SQL),
     "pin_sequence_plain": (psm_queries.pin_sequence_plain, psm_queries.PIN_SEQUENCE_PLAIN_SQL),
     "pin_charge": (psm_queries.pin_charge, psm_queries.PIN_CHARGE_SQL),
     "sequence_length": (psm_queries.sequence_length, psm_queries.SEQUENCE_LENGTH_SQL),
