@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 BUCKET_SPAN = 1 << 14
 
 
-def _bucket(order: str, span: int) -> Column:
-    return F.floor(F.col(order) / F.lit(span)).cast("long")
+def _bucket(order: str, span: int | None) -> Column:
+    return F.floor(F.col(order) / F.lit(span or BUCKET_SPAN)).cast("long")
 
 
 def ordered_index(df: DataFrame, keys: list[str], order: str, out: str = "pos",
-                  span: int = BUCKET_SPAN) -> DataFrame:
+                  span: int | None = None) -> DataFrame:
     """Add the 1-based position of each row in its key group by ``order`` (ties
     are not allowed: ``order`` must be unique within a group)."""
     d = df.withColumn("_bkt", _bucket(order, span))
@@ -35,7 +35,7 @@ def ordered_index(df: DataFrame, keys: list[str], order: str, out: str = "pos",
 
 
 def fill_forward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                 inclusive: bool = True, span: int = BUCKET_SPAN) -> DataFrame:
+                 inclusive: bool = True, span: int | None = None) -> DataFrame:
     """Add ``out``: the last non-null ``value`` at (or, not ``inclusive``, strictly
     before) each row within its key group, by ``order``."""
     d = df.withColumn("_bkt", _bucket(order, span))
@@ -52,7 +52,7 @@ def fill_forward(df: DataFrame, keys: list[str], order: str, value: str, out: st
 
 
 def fill_backward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                  inclusive: bool = False, span: int = BUCKET_SPAN) -> DataFrame:
+                  inclusive: bool = False, span: int | None = None) -> DataFrame:
     """Add ``out``: the first non-null ``value`` strictly after (or, ``inclusive``,
     at or after) each row within its key group, by ``order``."""
     d = df.withColumn("_bkt", _bucket(order, span))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from scanfold.plans import archive, checks, conversion, psm_queries, reports
+from scanfold.operators import ordered
+from scanfold.plans import archive, checks, conversion, mgf_queries, psm_queries, reports
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
@@ -13,6 +14,14 @@ CASES = {
     "wiff_scan_table": (conversion.wiff_scan_table, conversion.WIFF_SCAN_TABLE_SQL),
     "scan_number": (psm_queries.scan_number, psm_queries.SCAN_NUMBER_SQL),
     "residue_sage": (psm_queries.residue_sage, psm_queries.RESIDUE_SAGE_SQL),
+    "mgf_blocks": (mgf_queries.mgf_blocks, mgf_queries.MGF_BLOCKS_SQL),
+    "mgf_peaks": (mgf_queries.mgf_peaks, mgf_queries.MGF_PEAKS_SQL),
+    "mgf_charge": (mgf_queries.mgf_charge, mgf_queries.MGF_CHARGE_SQL),
+    "mgf_fields": (mgf_queries.mgf_fields, mgf_queries.MGF_FIELDS_SQL),
+    "mgf_to_table": (mgf_queries.mgf_to_table, mgf_queries.MGF_TO_TABLE_SQL),
+    "mgf_bad_records": (mgf_queries.mgf_bad_records, mgf_queries.MGF_BAD_RECORDS_SQL),
+    "mgf_file_summary": (mgf_queries.mgf_file_summary, mgf_queries.MGF_FILE_SUMMARY_SQL),
+    "mgf_spectrum_match": (mgf_queries.mgf_spectrum_match, mgf_queries.MGF_SPECTRUM_MATCH_SQL),
     "residue_pin": (psm_queries.residue_pin, psm_queries.RESIDUE_PIN_SQL),
     "psm_lists": (psm_queries.psm_lists_query, psm_queries.PSM_LISTS_SQL),
     "read_raw_spectra": (psm_queries.read_raw_spectra, psm_queries.READ_RAW_SPECTRA_SQL),
@@ -68,3 +77,17 @@ def test_approx_distinct_within_error(spark, scale):
     assert got.keys() == want.keys()
     for run, n in want.items():
         assert abs(got[run] - n) <= max(1, 0.05 * n)
+
+
+# Order-dependent steps cut files and runs into buckets of consecutive line
+# numbers; tiny buckets make every block and run cross bucket borders.
+SPLIT_CASES = ["mgf_to_table", "mgf_bad_records", "mgf_peaks", "positional_join", "wiff_scan_table"]
+
+
+@pytest.mark.parametrize("span", [3, 16])
+@pytest.mark.parametrize("name", SPLIT_CASES)
+def test_small_buckets_same_result(spark, monkeypatch, name, span):
+    monkeypatch.setattr(ordered, "BUCKET_SPAN", span)
+    folder = data_dir("odd")
+    fn, sql = CASES[name]
+    assert rows_of_spark(fn(spark, folder)) == rows_of_duck(duck(folder), sql)
