@@ -30,10 +30,13 @@ def start_raw_dedup(spark: SparkSession, landing: str, sink: str, checkpoint: st
 
     Repeated lines are identical copies, so the first arrival is kept. The set of
     seen keys lives in the (RocksDB) state store, partitioned by key; it has no
-    watermark because lines may arrive in any order and days late. The file sink
+    watermark because lines may arrive in any order and days late, so the state
+    holds one small entry per distinct line and lives on disk, not in memory.
+    ``loaded_at`` is written as a UTC timestamp. The file sink
     commits each batch through its own log, so restarts never write a line twice.
     """
-    s = landing_stream(spark, landing, schema, files_per_batch).select(*RAW_STREAM_COLUMNS)
+    s = landing_stream(spark, landing, schema, files_per_batch).select(
+        *RAW_STREAM_COLUMNS[:-1], F.col("loaded_at").cast("timestamp").alias("loaded_at"))
     d = s.dropDuplicates(["run_id", "line_no"])
     w = (d.writeStream.format("parquet").option("path", sink).option("checkpointLocation", checkpoint)
          .outputMode("append"))
