@@ -54,15 +54,51 @@ def fill_forward(df: DataFrame, keys: list[str], order: str, value: str, out: st
 def fill_backward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
                   inclusive: bool = False, span: int | None = None) -> DataFrame:
     """Add ``out``: the first non-null ``value`` strictly after (or, ``inclusive``,
-    at or after) each row within its key group, by ``order``."""
+    at or after) each row within its key group, by ``order``.
+
+    Frames run backwards from each row (descending order, growing frame), so the
+    work is linear in the rows; a frame reaching to the end of the partition
+    would be evaluated anew for every row.
+    """
     d = df.withColumn("_bkt", _bucket(order, span))
-    w = (Window.partitionBy(*keys, "_bkt").orderBy(order)
-         .rowsBetween(0 if inclusive else 1, Window.unboundedFollowing))
-    d = d.withColumn("_in", F.first(value, ignorenulls=True).over(w))
+    w = (Window.partitionBy(*keys, "_bkt").orderBy(F.col(order).desc())
+         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
+    d = d.withColumn("_in", F.last(value, ignorenulls=True).over(w))
     summary = d.groupBy(*keys, "_bkt").agg(
         F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_first"))
-    after = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(1, Window.unboundedFollowing)
-    carry = summary.select(*keys, "_bkt", F.first("_first", ignorenulls=True).over(after).alias("_carry"))
+    after = Window.partitionBy(*keys).orderBy(F.col("_bkt").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_bkt", F.last("_first", ignorenulls=True).over(after).alias("_carry"))
     return (d.join(carry, [*keys, "_bkt"])
             .withColumn(out, F.coalesce("_in", "_carry"))
             .drop("_bkt", "_in", "_carry"))
+
+
+def neighbours(df: DataFrame, keys: list[str], order: str, value: str, prev_out: str, next_out: str,
+               span: int | None = None) -> DataFrame:
+    """Add ``prev_out``, the last non-null ``value`` strictly before each row, and
+    ``next_out``, the first non-null ``value`` strictly after it, within its key
+    group by ``order``.
+
+    One shuffle by (keys, bucket) serves both directions: both window frames
+    share one partitioning and sort, the per-bucket summary aggregates that same
+    partitioning without another shuffle, and only the summary (one row per
+    bucket) travels to carry values across bucket borders. Both frames grow
+    from the partition start (the next value is the last one in descending
+    order), which keeps the window work linear in the rows.
+    """
+    d = df.withColumn("_bkt", _bucket(order, span))
+    up = Window.partitionBy(*keys, "_bkt").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    down = (Window.partitionBy(*keys, "_bkt").orderBy(F.col(order).desc())
+            .rowsBetween(Window.unboundedPreceding, -1))
+    d = d.withColumns({"_p": F.last(value, ignorenulls=True).over(up),
+                       "_n": F.last(value, ignorenulls=True).over(down)})
+    at = F.when(F.col(value).isNotNull(), F.col(order))
+    summary = d.groupBy(*keys, "_bkt").agg(F.max_by(F.col(value), at).alias("_last"),
+                                           F.min_by(F.col(value), at).alias("_first"))
+    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
+    after = Window.partitionBy(*keys).orderBy(F.col("_bkt").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carry = summary.select(*keys, "_bkt", F.last("_last", ignorenulls=True).over(before).alias("_cp"),
+                           F.last("_first", ignorenulls=True).over(after).alias("_cn"))
+    return (d.join(carry, [*keys, "_bkt"])
+            .withColumns({prev_out: F.coalesce("_p", "_cp"), next_out: F.coalesce("_n", "_cn")})
+            .drop("_bkt", "_p", "_n", "_cp", "_cn"))
