@@ -102,8 +102,4 @@ def psm_lists(kept: DataFrame, keys=("run_id", "scan")) -> DataFrame:
     once = F.filter("_all", lambda x, i: (i == 0) | (x["psm_id"] != F.col("_all")[i - 1]["psm_id"]))
     g = g.select(*keys, once.alias("_psms"))
     return g.select(*keys, F.size("_psms").alias("n_psms"),
-                    *[F.transform("_psms", _field(n)).alias(n) for n in LIST_COLUMNS])
-
-
-def _field(name: str):
-    return lambda x: x[name]
+                    *[F.col("_psms").getField(n).alias(n) for n in LIST_COLUMNS])
