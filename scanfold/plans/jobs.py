@@ -17,10 +17,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from scanfold.operators import mgf
 from scanfold.operators.joins import run_count, small_side
 from scanfold.plans.archive import export_blocks
+from scanfold.operators.spectra import quarantine
 from scanfold.plans.conversion import convert_pin, convert_sage, convert_wiff
 from scanfold.session import fresh_folder
 from scanfold.sinks.runs import (complete_runs, mark_complete, new_attempt, read_complete, write_runs)
@@ -31,6 +33,7 @@ SAGE, WIFF, PIN, MGF_TABLE, MGF_EXPORT = ("sage_scan_table", "wiff_scan_table",
 CONVERSIONS = (SAGE, WIFF, PIN)
 ALL_JOBS = (SAGE, WIFF, PIN, MGF_TABLE, MGF_EXPORT)
 OUTCOME_SCHEMA = "run_id string, job string, outcome string, n_rows bigint"
+QUARANTINE = "raw_quarantine"
 
 
 def applicable_jobs(configs: DataFrame) -> DataFrame:
@@ -86,7 +89,7 @@ class _Runner:
             else:
                 written = self.spark.read.parquet(path)
             counts = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        except Exception:
+        except AnalysisException:  # nothing written: no rows passed the checks
             counts = self.spark.createDataFrame([], "run_id string, n_rows bigint")
         mark_complete(self.spark, self.root, job, attempt, counts)
         counts = self.small(complete_runs(self.spark, self.root, job)
@@ -98,10 +101,15 @@ class _Runner:
             F.coalesce("n_rows", F.lit(0).cast("bigint")).alias("n_rows")))
         return counts
 
-    def convert(self, job: str, runs: DataFrame, present: DataFrame, convert) -> None:
+    def convert(self, job: str, runs: DataFrame, present: DataFrame, convert,
+                quarantine_raw: bool = False) -> None:
         todo = self.small(self.split(job, runs, present))
-        conv = convert(self.t.restrict(todo))
+        t = self.t.restrict(todo)
+        conv = convert(t)
         self.write(job, todo, conv.table)
+        if quarantine_raw:
+            # raw lines the conversion could not use, kept beside its table
+            write_runs(quarantine(t.raw_spectra), self.root, QUARANTINE, new_attempt())
 
     def export(self, runs: DataFrame, configs: DataFrame) -> None:
         """MGF export of each run's finished conversion; runs whose conversion
@@ -150,11 +158,11 @@ def run_jobs(spark: SparkSession, t: Tables, root: str, jobs=ALL_JOBS, skip_exis
         return r.small(app.filter(F.col("job") == job).select("run_id"))
     if SAGE in jobs:
         present = _runs_with(t.raw_spectra).join(_runs_with(t.sage_psms), "run_id")
-        r.convert(SAGE, runs_for(SAGE), present, convert_sage)
+        r.convert(SAGE, runs_for(SAGE), present, convert_sage, quarantine_raw=True)
     if WIFF in jobs:
         present = (_runs_with(t.raw_spectra).join(_runs_with(t.sage_psms), "run_id")
                    .join(_runs_with(t.scan_ids), "run_id"))
-        r.convert(WIFF, runs_for(WIFF), present, convert_wiff)
+        r.convert(WIFF, runs_for(WIFF), present, convert_wiff, quarantine_raw=True)
     if PIN in jobs:
         present = _runs_with(t.raw_spectra).join(_runs_with(t.pin_psms), "run_id")
         r.convert(PIN, runs_for(PIN), present, convert_pin)
