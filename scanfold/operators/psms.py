@@ -37,7 +37,7 @@ def read_sage_psms(sage: DataFrame, condition=None, dedup: bool = True) -> DataF
     """
     d = sage.select(*PSM_KEY, "scannr", "peptide", "proteins", "label", "charge", "matched_peaks",
                     "peptide_q", "protein_q", "predicted_rt", "ion_mobility",
-                    F.col("delta_rt_model").alias("delta_rt"), "sage_discriminant_score", "spectrum_q")
+                    F.col("delta_rt_model").alias("delta_rt"), "spectrum_q", "sage_discriminant_score")
     d = d.filter(F.col("scannr").isNotNull() if condition is None
                  else F.col("scannr").isNotNull() & condition)
     return distinct_psms(d) if dedup else d
