@@ -13,6 +13,7 @@ and is never read, so a restart simply writes again; nothing is deleted.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,7 +27,9 @@ MARKER_SCHEMA = "job string, run_id string, attempt string, n_rows bigint"
 
 
 def new_attempt() -> str:
-    return uuid.uuid4().hex[:16]
+    """A fresh attempt id; ids sort in the order they were made, so the latest
+    marker of a run names its latest complete attempt."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def markers(spark: SparkSession, root: str) -> DataFrame:
