@@ -262,8 +262,7 @@ USABLE_SQL = f"""SELECT DISTINCT run_id, line_no, {integer_part_sql('scan')} AS
          mz_array, intensity_array FROM raw_spectra
   WHERE scan IS NOT NULL AND mz_array IS NOT NULL AND intensity_array IS NOT NULL"""
 
-SAGE_SCAN_TABLE_SQL = f"""
-WITH RECURSIVE {SAGE_KEPT_SQL},
+SAGE_SCAN_TABLE_CTES_SQL = f"""{SAGE_KEPT_SQL},
 sp AS ({USABLE_SQL} AND run_id IN (SELECT run_id FROM runs)),
 spc AS (SELECT run_id, scan, count(*) AS n FROM sp GROUP BY ALL),
 j AS (SELECT l.run_id, c.n FROM lists l LEFT JOIN spc c ON c.run_id = l.run_id AND c.scan = l.scan),
@@ -272,8 +271,12 @@ parsed AS (SELECT l.run_id, l.scan, {LIST_COLUMNS_SQL}, s.precursor_mz, s.rt,
            FROM lists l JOIN sp s ON s.run_id = l.run_id AND s.scan = l.scan),
 bad AS (SELECT run_id FROM j WHERE n IS NULL OR n <> 1
         UNION SELECT run_id FROM parsed
-        WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array))
-SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad)
+        WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array)),
+sage AS (SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad))"""
+
+SAGE_SCAN_TABLE_SQL = f"""
+WITH RECURSIVE {SAGE_SCAN_TABLE_CTES_SQL}
+SELECT * FROM sage
 """
 
 PIN_RULES_SQL = rules_sql(

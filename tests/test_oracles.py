@@ -31,6 +31,8 @@ CASES = {
     "scan_coverage": (checks.scan_coverage, checks.SCAN_COVERAGE_SQL),
     "spectrum_join": (checks.spectrum_join, checks.SPECTRUM_JOIN_SQL),
     "psm_explode": (archive.psm_explode, archive.PSM_EXPLODE_SQL),
+    "scan_archive_merge": (archive.scan_archive_merge, archive.SCAN_ARCHIVE_MERGE_SQL),
+    "mgf_round_trip": (archive.mgf_round_trip, archive.MGF_ROUND_TRIP_SQL),
     "scan_table_list_check": (archive.scan_table_list_check, archive.SCAN_TABLE_LIST_CHECK_SQL),
     "peak_text": (archive.peak_text, archive.PEAK_TEXT_SQL),
     "peptide_catalog": (reports.peptide_catalog, reports.PEPTIDE_CATALOG_SQL),
@@ -91,3 +93,30 @@ def test_small_buckets_same_result(spark, monkeypatch, name, span):
     folder = data_dir("odd")
     fn, sql = CASES[name]
     assert rows_of_spark(fn(spark, folder)) == rows_of_duck(duck(folder), sql)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_peak_quartiles_within_rank_error(spark, scale):
+    folder = data_dir(scale)
+    got = {r.platform: r for r in reports.peak_count_quantiles(spark, folder).collect()}
+    con = duck(folder)
+    counts = con.execute(
+        "SELECT c.platform, CASE WHEN trim(mz_array) = '' THEN 0 ELSE len(string_split(mz_array, ',')) END "
+        "FROM (SELECT DISTINCT run_id, line_no, scan, mz_array, intensity_array FROM raw_spectra) r "
+        "JOIN run_configs c USING (run_id) "
+        "WHERE scan IS NOT NULL AND mz_array IS NOT NULL AND intensity_array IS NOT NULL").fetchall()
+    by_platform: dict = {}
+    for p, n in counts:
+        by_platform.setdefault(p, []).append(n)
+    assert got.keys() == by_platform.keys()
+    for p, values in by_platform.items():
+        values.sort()
+        n = len(values)
+        assert got[p]["max"] == values[-1]
+        for q, name in ((0.25, "p25"), (0.5, "p50"), (0.75, "p75")):
+            # the value's rank range must come within 1% of n of the exact rank
+            v = got[p][name]
+            lo = sum(1 for x in values if x < v)
+            hi = sum(1 for x in values if x <= v)
+            target = q * n
+            assert lo - 0.01 * n <= target <= hi + 0.01 * n
