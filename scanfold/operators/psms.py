@@ -94,11 +94,15 @@ def psm_lists(kept: DataFrame, keys=("run_id", "scan")) -> DataFrame:
     of a line (equal psm_id) are then neighbours and all but the first are
     dropped, so the input need not be de-duplicated first. Every list is a
     projection of that one sorted list, so element i of all twelve lists is the
-    same PSM and null values keep their place.
+    same PSM and null values keep their place. PSMs without a key value (a
+    spectrum id without scan number) belong to no scan and are left out.
     """
     fields = [F.col("is_decoy"), F.col("psm_id")] + [
         F.col(n).cast(t).alias(n) for n, t in LIST_TYPES]
-    g = kept.groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_all"))
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    g = kept.filter(present).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct(*fields))).alias("_all"))
     once = F.filter("_all", lambda x, i: (i == 0) | (x["psm_id"] != F.col("_all")[i - 1]["psm_id"]))
     g = g.select(*keys, once.alias("_psms"))
     return g.select(*keys, F.size("_psms").alias("n_psms"),

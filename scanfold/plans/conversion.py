@@ -92,12 +92,17 @@ def convert_sage(t: Tables, q_max: float = 0.01) -> Conversion:
     n_runs = run_count(configs)
     runs = small_side(platform_runs(configs, SAGE_PLATFORMS), n_runs)
     rules = load_rules(t.residue_rules, "sage")
-    lists = psm_lists(kept_psms(t.sage_psms, runs, rules, q_max=q_max, run_bound=n_runs, dedup=False))
+    kept = kept_psms(t.sage_psms, runs, rules, q_max=q_max, run_bound=n_runs, dedup=False)
+    lists = psm_lists(kept)
+    # a kept PSM whose spectrum id holds no scan number meets no spectrum: its
+    # run fails without grouping such PSMs (they would all share one key)
+    no_scan = (kept.filter(F.col("scan").isNull()).select("run_id").distinct()
+               .withColumn("reason", F.lit("spectrum id without scan number")))
     spectra = usable_spectra(t.raw_spectra, dedup=False).join(runs.select("run_id"), "run_id", "left_semi")
     joined = lists.join(spectra_by_key(spectra, KEY, SPECTRUM_COLUMNS), KEY, "left")
     matched, bad = _match_once(joined, "scan without exactly one spectrum")
-    table, bad = _finish(matched, bad, n_runs, SAGE_COLUMNS)
-    return Conversion(table, _status(lists, bad, n_runs))
+    table, bad = _finish(matched, bad.unionByName(no_scan), n_runs, SAGE_COLUMNS)
+    return Conversion(table, _status(lists.select("run_id").unionByName(no_scan.select("run_id")), bad, n_runs))
 
 
 def convert_pin(t: Tables) -> Conversion:
@@ -252,7 +257,7 @@ lists AS (SELECT run_id, scan, CAST(count(*) AS INTEGER) AS n_psms,
     list(CAST(coalesce(ion_mobility, 0) AS FLOAT) {o}) AS ion_mobility,
     list(CAST(delta_rt_model AS FLOAT) {o}) AS delta_rt, list(CAST(spectrum_q AS FLOAT) {o}) AS spectrum_q,
     list(CAST(sage_discriminant_score AS FLOAT) {o}) AS sage_discriminant_score
-  FROM kept GROUP BY run_id, scan)"""
+  FROM kept WHERE scan IS NOT NULL GROUP BY run_id, scan)"""
 
 
 SAGE_KEPT_SQL = kept_sql("'mzml', 'tims'", integer_part_sql("regexp_extract(scannr, '[^=]*$')"))
@@ -270,6 +275,7 @@ parsed AS (SELECT l.run_id, l.scan, {LIST_COLUMNS_SQL}, s.precursor_mz, s.rt,
                   {float_list_sql('s.mz_array')} AS mz_array, {float_list_sql('s.intensity_array')} AS intensity_array
            FROM lists l JOIN sp s ON s.run_id = l.run_id AND s.scan = l.scan),
 bad AS (SELECT run_id FROM j WHERE n IS NULL OR n <> 1
+        UNION SELECT run_id FROM kept WHERE scan IS NULL
         UNION SELECT run_id FROM parsed
         WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array)),
 sage AS (SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad))"""
