@@ -12,8 +12,9 @@ RAW_KEY = ["run_id", "line_no"]
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (run_id, line_no); rows sharing that key are identical copies."""
-    return raw.dropDuplicates(RAW_KEY)
+    """One row per (run_id, line_no). Rows sharing that key are identical copies,
+    so a plain ``distinct`` of the selected columns removes them."""
+    return raw.distinct()
 
 
 def usable_spectra(raw: DataFrame, extra: tuple[str, ...] = (), dedup: bool = True) -> DataFrame:
