@@ -94,15 +94,17 @@ def convert_sage(t: Tables, q_max: float = 0.01) -> Conversion:
     rules = load_rules(t.residue_rules, "sage")
     kept = kept_psms(t.sage_psms, runs, rules, q_max=q_max, run_bound=n_runs, dedup=False)
     lists = psm_lists(kept)
-    # a kept PSM whose spectrum id holds no scan number meets no spectrum: its
-    # run fails without grouping such PSMs (they would all share one key)
-    no_scan = (kept.filter(F.col("scan").isNull()).select("run_id").distinct()
-               .withColumn("reason", F.lit("spectrum id without scan number")))
     spectra = usable_spectra(t.raw_spectra, dedup=False).join(runs.select("run_id"), "run_id", "left_semi")
-    joined = lists.join(spectra_by_key(spectra, KEY, SPECTRUM_COLUMNS), KEY, "left")
-    matched, bad = _match_once(joined, "scan without exactly one spectrum")
-    table, bad = _finish(matched, bad.unionByName(no_scan), n_runs, SAGE_COLUMNS)
-    return Conversion(table, _status(lists.select("run_id").unionByName(no_scan.select("run_id")), bad, n_runs))
+    by_scan = spectra_by_key(spectra, KEY, SPECTRUM_COLUMNS)
+    # the run decision needs only the kept keys: a narrow pass, in which a PSM
+    # whose spectrum id holds no scan number shows as a null key (its run fails)
+    keys = kept.select(*KEY).distinct().join(by_scan.select(*KEY, "n_lines"), KEY, "left")
+    bad = (keys.filter(F.col("n_lines").isNull() | (F.col("n_lines") != 1))
+           .select("run_id", F.when(F.col("scan").isNull(), "spectrum id without scan number")
+                   .otherwise("scan without exactly one spectrum").alias("reason")))
+    matched = lists.join(by_scan, KEY).filter(F.col("n_lines") == 1).drop("n_lines")
+    table, bad = _finish(matched, bad, n_runs, SAGE_COLUMNS)
+    return Conversion(table, _status(keys, bad, n_runs))
 
 
 def convert_pin(t: Tables) -> Conversion:
