@@ -55,3 +55,19 @@ def test_export_equals_plain_rendering(spark, scale):
     folder = data_dir(scale)
     got = {tuple(r) for r in archive.scan_table_to_mgf(spark, folder).collect()}
     assert got == expected_blocks(folder)
+
+
+def test_sinks_write_once_and_skip_existing(spark, tmp_path):
+    from scanfold.plans.conversion import sage_scan_table
+    from scanfold.sinks.tables import write_mgf, write_scan_table
+
+    folder = data_dir("odd")
+    table = sage_scan_table(spark, folder)
+    out = str(tmp_path / "scans")
+    write_scan_table(table, out)
+    write_scan_table(table, out)  # exists: skipped, not appended
+    assert spark.read.parquet(out).count() == table.count()
+    mgf_out = str(tmp_path / "mgf")
+    write_mgf(spark.read.parquet(f"{folder}/scan_archive.parquet"), mgf_out)
+    text = spark.read.text(mgf_out)
+    assert text.filter("value = 'BEGIN IONS'").count() == len(expected_blocks(folder))
