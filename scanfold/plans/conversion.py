@@ -131,15 +131,15 @@ def convert_pin(t: Tables) -> Conversion:
     return Conversion(table, _status(pin, bad, n_runs))
 
 
-def paired_lines(raw: DataFrame, scan_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+def line_positions(keys: DataFrame, scan_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pair the n-th raw line of a run with the n-th side-file line (both by
-    line_no). Returns the raw lines (copies kept) with ``scan_sr``, and per-run
-    line counts (``n_raw``, ``n_ids``) of every run in either table.
+    line_no), on narrow rows only.
 
-    Positions are computed on the narrow (run_id, line_no) keys only; the wide
-    raw lines then meet their side-file id in one join on (run_id, line_no).
+    ``keys`` holds one row per distinct raw line (``run_id``, ``line_no`` and
+    any narrow columns to carry). Returns those rows with ``scan_sr`` (null past
+    the end of a shorter side file), and per-run line counts (``n_raw``,
+    ``n_ids``) of every run in either table.
     """
-    keys = distinct_lines(raw.select("run_id", "line_no"))
     lines = ordered_index(keys, ["run_id"], "line_no", "_pos")
     ids = ordered_index(scan_ids.select("run_id", "line_no", F.col("scan").alias("scan_sr")),
                         ["run_id"], "line_no", "_pos").drop("line_no")
@@ -147,31 +147,46 @@ def paired_lines(raw: DataFrame, scan_ids: DataFrame) -> tuple[DataFrame, DataFr
               .join(ids.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_ids")), "run_id", "full")
               .select("run_id", F.coalesce("n_raw", F.lit(0)).alias("n_raw"),
                       F.coalesce("n_ids", F.lit(0)).alias("n_ids")))
-    mapping = lines.join(ids, ["run_id", "_pos"], "left").select("run_id", "line_no", "scan_sr")
+    return lines.join(ids, ["run_id", "_pos"], "left").drop("_pos"), counts
+
+
+def paired_lines(raw: DataFrame, scan_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw lines (copies kept) with the side-file id of their position, and the
+    per-run line counts (see :func:`line_positions`)."""
+    mapping, counts = line_positions(distinct_lines(raw.select("run_id", "line_no")), scan_ids)
     return raw.join(mapping, ["run_id", "line_no"]), counts
 
 
 def convert_wiff(t: Tables, q_max: float = 0.01) -> Conversion:
+    """Wiff runs: search ids are paired to raw lines by position on narrow
+    (run, line) rows, the PSM lists find their line through that pairing, and
+    only then do the wide raw lines move, once, to meet their lists."""
     configs = t.run_configs
     n_runs = run_count(configs)
     runs = small_side(platform_runs(configs, WIFF_PLATFORMS), n_runs)
     rules = load_rules(t.residue_rules, "sage")
     raw = t.raw_spectra.join(runs.select("run_id"), "run_id", "left_semi")
     ids = t.scan_ids.join(runs.select("run_id"), "run_id", "left_semi")
-    paired, counts = paired_lines(raw, ids)
+    usable = F.col("scan").isNotNull() & F.col("mz_array").isNotNull() & F.col("intensity_array").isNotNull()
+    keys = raw.select("run_id", "line_no", usable.alias("_usable")).distinct()
+    positions, counts = line_positions(keys, ids)
     unequal = (counts.filter((F.col("n_raw") != F.col("n_ids")) | (F.col("n_raw") == 0))
                .select("run_id").withColumn("reason", F.lit("side file length differs")))
-    spectra = (paired.filter(F.col("scan").isNotNull() & F.col("mz_array").isNotNull()
-                             & F.col("intensity_array").isNotNull())
-               .drop("loaded_at"))
+    by_id = (positions.filter(F.col("_usable") & F.col("scan_sr").isNotNull())
+             .groupBy("run_id", "scan_sr")
+             .agg(F.min("line_no").alias("line_no"),
+                  F.when(F.min("line_no") == F.max("line_no"), F.lit(1)).otherwise(F.lit(2)).alias("n_lines")))
     kept = kept_psms(t.sage_psms, runs, rules, scan_as_text=True, q_max=q_max, run_bound=n_runs,
                      dedup=False)
     lists = psm_lists(kept.withColumnRenamed("scan", "scan_sr"), keys=("run_id", "scan_sr"))
-    wiff_key = ["run_id", "scan_sr"]
-    joined = lists.join(spectra_by_key(spectra, wiff_key, ["scan", *SPECTRUM_COLUMNS[2:], *WIFF_RAW_EXTRA]),
-                        wiff_key, "left")
+    joined = lists.join(by_id, ["run_id", "scan_sr"], "left")
     matched, missing = _match_once(joined, "group without exactly one spectrum")
-    table, bad = _finish(matched.withColumn("scan", integer_part("scan")), unequal.unionByName(missing),
+    # one row per raw line (copies folded by the same shuffle that prepares the
+    # join); the run decision on peak texts reuses that shuffle
+    wide = spectra_by_key(raw, ["run_id", "line_no"],
+                          ["scan", "precursor_mz", "rt", "mz_array", "intensity_array", *WIFF_RAW_EXTRA])
+    spectra = matched.join(wide.drop("n_lines"), ["run_id", "line_no"])
+    table, bad = _finish(spectra.withColumn("scan", integer_part("scan")), unequal.unionByName(missing),
                          n_runs, WIFF_COLUMNS)
     inputs = lists.select("run_id").unionByName(counts.select("run_id"))
     return Conversion(table, _status(inputs, bad, n_runs))
