@@ -34,45 +34,6 @@ def ordered_index(df: DataFrame, keys: list[str], order: str, out: str = "pos",
             .drop("_bkt", "_r", "_off"))
 
 
-def fill_forward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                 inclusive: bool = True, span: int | None = None) -> DataFrame:
-    """Add ``out``: the last non-null ``value`` at (or, not ``inclusive``, strictly
-    before) each row within its key group, by ``order``."""
-    d = df.withColumn("_bkt", _bucket(order, span))
-    w = (Window.partitionBy(*keys, "_bkt").orderBy(order)
-         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    d = d.withColumn("_in", F.last(value, ignorenulls=True).over(w))
-    summary = d.groupBy(*keys, "_bkt").agg(
-        F.max_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_last"))
-    before = Window.partitionBy(*keys).orderBy("_bkt").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_bkt", F.last("_last", ignorenulls=True).over(before).alias("_carry"))
-    return (d.join(carry, [*keys, "_bkt"])
-            .withColumn(out, F.coalesce("_in", "_carry"))
-            .drop("_bkt", "_in", "_carry"))
-
-
-def fill_backward(df: DataFrame, keys: list[str], order: str, value: str, out: str,
-                  inclusive: bool = False, span: int | None = None) -> DataFrame:
-    """Add ``out``: the first non-null ``value`` strictly after (or, ``inclusive``,
-    at or after) each row within its key group, by ``order``.
-
-    Frames run backwards from each row (descending order, growing frame), so the
-    work is linear in the rows; a frame reaching to the end of the partition
-    would be evaluated anew for every row.
-    """
-    d = df.withColumn("_bkt", _bucket(order, span))
-    w = (Window.partitionBy(*keys, "_bkt").orderBy(F.col(order).desc())
-         .rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1))
-    d = d.withColumn("_in", F.last(value, ignorenulls=True).over(w))
-    summary = d.groupBy(*keys, "_bkt").agg(
-        F.min_by(F.col(value), F.when(F.col(value).isNotNull(), F.col(order))).alias("_first"))
-    after = Window.partitionBy(*keys).orderBy(F.col("_bkt").desc()).rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(*keys, "_bkt", F.last("_first", ignorenulls=True).over(after).alias("_carry"))
-    return (d.join(carry, [*keys, "_bkt"])
-            .withColumn(out, F.coalesce("_in", "_carry"))
-            .drop("_bkt", "_in", "_carry"))
-
-
 def neighbours(df: DataFrame, keys: list[str], order: str, value: str, prev_out: str, next_out: str,
                span: int | None = None) -> DataFrame:
     """Add ``prev_out``, the last non-null ``value`` strictly before each row, and

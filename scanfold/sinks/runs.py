@@ -83,11 +83,3 @@ def read_complete(spark: SparkSession, root: str, job: str) -> DataFrame | None:
         return None
     data = spark.read.option("basePath", f"{root}/{job}").parquet(*paths)
     return data.join(small_side(done), ["run_id", "attempt"], "left_semi").drop("attempt")
-
-
-def read_complete_text(spark: SparkSession, root: str, job: str) -> DataFrame | None:
-    done, paths = _complete_paths(spark, root, job)
-    if not paths:
-        return None
-    data = spark.read.option("basePath", f"{root}/{job}").text(*paths)
-    return data.join(small_side(done), ["run_id", "attempt"], "left_semi").drop("attempt")
