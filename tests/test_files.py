@@ -87,3 +87,22 @@ def test_mgf_files_give_the_same_blocks(spark, small_splits):
     got = rows_of_spark(mgf.block_table(lines))
     table = spark.read.parquet(f"{data_dir('odd')}/mgf_lines.parquet").select("file_name", "line_no", "text")
     assert got == rows_of_spark(mgf.block_table(table))
+
+
+def test_result_and_side_files(spark, small_splits):
+    cols = [n for n, _ in files.SAGE_COLUMNS]
+    rows = _table("sage_psms", f"SELECT DISTINCT run_id, psm_id, {', '.join(cols)} FROM sage_psms "
+                               "ORDER BY run_id, psm_id")
+    by_run: dict = {}
+    for r in rows:
+        by_run.setdefault(r[0], []).append(r[2:])
+    folder = tempfile.mkdtemp(prefix="sage-files-")
+    _write_tsv(folder, by_run, cols)
+    got = files.read_sage_files(spark, folder).select("run_id", "psm_id", *cols)
+    want = [tuple(None if v == "" else v for v in r) for r in rows]
+    assert rows_of_spark(got) == sorted(want, key=repr)
+
+    ids = _table("scan_ids", "SELECT run_id, line_no, scan FROM scan_ids ORDER BY run_id, line_no")
+    folder = tempfile.mkdtemp(prefix="id-files-")
+    _write_tsv(folder, {run: [(r[2],) for r in ids if r[0] == run] for run in {r[0] for r in ids}}, ["scan"])
+    assert rows_of_spark(files.read_scan_id_files(spark, folder)) == sorted(ids, key=repr)
