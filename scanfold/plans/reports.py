@@ -15,7 +15,7 @@ from scanfold.functions.sequences import plain_sequence, scan_from_native_id, st
 from scanfold.operators.joins import run_count, small_side, with_runs
 from scanfold.operators.psms import Q_MAX, accepted_targets, distinct_psms
 from scanfold.operators.spectra import distinct_lines, usable_spectra
-from scanfold.plans.conversion import SAGE_KEPT_SQL, SAGE_PLATFORMS, platform_runs
+from scanfold.plans.conversion import SAGE_KEPT_SQL, SAGE_PLATFORMS
 from scanfold.plans.psm_queries import _SCAN_SQL as SCAN_SQL
 from scanfold.plans.psm_queries import _kept
 from scanfold.sources.tables import Tables
