@@ -24,10 +24,11 @@ LIST_COLUMNS = [n for n, _ in LIST_TYPES]
 
 
 def distinct_psms(sage: DataFrame) -> DataFrame:
-    """One row per (run_id, psm_id). Rows sharing that key are identical copies,
-    so a plain ``distinct`` of the selected columns removes them; it groups on
-    the columns themselves and needs no sort-based aggregate buffers."""
-    return sage.distinct()
+    """One row per (run_id, psm_id); rows sharing that key are identical copies.
+
+    De-duplicating on the key (not on every column) lets Catalyst drop columns
+    a later step does not use before the shuffle."""
+    return sage.dropDuplicates(PSM_KEY)
 
 
 def read_sage_psms(sage: DataFrame, condition=None, dedup: bool = True) -> DataFrame:

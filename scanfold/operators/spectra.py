@@ -12,9 +12,11 @@ RAW_KEY = ["run_id", "line_no"]
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per (run_id, line_no). Rows sharing that key are identical copies,
-    so a plain ``distinct`` of the selected columns removes them."""
-    return raw.distinct()
+    """One row per (run_id, line_no); rows sharing that key are identical copies.
+
+    De-duplicating on the key (not on every column) lets Catalyst drop columns
+    a later step does not use, such as the peak texts, before the shuffle."""
+    return raw.dropDuplicates(RAW_KEY)
 
 
 def usable_spectra(raw: DataFrame, extra: tuple[str, ...] = (), dedup: bool = True) -> DataFrame:

@@ -21,9 +21,11 @@ from scanfold.sources.tables import Tables
 
 def _spectrum_counts(t: Tables, n_runs: int) -> DataFrame:
     runs = small_side(platform_runs(t.run_configs, SAGE_PLATFORMS).select("run_id"), n_runs)
-    return (usable_spectra(t.raw_spectra).join(runs, "run_id", "left_semi")
+    # copies share their line number: two distinct lines are min < max
+    return (usable_spectra(t.raw_spectra, dedup=False).join(runs, "run_id", "left_semi")
             .filter(F.col("scan").isNotNull())
-            .groupBy("run_id", "scan").agg(F.count(F.lit(1)).alias("n_lines")))
+            .groupBy("run_id", "scan")
+            .agg(F.when(F.min("line_no") == F.max("line_no"), F.lit(1)).otherwise(F.lit(2)).alias("n_lines")))
 
 
 def join_check(spark: SparkSession, folder: str) -> DataFrame:

@@ -286,9 +286,11 @@ def rt_prediction_error(spark: SparkSession, folder: str) -> DataFrame:
     d = accepted_targets(t.sage_psms.select("run_id", "psm_id", "label", "spectrum_q", "predicted_rt", "scannr"))
     d = with_runs(d.filter(F.col("predicted_rt").isNotNull()), runs, bound_rows=n_runs) \
         .withColumn("scan", scan_from_native_id("scannr"))
-    spectra = (usable_spectra(t.raw_spectra).groupBy("run_id", "scan")
-               .agg(F.count(F.lit(1)).alias("_n"), F.first("rt").alias("rt"))
-               .filter(F.col("_n") == 1))
+    # copies share their line number: one distinct line per scan is min = max
+    spectra = (usable_spectra(t.raw_spectra, dedup=False).groupBy("run_id", "scan")
+               .agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"),
+                    F.min_by("rt", "line_no").alias("rt"))
+               .filter(F.col("_first") == F.col("_last")).drop("_first", "_last"))
     j = d.join(spectra, ["run_id", "scan"])
     err = F.abs(F.col("predicted_rt") - F.col("rt") / F.col("run_minutes"))
     return j.groupBy("run_id").agg(F.count(F.lit(1)).alias("n"), F.avg(err).alias("mean_abs_err"),
