@@ -58,7 +58,10 @@ def start_scan_table_stream(spark: SparkSession, tables: Tables, landing: str, r
                             available_now: bool = True) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        b.write.mode("overwrite").partitionBy("run_id", "batch_id").parquet(f"{root}/staged")
+        # a replayed batch rewrites only its own (run, batch) folders, whatever
+        # the session's overwrite setting
+        (b.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("run_id", "batch_id").parquet(f"{root}/staged"))
         b.groupBy("run_id", "batch_id").agg(F.max("loaded_at").alias("last_loaded")) \
             .write.mode("overwrite").parquet(f"{root}/arrivals/batch={batch_id}")
         dirty = _dirty_runs(spark, root)
