@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from scanfold.sinks.runs import new_attempt
+
 RAW_STREAM_COLUMNS = ["run_id", "line_no", "scan", "precursor_mz", "rt", "mz_array", "intensity_array",
                       "loaded_at"]
 
@@ -49,8 +51,8 @@ def start_arrival_counts(spark: SparkSession, landing: str, sink: str, checkpoin
     """Hourly counts of search-result lines by first arrival, per run.
 
     Repeated lines (run_id, psm_id) count once. Each micro-batch writes the full
-    current table into its own ``batch_id`` folder (a replayed batch rewrites
-    the same folder), and the latest batch is the current answer.
+    current table into a fresh attempt folder below its ``batch_id`` folder,
+    and the latest attempt of the latest batch is the current answer.
     """
     s = landing_stream(spark, landing, schema, files_per_batch).select("run_id", "psm_id", "loaded_at")
     d = s.dropDuplicates(["run_id", "psm_id"])
@@ -58,7 +60,9 @@ def start_arrival_counts(spark: SparkSession, landing: str, sink: str, checkpoin
         F.count(F.lit(1)).alias("n_lines"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        # a fresh attempt folder per call: a batch replayed after a restart
+        # writes beside its earlier attempt instead of over it
+        batch.write.parquet(f"{sink}/batch_id={batch_id}/attempt={new_attempt()}")
 
     w = (g.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(publish))
@@ -67,7 +71,8 @@ def start_arrival_counts(spark: SparkSession, landing: str, sink: str, checkpoin
 
 
 def latest_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """The arrival-count table of the last published batch."""
-    d = spark.read.parquet(sink)
-    last = d.agg(F.max("batch_id")).first()[0]
-    return d.filter(F.col("batch_id") == last).drop("batch_id")
+    """The arrival-count table of the last attempt of the last published batch."""
+    d = spark.read.option("basePath", sink).parquet(sink)
+    last = d.agg(F.max(F.struct("batch_id", F.col("attempt").cast("string")))).first()[0]
+    return (d.filter((F.col("batch_id") == last[0]) & (F.col("attempt").cast("string") == last[1]))
+            .drop("batch_id", "attempt"))

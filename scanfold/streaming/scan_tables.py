@@ -1,8 +1,7 @@
 """Per-scan tables kept current while search-result lines arrive.
 
-Each micro-batch of new PSM lines is staged (partitioned by run and batch, so a
-replayed batch rewrites only its own folders) and a small per-run arrival log is
-appended. A run is emitted (converted and written with a completion marker)
+Each micro-batch of new PSM lines is staged (appended, partitioned by run and
+batch) and a small per-run arrival log is appended; nothing is overwritten. A run is emitted (converted and written with a completion marker)
 once it is quiet: no line for ``quiet_hours`` of arrival time before the newest
 line seen. Lines that land after a run was emitted make it dirty again, and it
 is converted anew; readers always see the latest complete attempt. ``flush``
@@ -58,12 +57,12 @@ def start_scan_table_stream(spark: SparkSession, tables: Tables, landing: str, r
                             available_now: bool = True) -> StreamingQuery:
     def process(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        # a replayed batch rewrites only its own (run, batch) folders, whatever
-        # the session's overwrite setting
-        (b.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("run_id", "batch_id").parquet(f"{root}/staged"))
+        # appended, never overwritten: a batch replayed after a restart adds
+        # copies of its lines, which the conversion removes like any copy, and
+        # arrival rows, which only enter a maximum
+        b.write.mode("append").partitionBy("run_id", "batch_id").parquet(f"{root}/staged")
         b.groupBy("run_id", "batch_id").agg(F.max("loaded_at").alias("last_loaded")) \
-            .write.mode("overwrite").parquet(f"{root}/arrivals/batch={batch_id}")
+            .write.mode("append").parquet(f"{root}/arrivals")
         dirty = _dirty_runs(spark, root)
         newest = dirty.agg(F.max("last_loaded")).first()[0]
         if newest is None:
