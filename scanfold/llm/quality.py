@@ -116,7 +116,8 @@ def first_rejection(text: Column, m: Column, order: list[str]) -> Column:
 def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``row`` (all columns of ``docs``), ``m``, ``base_failed`` and ``rejected_by`` (null: kept) for every row."""
     df = measured(docs)
-    order = rule_order(measured(docs.limit(sample_rows)).select("text", "m"))
+    sample = docs.sparkSession.createDataFrame(docs.select("text").take(sample_rows), "text string")
+    order = rule_order(measured(sample).select("text", "m"))
     base = fails_base(F.col("m"))
     return df.select("row", "m", base.alias("base_failed"), F.when(base, F.lit("base")).otherwise(
         first_rejection(F.col("text"), F.col("m"), order)).alias("rejected_by"))
