@@ -20,7 +20,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm.common import let, written
+from scanfold.llm.common import written
 from scanfold.operators.joins import small_side
 from scanfold.sources.tables import table
 
@@ -58,13 +58,17 @@ def rarest(found: DataFrame, counts: DataFrame, n: int = RARE_TERMS) -> DataFram
     return ranked.select("phrase", F.size("rare").alias("needed"), F.inline("rare"))
 
 
-def candidates(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Places (``doc_id``, ``start``, ``phrase``) where all the rarest terms of a phrase stand at their offsets."""
+def rare_postings(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Postings of each phrase's rarest terms in ``docs``, with the phrase and the term's offset in it."""
     vocabulary = found.select(F.explode("terms").alias("term")).distinct()
     counts = written(index(docs, vocabulary).groupBy("term").agg(F.count("*").alias("n")), "term-counts")
     keys = written(rarest(found, counts), "rare-terms")
-    postings = index(docs, keys.select("term").distinct())
-    return (postings.join(small_side(keys), "term")
+    return index(docs, keys.select("term").distinct()).join(small_side(keys), "term")
+
+
+def candidates(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """Places (``doc_id``, ``start``, ``phrase``) where all the rarest terms of a phrase stand at their offsets."""
+    return (rare_postings(docs, found)
             .groupBy("doc_id", "phrase", (F.col("pos") - F.col("offset")).alias("start"))
             .agg(F.count("*").alias("met"), F.first("needed").alias("needed"))
             .where("met = needed AND start >= 0").select("doc_id", "start", "phrase"))
@@ -73,14 +77,10 @@ def candidates(docs: DataFrame, found: DataFrame) -> DataFrame:
 def near_matches(docs: DataFrame, found: DataFrame, span: int = 2 * WINDOW) -> DataFrame:
     """Proximity search: ``doc_id`` and ``phrase`` where all rarest terms of the phrase stand within ``span`` words.
 
-    Positions are put in blocks of ``span`` words and its neighbour, so only close postings meet.
+    Positions are put in blocks of ``span`` words and in the block before, so only close postings meet.
     """
-    vocabulary = found.select(F.explode("terms").alias("term")).distinct()
-    counts = written(index(docs, vocabulary).groupBy("term").agg(F.count("*").alias("n")), "term-counts")
-    keys = written(rarest(found, counts), "rare-terms")
-    hits = index(docs, keys.select("term").distinct()).join(small_side(keys), "term")
     block = F.expr(f"pos div {int(span)}")
-    near = hits.select("doc_id", "phrase", "needed", "term", "pos", F.explode(F.array(block, block - 1)).alias("block"))
+    near = rare_postings(docs, found).select("doc_id", "phrase", "needed", "term", "pos", F.explode(F.array(block, block - 1)).alias("block"))
     return (near.groupBy("doc_id", "phrase", "block", "needed").agg(F.sort_array(F.collect_set(F.struct("pos", "term"))).alias("p"))
             .where(F.exists("p", lambda a: F.size(F.array_distinct(F.transform(F.filter(
                 "p", lambda b: b["pos"].between(a["pos"], a["pos"] + span - 1)), lambda b: b["term"]))) == F.col("needed")))
@@ -93,8 +93,8 @@ def hits(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
     key = F.xxhash64("doc_id", "text")
     places = candidates(docs.select(key.alias("doc_id"), "text"), found).join(small_side(found), "phrase")
     by_doc = places.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "terms", "items")).alias("places"))
-    rows = docs.select(F.struct("*").alias("row"), key.alias("key"), terms(F.col("text")).alias("t"))
-    joined = rows.join(by_doc, F.col("key") == F.col("id"), "left")
+    joined = (docs.select(F.struct("*").alias("row"), key.alias("key")).join(by_doc, F.col("key") == F.col("id"), "left")
+              .select("row", "places", terms(F.col("row.text")).alias("t")))
     exact = F.filter("places", lambda p: F.slice("t", p["start"] + 1, F.size(p["terms"])) == p["terms"])
     none = F.array().cast("array<struct<start:int,terms:array<string>,items:array<string>>>")
     return (joined.select("row", F.size("t").alias("n_words"), F.coalesce(exact, none).alias("places"))
