@@ -35,8 +35,7 @@ CONTEXT_NAMES = ("pwd", "passphrase", "passcode", "credential", "auth", "://")
 CONTEXT = re.compile(r"(?:(?:pwd|passphrase|passcode|credentials?|auth)[\"']?[ \t]*[:=][ \t]*[\"']?|://[^\s:/@]+:)([^\s\"'@,;]+)", re.I | re.A)
 
 MIN_GUESSES = 1e8
-# Longest value whose cost is computed in full; what follows is as good as brute force and only adds guesses.
-LONGEST_VALUE = 128
+PIECE = 128
 # Common words and passwords by falling frequency: the rank is the number of guesses.
 WORDS = ("password the and for you admin love secret welcome letmein login master dragon monkey shadow user test guest "
          "root access hello house summer winter spring autumn green blue black white horse correct battery staple "
@@ -65,10 +64,11 @@ def guesses(value: str) -> float:
 
     ``best[j]`` is the least cost of the first ``j`` characters; every segment
     that ends at ``j`` extends an earlier best. A further segment costs a factor
-    of two, for the attacker must also guess the structure.
+    of two, for the attacker must also guess the structure. Longer values are
+    costed piece by piece.
     """
-    tail = max(0, len(value) - LONGEST_VALUE)
-    value = value[:LONGEST_VALUE]
+    if len(value) > PIECE:
+        return sum(guesses(value[i:i + PIECE]) for i in range(0, len(value), PIECE))
     low = value.lower()
     plain = low.translate(LEET)
     n = len(value)
@@ -95,7 +95,7 @@ def guesses(value: str) -> float:
         if (j := _walk_end(low, i)) >= i + 4:
             for end in range(i + 4, j + 1):
                 reach(i, end, len(PLACE) * 4 * (end - i))
-    return best[n] + tail * math.log10(26)
+    return best[n]
 
 
 def find(text: str | None) -> list[tuple[int, int, int]]:
