@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,6 +34,7 @@ from scanfold.sources.tables import table
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 SHARD_CHARS = 16_000_000
+SLICE_ROWS = 1_000
 BLOCK = 512  # bits per count of ones
 
 
@@ -48,9 +50,10 @@ class WaveletMatrix:
 
     @classmethod
     def build(cls, ids: np.ndarray) -> WaveletMatrix:
-        planes, ids = [], np.asarray(ids, np.uint32)
-        for b in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
-            bit = (ids >> np.uint32(b)) & np.uint32(1) != 0
+        depth = max(1, int(np.max(ids, initial=0)).bit_length())
+        planes, ids = [], np.asarray(ids, np.uint16 if depth <= 16 else np.uint32)
+        for b in reversed(range(depth)):
+            bit = (ids & ids.dtype.type(1 << b)) != 0
             planes.append(np.packbits(bit, bitorder="little"))
             ids = np.concatenate([ids[~bit], ids[bit]])
         return cls(len(ids), planes)
@@ -113,48 +116,70 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order, by undoing the splits plane by plane from the last."""
-        ids = np.zeros(self.n, np.uint32)
+        ids = np.zeros(self.n, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for b, plane in enumerate(reversed(self.planes)):
             bit = np.unpackbits(plane, bitorder="little")[:self.n].astype(bool)
             out = np.empty_like(ids)
             zeros = self.n - int(bit.sum())
-            out[~bit], out[bit] = ids[:zeros], ids[zeros:] | np.uint32(1 << b)
+            out[~bit], out[bit] = ids[:zeros], ids[zeros:] | ids.dtype.type(1 << b)
             ids = out
         return ids
 
 
-def encode_texts(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all texts one after another, and each text's number of ids.
+class Pieces:
+    """Ids of pieces of text between white space, each distinct piece encoded once while it is remembered.
 
-    The vocabulary drops white space and never joins across it, so each distinct
-    piece between white space is encoded once per batch.
+    The vocabulary drops white space and never joins across it, so a text's ids
+    are those of its pieces in order.
     """
-    pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-    per_text = np.diff(pieces.offsets.to_numpy())
-    coded = pieces.flatten().dictionary_encode()
-    found = [x.ids for x in tokenizer.encode_batch(coded.dictionary.to_pylist(), add_special_tokens=False)]
-    size = np.fromiter(map(len, found), np.int64, len(found))
-    flat = np.fromiter((i for x in found for i in x), np.uint32, int(size.sum()))
-    begin = np.cumsum(size) - size
-    at = coded.indices.to_numpy(zero_copy_only=False)
-    each = size[at]
-    ends = np.cumsum(each)
-    ids = flat[np.repeat(begin[at] - (ends - each), each) + np.arange(ends[-1] if len(ends) else 0)]
-    return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])])
+
+    def __init__(self, tokenizer, most: int = 1_000_000):
+        self.tokenizer, self.most = tokenizer, most
+        self.clear()
+
+    def clear(self) -> None:
+        self.known, self.sizes, self.flat = {}, array("q"), array("I")
+
+    def learn(self, pieces: list[str]) -> np.ndarray:
+        """The places of ``pieces`` among those remembered."""
+        if len(self.known) > self.most:
+            self.clear()
+        new = [x for x in pieces if x not in self.known]
+        for i in range(0, len(new), 5_000):
+            part = new[i:i + 5_000]
+            for piece, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
+                self.known[piece] = len(self.sizes)
+                self.sizes.append(len(found.ids))
+                self.flat.extend(found.ids)
+        return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts one after another, and each text's number of ids."""
+        pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        per_text = np.diff(pieces.offsets.to_numpy())
+        coded = pieces.flatten().dictionary_encode()
+        at = self.learn(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        size, flat = np.array(self.sizes), np.array(self.flat, np.uint32)
+        each = size[at]
+        ends = np.cumsum(each)
+        ids = flat[np.repeat((np.cumsum(size) - size)[at] - (ends - each), each) + np.arange(int(each.sum()))]
+        return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])])
 
 
 def _encoder(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tokenizers import Tokenizer
-        tokenizer = Tokenizer.from_file(path)
+        pieces = Pieces(Tokenizer.from_file(path))
         for batch in batches:
-            ids, size = encode_texts(batch.column("text"), tokenizer)
-            ends = np.cumsum(size)
-            with_end = np.insert(ids, ends, END_ID).astype("<u4")
-            cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * 4
-            blob = pa.Array.from_buffers(pa.large_binary(), len(ends), [
-                None, pa.py_buffer(cuts.astype(np.int64).tobytes()), pa.py_buffer(with_end.tobytes())])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), blob.cast(pa.binary())], ["doc_id", "ids"])
+            for i in range(0, len(batch), SLICE_ROWS):
+                part = batch.slice(i, SLICE_ROWS)
+                ids, size = pieces.encode(part.column("text"))
+                ends = np.cumsum(size)
+                with_end = np.insert(ids, ends, END_ID).astype("<u4")
+                cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * 4
+                blob = pa.Array.from_buffers(pa.binary(), len(ends), [
+                    None, pa.py_buffer(cuts.astype(np.int32).tobytes()), pa.py_buffer(with_end.tobytes())])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), blob], ["doc_id", "ids"])
     return run
 
 
