@@ -64,7 +64,7 @@ def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set", "shingles"])
 
 
-def _dealt(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def dealt(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     """One row per part that occurs, each column packed as bytes."""
     order = np.argsort(part.astype(np.uint16), kind="stable")
     cuts = np.concatenate([[0], np.cumsum(np.bincount(part, minlength=parts))])
@@ -93,7 +93,7 @@ def _occurrences(parts: int) -> Callable:
             found = [s for _, s in _new_sets(batch, seen)]
             if found:
                 part, cell = _cells(np.concatenate(found), parts)
-                yield _dealt(part, parts, {"cells": cell})
+                yield dealt(part, parts, {"cells": cell})
     return run
 
 
@@ -127,7 +127,7 @@ def _postings(parts: int, common) -> Callable:
             place = np.arange(len(key)) - np.repeat(np.cumsum(size) - size, size)
             keep = place < prefix(size)[owner]
             chosen = order[keep]
-            yield _dealt(part[chosen], parts, {
+            yield dealt(part[chosen], parts, {
                 "shingle": shingles[chosen], "set": np.array([i for i, _ in sets])[owner[keep]],
                 "size": size[owner[keep]].astype(np.uint32), "place": place[keep].astype(np.uint32)})
     return run

@@ -27,13 +27,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from scanfold.llm.common import written
 from scanfold.sources.tables import table
 
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
-SHARD_CHARS = 16_000_000
+SHARD_BYTES = 8_000_000
 SLICE_ROWS = 1_000
 BLOCK = 512  # bits per count of ones
 
@@ -166,52 +167,54 @@ class Pieces:
         return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])])
 
 
-def _encoder(path: str):
+def _encoder(path: str, kind: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
         pieces = Pieces(Tokenizer.from_file(path))
         for batch in batches:
             for i in range(0, len(batch), SLICE_ROWS):
                 part = batch.slice(i, SLICE_ROWS)
                 ids, size = pieces.encode(part.column("text"))
                 ends = np.cumsum(size)
-                with_end = np.insert(ids, ends, END_ID).astype("<u4")
-                cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * 4
+                with_end = np.insert(ids, ends, END_ID).astype(kind)
+                cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * np.dtype(kind).itemsize
                 blob = pa.Array.from_buffers(pa.binary(), len(ends), [
                     None, pa.py_buffer(cuts.astype(np.int32).tobytes()), pa.py_buffer(with_end.tobytes())])
                 yield pa.RecordBatch.from_arrays([part.column("doc_id"), blob], ["doc_id", "ids"])
     return run
 
 
-def _shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Wavelet matrices over the sorted documents of one partition, cut at ``SHARD_CHARS`` bytes of ids."""
-    part, docs, ids, held = 0, [], [], 0
-
-    def shard() -> pd.DataFrame:
-        m = WaveletMatrix.build(np.frombuffer(b"".join(ids), "<u4"))
-        ends = np.cumsum([len(x) // 4 for x in ids])
+def _shards(kind: str):
+    """Wavelet matrices over the sorted documents of one partition, cut at ``SHARD_BYTES`` of ids."""
+    def shard(place: int, part: int, docs: list, ids: list[bytes]) -> pd.DataFrame:
+        m = WaveletMatrix.build(np.frombuffer(b"".join(ids), kind))
+        ends = np.cumsum([len(x) // np.dtype(kind).itemsize for x in ids])
         return pd.DataFrame({"partition": [place], "part": [part], "n": [m.n], "docs": [docs], "ends": [ends], "planes": [m.to_bytes()]})
 
-    for batch in batches:
-        for place, doc_id, x in zip(batch["partition"], batch["doc_id"], batch["ids"]):
-            docs.append(None if pd.isna(doc_id) else int(doc_id))
-            ids.append(x)
-            held += len(x)
-            if held >= SHARD_CHARS:
-                yield shard()
-                part, docs, ids, held = part + 1, [], [], 0
-    if docs:
-        yield shard()
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        place, part, docs, ids, held = 0, 0, [], [], 0
+        for batch in batches:
+            for place, doc_id, x in zip(batch["partition"], batch["doc_id"], batch["ids"]):
+                docs.append(None if pd.isna(doc_id) else int(doc_id))
+                ids.append(x)
+                held += len(x)
+                if held >= SHARD_BYTES:
+                    yield shard(place, part, docs, ids)
+                    part, docs, ids, held = part + 1, [], [], 0
+        if docs:
+            yield shard(place, part, docs, ids)
+    return run
 
 
 def write_files(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode ``docs`` (doc_id, text) and write the shards; returns the written files' rows."""
+    kind = "<u2" if Tokenizer.from_file(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
     coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        _encoder(vocabulary), "doc_id long, ids binary")
+        _encoder(vocabulary, kind), "doc_id long, ids binary")
     ordered = (written(coded, "token-ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
                .withColumn("partition", F.spark_partition_id()))
     return written(ordered.mapInPandas(
-        _shards, "partition int, part int, n long, docs array<long>, ends array<long>, planes array<binary>"), "token-files")
+        _shards(kind), "partition int, part int, n long, docs array<long>, ends array<long>, planes array<binary>"), "token-files")
 
 
 def _digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
