@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import time
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,7 +117,8 @@ def first_rejection(text: Column, m: Column, order: list[str]) -> Column:
 def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``row`` (all columns of ``docs``), ``m``, ``base_failed`` and ``rejected_by`` (null: kept) for every row."""
     df = measured(docs)
-    sample = docs.sparkSession.createDataFrame(docs.select("text").take(sample_rows), "text string")
+    sample = docs.sparkSession.createDataFrame(pa.table({"text": pa.array(
+        [r.text for r in docs.select("text").take(sample_rows)], pa.string())}))
     order = rule_order(measured(sample).select("text", "m"))
     base = fails_base(F.col("m"))
     return df.select("row", "m", base.alias("base_failed"), F.when(base, F.lit("base")).otherwise(
@@ -130,5 +132,10 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
-    """The rows of ``docs`` that no rule rejects, with all their columns."""
-    return judge(docs, sample_rows).where("rejected_by IS NULL").select("row.*")
+    """The rows of ``docs`` that no rule rejects, with all their columns.
+
+    The row number in the condition is always true. It keeps the optimizer from
+    copying the measures' expressions into the filter over and over.
+    """
+    judged = judge(docs, sample_rows).withColumn("number", F.monotonically_increasing_id())
+    return judged.where("rejected_by IS NULL AND number >= 0").select("row.*")
