@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 
 from scanfold.sources.tables import table
 
-TRAINING_PAGES = 300
+TRAINING_PAGES = 500
 # Tags that do not end a block of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub "
              "sup time tt u var wbr img".split())
@@ -130,7 +130,7 @@ class Field:
     def scores(self, page: list[list[int]]) -> np.ndarray:
         return np.array([self.unary[f].sum(0) for f in page])
 
-    def fit(self, pages: list[tuple[list[list[int]], list[int]]], passes: int = 6, rate: float = 0.3) -> Field:
+    def fit(self, pages: list[tuple[list[list[int]], list[int]]], passes: int = 10, rate: float = 0.3) -> Field:
         """Gradient ascent on the log-likelihood of the label sequences, with marginals by forward and backward sums."""
         order = random.Random(3)
         for turn in range(passes):
@@ -199,7 +199,8 @@ def labelled_pages(n: int = TRAINING_PAGES, seed: int = 11) -> list[str]:
             body = "".join(f"<li>{link()}</li>" for _ in range(r.randint(2, 8)))
             body = body if tag in ("ul", "ol") else f"<ul>{body}</ul>"
         elif kind == "comments":
-            body = "".join(f'<div class="comment"><p>{prose(r.randint(1, 4))}</p></div>' for _ in range(r.randint(1, 5)))
+            each = r.choice(('<div class="comment"><p>{}</p></div>', "<p>{}</p>", "<li>{}</li>", "<div><b>x</b><p>{}</p></div>"))
+            body = "".join(each.format(prose(r.randint(1, 4))) for _ in range(r.randint(1, 5)))
         elif kind == "footer":
             body = r.choice(("&copy; ", "")) + phrase(2) + r.choice((" &middot; ", " | ")) + prose(r.randint(1, 3))
         elif kind == "form":
