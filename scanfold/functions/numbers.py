@@ -32,7 +32,8 @@ def float_list(c, strict: bool = True) -> Column:
     """Comma text to ``array<float>``. A piece that is no number fails the job
     when ``strict``; otherwise it becomes a null element."""
     if strict:
-        return F.transform(comma_pieces(c), lambda x: x.cast("float"))
+        return F.transform(comma_pieces(c), lambda x: F.when(x.rlike(PLAIN_DECIMAL), x.cast("float")).otherwise(
+            F.raise_error(F.concat(F.lit("not a number: "), x)).cast("float")))
     return F.transform(comma_pieces(c), lambda x: F.when(x.rlike(PLAIN_DECIMAL), x.try_cast("float")))
 
 
@@ -66,7 +67,13 @@ def fixed_text(value, decimals: int) -> Column:
 def plain_text(value) -> Column:
     """Shortest decimal text of a double in plain notation, at least one digit
     after the point ('12345678.5', '0.0001', '3.0')."""
-    v = _col(value).cast("double")
-    dec = v.try_cast("decimal(38,18)").cast("string")
-    trimmed = F.regexp_replace(F.regexp_replace(dec, "0+$", ""), r"\.$", ".0")
-    return F.coalesce(trimmed, v.cast("string"))
+    text = _col(value).cast("double").cast("string")
+    sign = F.regexp_extract(text, "^-?", 0)
+    digits = F.replace(F.regexp_extract(text, r"^-?([0-9.]+)E", 1), F.lit("."), F.lit(""))
+    digits = F.regexp_replace(digits, "(?<=.)0+$", "")
+    power = F.regexp_extract(text, r"E(-?[0-9]+)$", 1).try_cast("int")
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    whole = F.rpad(digits, power + 1, "0")
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    return F.when(power.isNull(), text).otherwise(F.concat(sign, F.when(power < 0, small).otherwise(large)))

@@ -7,10 +7,6 @@ from pyspark.sql import functions as F
 
 from scanfold.functions.numbers import PLAIN_DIGITS, _col, integer_part
 
-# Residue rule tables are configuration: a few dozen rows at most. They are
-# read once on the driver and inlined into the plan as a literal array.
-MAX_RULES = 1000
-
 
 def scan_from_native_id(scannr) -> Column:
     """Scan number from a spectrum id: the number after the last '=', or the
@@ -43,12 +39,10 @@ def drop_trailing_digits(text) -> Column:
 
 
 def load_rules(rules: DataFrame, rule_set: str) -> list[tuple[str, str]]:
-    """Ordered (pattern, replacement) pairs of one rule set."""
+    """Ordered (pattern, replacement) pairs of one rule set: configuration, read on the driver and put into the plan."""
     rows = (rules.filter(F.col("rule_set") == rule_set)
             .select("rule_order", "pattern", "replacement")
-            .orderBy("rule_order").limit(MAX_RULES + 1).collect())
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"rule set {rule_set!r} has more than {MAX_RULES} rules")
+            .orderBy("rule_order").collect())
     return [(r["pattern"], r["replacement"]) for r in rows]
 
 

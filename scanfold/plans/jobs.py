@@ -25,7 +25,8 @@ from scanfold.plans.archive import export_blocks
 from scanfold.operators.spectra import quarantine
 from scanfold.plans.conversion import convert_pin, convert_sage, convert_wiff
 from scanfold.session import fresh_folder
-from scanfold.sinks.runs import (complete_runs, mark_complete, new_attempt, read_complete, write_runs)
+from scanfold.sinks.runs import (complete_runs, mark_complete, new_attempt, not_written, read_by_run, read_complete,
+                                 write_runs)
 from scanfold.sources.tables import Tables
 
 SAGE, WIFF, PIN, MGF_TABLE, MGF_EXPORT = ("sage_scan_table", "wiff_scan_table", "pin_scan_table",
@@ -85,11 +86,13 @@ class _Runner:
         path = f"{self.root}/{job}/attempt={attempt}"
         try:
             if text:  # one row per ion block: count the blocks' first lines
-                written = self.spark.read.text(path).filter(F.col("value") == "BEGIN IONS")
+                written = read_by_run(self.spark, path, text=True).filter(F.col("value") == "BEGIN IONS")
             else:
-                written = self.spark.read.parquet(path)
+                written = read_by_run(self.spark, path)
             counts = written.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_rows"))
-        except AnalysisException:  # nothing written: no rows passed the checks
+        except AnalysisException as error:  # nothing written: no rows passed the checks
+            if not not_written(error):
+                raise
             counts = self.spark.createDataFrame([], "run_id string, n_rows bigint")
         mark_complete(self.spark, self.root, job, attempt, counts)
         counts = self.small(complete_runs(self.spark, self.root, job)

@@ -18,6 +18,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 from pyspark.sql.utils import AnalysisException
 
 from scanfold.operators.joins import small_side
@@ -32,14 +33,39 @@ def new_attempt() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
+def not_written(error: AnalysisException) -> bool:
+    """True when a read failed because nothing has been written yet; other errors are real."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def markers(spark: SparkSession, root: str) -> DataFrame:
     """All completion markers under ``root`` (empty when none were written)."""
     try:
         return spark.read.schema(MARKER_SCHEMA).parquet(f"{root}/{MARKERS}")
-    except AnalysisException:
+    except AnalysisException as error:
+        if not not_written(error):
+            raise
         return spark.createDataFrame([], MARKER_SCHEMA)
 
 
+def read_by_run(spark: SparkSession, *paths: str, base: str | None = None, text: bool = False) -> DataFrame:
+    """Read output partitioned by run with ``run_id`` as text.
+
+    Spark guesses the type of partition columns, which turns a run named
+    ``0012`` into the number 12. A schema that names the column as text is
+    kept as given, in any session.
+    """
+    reader = spark.read.option("basePath", base) if base else spark.read
+    load = reader.text if text else reader.parquet
+    found = load(list(paths)) if text else load(*paths)
+    if "run_id" not in found.columns:  # only an empty output has no run folders
+        return found.withColumn("run_id", F.lit("")).limit(0)
+    schema = StructType([StructField(f.name, StringType()) if f.name in ("run_id", "attempt") else f for f in found.schema])
+    reader = spark.read.schema(schema)
+    reader = reader.option("basePath", base) if base else reader
+    return reader.text(list(paths)) if text else reader.parquet(*paths)
+
+
 def complete_runs(spark: SparkSession, root: str, job: str) -> DataFrame:
     """(run_id, attempt, n_rows) of runs whose ``job`` output is complete (latest marker)."""
     m = markers(spark, root).filter(F.col("job") == job)
@@ -47,13 +73,19 @@ def complete_runs(spark: SparkSession, root: str, job: str) -> DataFrame:
         .select("run_id", "m.attempt", "m.n_rows")
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Rows dealt by run, so that a run is written by few tasks; large runs are split and small ones share a task."""
+    df = df.hint("rebalance", "run_id")
+    return df.sortWithinPartitions("run_id", "scan") if "scan" in df.columns else df
+
+
 def write_runs(df: DataFrame, root: str, job: str, attempt: str, text: bool = False) -> None:
     """Write ``df`` partitioned by run into a fresh attempt folder of ``job``.
 
     ``text`` writes the single string column ``value`` as text lines.
     """
     path = f"{root}/{job}/attempt={attempt}"
-    w = df.write.mode("append").partitionBy("run_id")
+    w = balanced(df).write.mode("append").partitionBy("run_id")
     if text:
         w.text(path)
     else:
@@ -81,5 +113,5 @@ def read_complete(spark: SparkSession, root: str, job: str) -> DataFrame | None:
     done, paths = _complete_paths(spark, root, job)
     if not paths:
         return None
-    data = spark.read.option("basePath", f"{root}/{job}").parquet(*paths)
+    data = read_by_run(spark, *paths, base=f"{root}/{job}")
     return data.join(small_side(done), ["run_id", "attempt"], "left_semi").drop("attempt")

@@ -1,9 +1,9 @@
 """Plain sinks: per-scan tables as Parquet and MGF text, one folder per run.
 
-Both write through Spark's job commit (a folder is complete or absent) and, by
-default, leave an existing output untouched (``mode="ignore"``), which is how a
-repeated call skips work already done. For resumable per-run bookkeeping over
-many runs see :mod:`scanfold.sinks.runs`.
+Both add the runs that a folder does not hold yet and leave those it holds
+untouched, so a second batch of runs can go to the same folder and a repeated
+call skips work already done. For resumable per-run bookkeeping over many runs
+see :mod:`scanfold.sinks.runs`.
 """
 
 from __future__ import annotations
@@ -11,18 +11,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pyspark.sql.utils import AnalysisException
+
+from scanfold.operators.joins import small_side
 from scanfold.plans.archive import export_blocks
+from scanfold.sinks.runs import balanced, not_written, read_by_run
+
+
+def _new_runs(df: DataFrame, path: str, text: bool = False) -> DataFrame:
+    """Rows of the runs that ``path`` does not hold yet."""
+    try:
+        held = read_by_run(df.sparkSession, path, text=text).select("run_id").distinct()
+    except AnalysisException as error:
+        if not not_written(error):
+            raise
+        return df
+    return df.join(small_side(held), "run_id", "left_anti")
 
 
-def write_scan_table(df: DataFrame, path: str, mode: str = "ignore") -> None:
+def write_scan_table(df: DataFrame, path: str) -> None:
     """Write a per-scan table as Parquet, one folder per run, rows sorted by
     scan within each file (tight scan statistics for readers). Rows are not
     gathered per run first: a large run is written by many tasks at once."""
-    df.sortWithinPartitions("run_id", "scan").write.mode(mode).partitionBy("run_id").parquet(path)
+    balanced(_new_runs(df, path)).write.mode("append").partitionBy("run_id").parquet(path)
 
 
-def write_mgf(scans: DataFrame, path: str, title: str = "run_id", mode: str = "ignore") -> None:
+def write_mgf(scans: DataFrame, path: str, title: str = "run_id") -> None:
     """Write per-scan tables as MGF text: one ion block per PSM followed by a
     blank line, one folder of part files per run."""
-    blocks = export_blocks(scans, title).select("run_id", F.concat("block", F.lit("\n")).alias("value"))
-    blocks.write.mode(mode).partitionBy("run_id").text(path)
+    blocks = export_blocks(_new_runs(scans, path, text=True), title).select("run_id", F.concat("block", F.lit("\n")).alias("value"))
+    balanced(blocks).write.mode("append").partitionBy("run_id").text(path)

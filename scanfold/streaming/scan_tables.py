@@ -40,16 +40,17 @@ def _dirty_runs(spark: SparkSession, root: str) -> DataFrame:
         .select("run_id", "last_loaded", "b")
 
 
-def emit(spark: SparkSession, tables: Tables, root: str, ready: DataFrame, batch_id: int) -> None:
-    """Convert the ``ready`` runs from all their staged lines and log the emission."""
+def emit(spark: SparkSession, tables: Tables, root: str, dirty: DataFrame) -> None:
+    """Convert the ``dirty`` runs (run_id, b) from all their staged lines and log for each
+    the newest batch it was converted with, so that later lines make it dirty again."""
     n_runs = run_count(tables.run_configs)
-    ready = small_side(ready.select("run_id"), n_runs)
+    log = spark.createDataFrame(dirty.select("run_id", "b").collect(), "run_id string, batch_id long")
+    ready = small_side(log.select("run_id"), n_runs)
     schema = StructType(list(tables.sage_psms.schema.fields)).add("batch_id", "long")
     staged = _read(spark, f"{root}/staged", schema).drop("batch_id").join(ready, "run_id", "left_semi")
     t = tables.with_table("sage_psms", staged).restrict(ready)
     run_jobs(spark, t, root, jobs=(SAGE,), skip_existing=False)
-    ready.select("run_id", F.lit(batch_id).cast("long").alias("batch_id")) \
-        .write.mode("append").parquet(f"{root}/emitted")
+    log.coalesce(1).write.mode("append").parquet(f"{root}/emitted")
 
 
 def start_scan_table_stream(spark: SparkSession, tables: Tables, landing: str, root: str, checkpoint: str,
@@ -68,7 +69,7 @@ def start_scan_table_stream(spark: SparkSession, tables: Tables, landing: str, r
         if newest is None:
             return
         cut = F.lit(newest) - F.expr(f"INTERVAL {int(quiet_hours * 3600)} SECONDS")
-        emit(spark, tables, root, dirty.filter(F.col("last_loaded") < cut), batch_id)
+        emit(spark, tables, root, dirty.filter(F.col("last_loaded") < cut))
 
     w = (landing_stream(spark, landing, schema, files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(process))
@@ -78,7 +79,7 @@ def start_scan_table_stream(spark: SparkSession, tables: Tables, landing: str, r
 
 def flush(spark: SparkSession, tables: Tables, root: str) -> None:
     """Emit every run with lines not yet emitted (end of a load)."""
-    emit(spark, tables, root, _dirty_runs(spark, root), 1 << 40)
+    emit(spark, tables, root, _dirty_runs(spark, root))
 
 
 def current_tables(spark: SparkSession, root: str) -> DataFrame:
