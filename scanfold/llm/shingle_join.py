@@ -11,8 +11,12 @@ Relations between sets save work at two levels:
   still qualify; entries whose places lie too far apart are skipped.
 * In a long list, most sets resemble each other. Each is compared with its
   neighbour and with the list's leader and, once linked, takes over the
-  leader's answers, that is its component. Only sets of a long list that are in
-  different components afterwards are compared directly.
+  leader's answers, that is its component.
+* Sets of a long list that are in different components afterwards can share only
+  shingles that occur in several components. Counting the others bounds each
+  set's overlap with any set of another component, and of two sets that reach
+  three quarters at least one holds no more than a seventh of its own. Only
+  such sets are looked up in the list.
 
 Nothing is dropped: every pair that shares an index entry is either compared,
 excluded by an exact bound, or already in one component.
@@ -108,10 +112,10 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"cell": (np.int64(part) << 32) | cell[often].astype(np.int64), "n": n[often]})
 
 
-def _postings(parts: int, common) -> Callable:
+def _postings(parts: int, frequent) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
-        often = common.value
+        often = frequent.value
         for batch in batches:
             sets = list(_new_sets(batch, seen))
             if not sets:
@@ -204,6 +208,46 @@ def _linked(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFram
             .select("a", "b"))
 
 
+def _with_owner(parts: int) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            owners = zip(batch.column("set").to_pylist(), batch.column("root").to_pylist(), shingle_sets(batch.column("text")))
+            sets = [(i, root, s) for i, root, s in owners if len(s) and set_id(s) == i]
+            if sets:
+                size = [len(s) for _, _, s in sets]
+                part, cell = _cells(np.concatenate([s for _, _, s in sets]), parts)
+                yield dealt(part, parts, {"cells": cell, **{k: np.repeat(np.array([row[j] for row in sets], np.int64), size)
+                                                            for j, k in enumerate(("sets", "roots"))}})
+    return run
+
+
+def _own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """How many shingles of each set no other component has, for the shingles of each part."""
+    held: dict[int, list[tuple[bytes, bytes, bytes]]] = {}
+    for batch in batches:
+        for part, *columns in batch[["part", "cells", "sets", "roots"]].itertuples(index=False):
+            held.setdefault(part, []).append(tuple(columns))
+    for columns in held.values():
+        cell, owner, root = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*columns), (np.uint32, np.int64, np.int64)))
+        order = np.lexsort((owner, root, cell))
+        cell, owner, root = cell[order], owner[order], root[order]
+        starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+        length = np.diff(np.append(starts, len(cell)))
+        alone = np.repeat(root[starts] == root[starts + length - 1], length)
+        alone[1:] &= (cell[1:] != cell[:-1]) | (owner[1:] != owner[:-1])  # repeated rows count once
+        found, n = np.unique(owner[alone], return_counts=True)
+        yield pd.DataFrame({"set": found, "own": n})
+
+
+def _own_shingles(docs: DataFrame, described: DataFrame, members: DataFrame, parts: int) -> DataFrame:
+    """``set`` and ``own``: its shingles that occur in no other component of ``members``."""
+    one = (described.join(members.select("set", "root").distinct(), "set").groupBy("set", "root")
+           .agg(F.min("doc_id").alias("doc_id")))
+    return (docs.join(small_side(written(one, "open-sets")), "doc_id").select("set", "root", "text")
+            .mapInArrow(_with_owner(parts), "part int, cells binary, sets binary, roots binary").repartition(parts, "part")
+            .mapInPandas(_own, "set long, own long").groupBy("set").agg(F.sum("own").alias("own")))
+
+
 def set_components(docs: DataFrame, described: DataFrame) -> DataFrame:
     """``node`` (set) and ``root`` for every set that is linked with another one."""
     spark = docs.sparkSession
@@ -211,8 +255,8 @@ def set_components(docs: DataFrame, described: DataFrame) -> DataFrame:
     cells = docs.mapInArrow(_occurrences(parts), "part int, cells binary").repartition(parts, "part").mapInPandas(
         _counted, "cell long, n long")
     often = np.array(sorted(r.cell for r in cells.orderBy(F.desc("n"), "cell").limit(FREQUENT).collect()), np.int64)
-    common = spark.sparkContext.broadcast(often)
-    rows = written(docs.mapInArrow(_postings(parts, common), "part int, shingle binary, set binary, size binary, place binary")
+    frequent = spark.sparkContext.broadcast(often)
+    rows = written(docs.mapInArrow(_postings(parts, frequent), "part int, shingle binary, set binary, size binary, place binary")
                    .repartition(parts, "part").mapInPandas(_list_pairs, "a long, b long, na long, nb long, c long, shingle long"),
                    "set-pairs")
     long_lists = rows.where("b IS NULL").select("shingle", F.col("a").alias("set"), F.col("na").alias("size"))
@@ -233,9 +277,15 @@ def set_components(docs: DataFrame, described: DataFrame) -> DataFrame:
     members = written(members.join(open_lists.select("shingle"), "shingle", "left_semi"), "open-lists")
     if members.isEmpty():
         return found
-    x, y = (members.select("shingle", *(F.col(c).alias(c + k) for c in ("set", "size", "root"))) for k in "ab")
-    rest = (x.join(y, "shingle").where("seta < setb AND roota <> rootb AND 3 * sizea <= 4 * sizeb AND 3 * sizeb <= 4 * sizea")
-            .select(F.col("seta").alias("a"), F.col("setb").alias("b"), F.col("sizea").alias("na"), F.col("sizeb").alias("nb"))
+    common = (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")
+    members = written(members.join(_own_shingles(docs, described, members, parts), "set", "left")
+                      .select("shingle", "set", "size", "root", common), "open-members")
+    x, y = (members.select("shingle", *(F.col(c).alias(c + k) for c in ("set", "size", "root", "common"))) for k in "ab")
+    rest = (x.where("6 * sizea <= 7 * commona").join(y, "shingle")
+            .where("roota <> rootb AND 3 * (sizea + sizeb) <= 7 * least(commona, commonb) AND (seta < setb OR 6 * sizeb > 7 * commonb)")
+            .select(F.least("seta", "setb").alias("a"), F.greatest("seta", "setb").alias("b"),
+                    F.when(F.expr("seta < setb"), F.col("sizea")).otherwise(F.col("sizeb")).alias("na"),
+                    F.when(F.expr("seta < setb"), F.col("sizeb")).otherwise(F.col("sizea")).alias("nb"))
             .distinct().join(pairs, ["a", "b"], "left_anti"))
     more = written(_linked(docs, described, written(rest, "set-candidates")), "set-links")
     return found if more.isEmpty() else components(links.unionByName(more))
