@@ -76,7 +76,6 @@ def peak_arrays(raw: DataFrame) -> DataFrame:
 
 def quarantine(raw: DataFrame) -> DataFrame:
     """Lines conversion cannot use, with the first reason that applies."""
-    d = distinct_lines(raw.select(*RAW_KEY, "scan", "mz_array", "intensity_array"))
     scan_ok = strip_all("scan").rlike(PLAIN_DECIMAL)
     reason = (F.when(F.col("scan").isNull(), "no_scan")
               .when(F.col("mz_array").isNull(), "no_mz")
@@ -84,4 +83,4 @@ def quarantine(raw: DataFrame) -> DataFrame:
               .when(~scan_ok, "bad_scan")
               .when(~(all_numbers("mz_array") & all_numbers("intensity_array")), "bad_peak")
               .when(piece_count("mz_array") != piece_count("intensity_array"), "length_mismatch"))
-    return d.select(*RAW_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull())
+    return distinct_lines(raw.select(*RAW_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull()))

@@ -243,10 +243,10 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per run: lines, unusable lines, PSM lines, accepted targets, decoys, scans."""
     t = Tables(spark, folder)
     n_runs = run_count(t.run_configs)
-    raw = distinct_lines(t.raw_spectra.select("run_id", "line_no", "scan", "mz_array", "intensity_array"))
     unusable = F.col("scan").isNull() | F.col("mz_array").isNull() | F.col("intensity_array").isNull()
+    raw = distinct_lines(t.raw_spectra.select("run_id", "line_no", unusable.alias("unusable")))
     r = raw.groupBy("run_id").agg(F.count(F.lit(1)).alias("n_lines"),
-                                  F.count(F.when(unusable, 1)).alias("n_unusable"))
+                                  F.count(F.when(F.col("unusable"), 1)).alias("n_unusable"))
     p = distinct_psms(t.sage_psms.select("run_id", "psm_id", "label", "spectrum_q", "scannr"))
     tgt = (F.col("label") == 1) & (F.col("spectrum_q") <= Q_MAX)
     dec = F.col("label") == -1
@@ -357,10 +357,9 @@ def peak_count_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000
     peaks per usable spectrum line."""
     t = Tables(spark, folder)
     n_runs = run_count(t.run_configs)
-    d = distinct_lines(t.raw_spectra.select("run_id", "line_no", "scan", "mz_array", "intensity_array")) \
-        .filter(F.col("scan").isNotNull() & F.col("mz_array").isNotNull() & F.col("intensity_array").isNotNull())
-    d = with_runs(d, t.run_configs.select("run_id", "platform"), bound_rows=n_runs) \
-        .withColumn("n", piece_count("mz_array").cast("bigint"))
+    usable = t.raw_spectra.filter(F.col("scan").isNotNull() & F.col("mz_array").isNotNull() & F.col("intensity_array").isNotNull())
+    d = distinct_lines(usable.select("run_id", "line_no", piece_count("mz_array").cast("bigint").alias("n")))
+    d = with_runs(d, t.run_configs.select("run_id", "platform"), bound_rows=n_runs)
     q = F.percentile_approx("n", [0.25, 0.5, 0.75], accuracy)
     return d.groupBy("platform").agg(q.alias("_q"), F.max("n").alias("max")).select(
         "platform", F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"), F.col("_q")[2].alias("p75"), "max")
