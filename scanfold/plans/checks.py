@@ -34,7 +34,7 @@ def join_check(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     n_runs = run_count(t.run_configs)
     counts = _spectrum_counts(t, n_runs)
-    scans = _kept(t).select("run_id", "scan").distinct().join(counts, ["run_id", "scan"], "left")
+    scans = _kept(t, dedup=False).select("run_id", "scan").distinct().join(counts, ["run_id", "scan"], "left")
     per_run = scans.groupBy("run_id").agg(
         F.count(F.lit(1)).alias("n_scans"),
         F.count(F.when(F.col("n_lines").isNull(), 1)).alias("n_missing"),
@@ -68,7 +68,7 @@ def scan_coverage(spark: SparkSession, folder: str) -> DataFrame:
     runs = small_side(platform_runs(t.run_configs, SAGE_PLATFORMS).select("run_id"), n_runs)
     with_lines = t.raw_spectra.select("run_id").distinct().join(runs, "run_id", "left_semi")
     spec = _spectrum_counts(t, n_runs).select("run_id", "scan", F.lit(True).alias("_s"))
-    kept = _kept(t).select("run_id", "scan").distinct().withColumn("_k", F.lit(True))
+    kept = _kept(t, dedup=False).select("run_id", "scan").distinct().withColumn("_k", F.lit(True))
     both = spec.join(kept, ["run_id", "scan"], "full")
     per_run = both.groupBy("run_id").agg(
         F.count(F.when(F.col("_s"), 1)).alias("n_spectra"),
@@ -99,7 +99,7 @@ FROM wl LEFT JOIN s ON s.run_id = wl.run_id LEFT JOIN i ON i.run_id = wl.run_id
 def spectrum_join(spark: SparkSession, folder: str) -> DataFrame:
     """Each kept scan with every usable spectrum line of the same run and scan."""
     t = Tables(spark, folder)
-    lists = psm_lists(_kept(t)).select("run_id", "scan", "n_psms")
+    lists = psm_lists(_kept(t, dedup=False)).select("run_id", "scan", "n_psms")
     spectra = usable_spectra(t.raw_spectra)
     return parse_peaks(lists.join(spectra, ["run_id", "scan"])).select(
         "run_id", "scan", "line_no", "n_psms", "precursor_mz", "rt", "mz_array", "intensity_array")

@@ -146,15 +146,15 @@ WHERE length(regexp_replace(peptide, '[^A-Z]', '', 'g')) BETWEEN 7 AND 50 AND ch
 """
 
 
-def _kept(t: Tables) -> DataFrame:
+def _kept(t: Tables, dedup: bool = True) -> DataFrame:
     n_runs = run_count(t.run_configs)
     runs = small_side(platform_runs(t.run_configs, SAGE_PLATFORMS), n_runs)
-    return kept_psms(t.sage_psms, runs, load_rules(t.residue_rules, "sage"), run_bound=n_runs)
+    return kept_psms(t.sage_psms, runs, load_rules(t.residue_rules, "sage"), run_bound=n_runs, dedup=dedup)
 
 
 def psm_lists_query(spark: SparkSession, folder: str) -> DataFrame:
     """Aligned per-scan PSM lists of mzml and tims runs, without spectra."""
-    return psm_lists(_kept(Tables(spark, folder)))
+    return psm_lists(_kept(Tables(spark, folder), dedup=False))
 
 
 PSM_LISTS_SQL = f"""
