@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.llm.common import SPACES, let, words
+from scanfold.llm.common import SPACES, let, words, written
 from scanfold.sources.tables import table
 
 SYMBOL = "[#*$%&|<>]"
@@ -117,8 +117,9 @@ def first_rejection(text: Column, m: Column, order: list[str]) -> Column:
 def judge(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """``row`` (all columns of ``docs``), ``m``, ``base_failed`` and ``rejected_by`` (null: kept) for every row."""
     df = measured(docs)
-    sample = docs.sparkSession.createDataFrame(pa.table({"text": pa.array(
-        [r.text for r in docs.select("text").take(sample_rows)], pa.string())}))
+    # Spark would compute the measures of rows that the driver holds in the driver itself, so the sample is written.
+    sample = written(docs.sparkSession.createDataFrame(pa.table({"text": pa.array(
+        [r.text for r in docs.select("text").take(sample_rows)], pa.string())})), "quality-sample")
     order = rule_order(measured(sample).select("text", "m"))
     base = fails_base(F.col("m"))
     return df.select("row", "m", base.alias("base_failed"), F.when(base, F.lit("base")).otherwise(
