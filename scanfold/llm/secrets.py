@@ -2,7 +2,7 @@
 
 Three patterns find assignments to secret-like names, cloud access keys and long
 hexadecimal strings. Other values that stand where credentials stand (after
-``pwd=``, ``passphrase:``, ``user:...@host``) are reported as ``guess`` when an
+``password:``, ``pwd=``, ``user:...@host``) are reported as ``guess`` when an
 attacker who knows words, dates, repeats and keyboard walks would need at least
 ``MIN_GUESSES`` guesses. The cost of a value is that of its cheapest
 segmentation, found by dynamic programming over its positions.
@@ -31,8 +31,10 @@ ASSIGN = re.compile(r"(password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
-CONTEXT_NAMES = ("pwd", "passphrase", "passcode", "credential", "auth", "://")
-CONTEXT = re.compile(r"(?:(?:pwd|passphrase|passcode|credentials?|auth)[\"']?[ \t]*[:=][ \t]*[\"']?|://[^\s:/@]+:)([^\s\"'@,;]+)", re.I | re.A)
+CONTEXT_NAMES = (*NAMES, "pwd", "passphrase", "passcode", "credential", "auth", "://")
+# An assigned value may hold an @; in an address the @ ends the password.
+CONTEXT = re.compile(r"(?:password|passwd|secret|token|api_?key|pwd|passphrase|passcode|credentials?|auth)[\"']?[ \t]*[:=][ \t]*[\"']?([^\s\"',;]+)"
+                     r"|://[^\s:/@]+:([^\s\"'@,;]+)", re.I | re.A)
 
 MIN_GUESSES = 1e8
 PIECE = 128
@@ -112,8 +114,8 @@ def find(text: str | None) -> list[tuple[int, int, int]]:
     if any(x in low for x in CONTEXT_NAMES):
         taken = sorted((a, b) for a, _, b in spans)
         for m in CONTEXT.finditer(text):
-            a, b = m.span(1)
-            if b - a >= 6 and not any(x < b and a < y for x, y in taken) and guesses(m[1]) >= math.log10(MIN_GUESSES):
+            a, b = m.span(m.lastindex)
+            if b - a >= 6 and not any(x < b and a < y for x, y in taken) and guesses(text[a:b]) >= math.log10(MIN_GUESSES):
                 spans.append((a, 3, b))
     return sorted(spans)
 
