@@ -37,7 +37,6 @@ CONTEXT = re.compile(r"(?:password|passwd|secret|token|api_?key|pwd|passphrase|p
                      r"|://[^\s:/@]+:([^\s\"'@,;]+)", re.I | re.A)
 
 MIN_GUESSES = 1e8
-PIECE = 128
 # Common words and passwords by falling frequency: the rank is the number of guesses.
 WORDS = ("password the and for you admin love secret welcome letmein login master dragon monkey shadow user test guest "
          "root access hello house summer winter spring autumn green blue black white horse correct battery staple "
@@ -51,14 +50,18 @@ DAYS = 365 * 120
 LEET = str.maketrans("4301$5@7", "aeoissat")
 
 
-def _walk_end(value: str, i: int) -> int:
-    """End of the run from ``i`` in which each key lies next to the one before."""
-    j = i + 1
-    while j < len(value) and (a := PLACE.get(value[j - 1])) and (b := PLACE.get(value[j])):
-        if max(abs(a[0] - b[0]), abs(a[1] - b[1])) != 1:
-            break
-        j += 1
-    return j
+def _adjacent(x: str, y: str) -> bool:
+    """Whether two keys lie next to each other."""
+    a, b = PLACE.get(x), PLACE.get(y)
+    return bool(a and b) and max(abs(a[0] - b[0]), abs(a[1] - b[1])) == 1
+
+
+def _repeats(value: str, unit: int) -> list[int]:
+    """For each position, how many characters from there on equal the one ``unit`` places later."""
+    same = [0] * (len(value) + 1)
+    for i in range(len(value) - unit - 1, -1, -1):
+        same[i] = same[i + 1] + 1 if value[i] == value[i + unit] else 0
+    return same
 
 
 def guesses(value: str) -> float:
@@ -66,20 +69,36 @@ def guesses(value: str) -> float:
 
     ``best[j]`` is the least cost of the first ``j`` characters; every segment
     that ends at ``j`` extends an earlier best. A further segment costs a factor
-    of two, for the attacker must also guess the structure. Longer values are
-    costed piece by piece.
+    of two, for the attacker must also guess the structure.
+
+    ``walks`` holds the places from which a keyboard walk may have come. Of two
+    of them, the earlier one stays the cheaper once it is, so the later one is
+    dropped then and few are left, however long the walk.
     """
-    if len(value) > PIECE:
-        return sum(guesses(value[i:i + PIECE]) for i in range(0, len(value), PIECE))
     low = value.lower()
     plain = low.translate(LEET)
     n = len(value)
     best = [0.0] + [math.inf] * n
+    repeats = {unit: _repeats(value, unit) for unit in (1, 2, 3, 4)}
+    walks: list[int] = []
 
     def reach(i: int, j: int, count: float) -> None:
         best[j] = min(best[j], best[i] + math.log10(count) + (math.log10(2) if i else 0))
 
+    def walked(i: int) -> list[int]:
+        """Take the cheapest walk that ends at ``i``; the places from which later ones may come."""
+        least, left = math.inf, []
+        for start in walks if i < 2 or _adjacent(low[i - 2], low[i - 1]) else walks[-1:]:
+            cost = best[start] + math.log10(len(PLACE) * 4 * (i - start)) + (math.log10(2) if start else 0)
+            if i - start < 4 or cost < least:
+                left.append(start)
+            if i - start >= 4:
+                least = min(least, cost)
+        best[i] = min(best[i], least)
+        return [*left, i]
+
     for i in range(n):
+        walks = walked(i)
         kinds = 10 if value[i].isdigit() else 26 if value[i].isalpha() else 33
         best[i + 1] = min(best[i + 1], best[i] + math.log10(kinds))
         for j in range(i + 3, min(n, i + 12) + 1):
@@ -88,15 +107,11 @@ def guesses(value: str) -> float:
                 reach(i, j, rank * 4 ** changed + 1)
         if m := DATE.match(value, i):
             reach(i, m.end(), DAYS if m.end() - i > 4 else 120)
-        for unit in (1, 2, 3, 4):
-            j = i + unit
-            while value.startswith(value[i:i + unit], j):
-                j += unit
+        for unit, same in repeats.items():
+            j = i + unit + same[i] // unit * unit
             if j >= i + max(3, 2 * unit):
                 reach(i, j, 33 ** unit * (j - i) / unit)
-        if (j := _walk_end(low, i)) >= i + 4:
-            for end in range(i + 4, j + 1):
-                reach(i, end, len(PLACE) * 4 * (end - i))
+    walked(n)
     return best[n]
 
 
