@@ -51,11 +51,11 @@ def index(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def rarest(found: DataFrame, counts: DataFrame, n: int = RARE_TERMS) -> DataFrame:
-    """The ``n`` rarest distinct terms of each phrase with their first offset; terms that no document has count 0."""
+    """The ``n`` rarest distinct terms of each phrase with their ``rank`` and first offset; terms that no document has count 0."""
     at = found.select("phrase", F.posexplode("terms").alias("offset", "term")).groupBy("phrase", "term").agg(F.min("offset").alias("offset"))
     ranked = at.join(counts, "term", "left").groupBy("phrase").agg(F.slice(F.sort_array(F.collect_list(F.struct(
         F.coalesce("n", F.lit(0)).alias("n"), "term", "offset"))), 1, n).alias("rare"))
-    return ranked.select("phrase", F.size("rare").alias("needed"), F.inline("rare"))
+    return ranked.select("phrase", F.size("rare").alias("needed"), F.posexplode("rare").alias("rank", "r")).select("phrase", "needed", "rank", "r.*")
 
 
 def rare_postings(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -67,11 +67,14 @@ def rare_postings(docs: DataFrame, found: DataFrame) -> DataFrame:
 
 
 def candidates(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """Places (``doc_id``, ``start``, ``phrase``) where all the rarest terms of a phrase stand at their offsets."""
+    """Places (``doc_id``, ``start``, ``phrase``) where all the rarest terms of a phrase stand at their offsets.
+
+    Terms are marked by rank, not counted, for a repeated row has each posting several times.
+    """
     return (rare_postings(docs, found)
             .groupBy("doc_id", "phrase", (F.col("pos") - F.col("offset")).alias("start"))
-            .agg(F.count("*").alias("met"), F.first("needed").alias("needed"))
-            .where("met = needed AND start >= 0").select("doc_id", "start", "phrase"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, rank)")).alias("met"), F.first("needed").alias("needed"))
+            .where("bit_count(met) = needed AND start >= 0").select("doc_id", "start", "phrase"))
 
 
 def near_matches(docs: DataFrame, found: DataFrame, span: int = 2 * WINDOW) -> DataFrame:

@@ -38,10 +38,14 @@ TRAINING_PAGES = 500
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub "
              "sup time tt u var wbr img".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose text is never shown as text.
-HIDDEN = "script|style|noscript|template|svg|textarea|title|iframe|select|button|object|canvas|math"
-TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|$)|<!?[?]?(/?)([a-zA-Z][a-zA-Z0-9-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>",
-                   re.S | re.I)
+# Elements whose text is never shown as text. Tags within the raw ones are no markup, so without an end tag they last to the page's end;
+# the others are left out only up to an end tag.
+RAW = "script|style|textarea|title|iframe"
+HIDDEN = "noscript|template|svg|select|button|object|canvas|math"
+ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(?P<raw>{RAW})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|$)|<(?:svg|math)(?=[\s/]){ATTRIBUTES}/>"
+                   rf"|<(?P<hidden>{HIDDEN})(?=[\s/>])(?:{ATTRIBUTES}|[^>]*)>.*?</(?P=hidden)\s*>"
+                   rf"|<!?[?]?(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>{ATTRIBUTES})>|<[!?][^>]*>", re.S | re.I)
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
@@ -77,25 +81,25 @@ def blocks(page: str | None) -> list[Block]:
             held.append(page[at:m.start()])
             linked += in_link * (m.start() - at)
         at = m.end()
-        tag = (m[3] or "").lower()
+        tag = (m["tag"] or "").lower()
         if not tag:
             continue
         if tag in INLINE:
-            in_link = int(not m[2]) if tag == "a" else in_link
+            in_link = int(not m["end"]) if tag == "a" else in_link
             if tag == "br":
                 held.append(" ")
             continue
         close()
-        if m[2]:
+        if m["end"]:
             for i in range(len(stack) - 1, 0, -1):
                 if stack[i][0] == tag:
                     del stack[i:]
                     break
-        elif tag not in VOID and not m[4].endswith("/"):
+        elif tag not in VOID and not m["attributes"].endswith("/"):
             if tag in ("p", "li", "dt", "dd", "tr", "td", "th", "option") and stack[-1][0] == tag:
                 stack.pop()
-            names = " ".join("".join(x) for x in NAMES.findall(m[4])).lower()
-            label = re.search(r'data-label="(\w+)"', m[4])
+            names = " ".join("".join(x) for x in NAMES.findall(m["attributes"])).lower()
+            label = re.search(r'data-label="(\w+)"', m["attributes"])
             stack.append((tag, stack[-1][1] + (tag, *("." + w for w in WORD.findall(names))), label[1] if label else stack[-1][2]))
     held.append(page[at:] if not page[at:].lstrip().startswith("<") else "")
     close()

@@ -5,8 +5,9 @@ host's subdomains; the longest fitting rule decides. Every other page is judged
 by its host's standing in the link graph: personalised PageRank spreads trust
 from hosts that rules allow along their links, and spreads distrust from hosts
 that rules block against the direction of links, to the hosts that lead there.
-Only a host whose pages all meet the same verdict is such a seed. A host is
-blocked when its distrust exceeds its trust.
+A host is a seed of either by the share of its addresses with that verdict. A
+host is blocked when the distrust that its links bring exceeds the trust that
+they bring; what it starts with as a seed does not judge its other pages.
 
 The host of a url is what stands after its first ``://`` up to ``/``, ``?``,
 ``#`` or the end, with A-Z in lower case; the path follows, up to ``?``, ``#`` or
@@ -28,7 +29,8 @@ from scanfold.sources.tables import table
 RULES = (("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"),
          ("net/es/", "block"), ("net/fr/", "block"))
 DAMPING = 0.85
-STEPS = 8
+# Ranks are settled when a step moves less than this share of the whole weight.
+TOLERANCE = 1e-6
 HREF = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 
 
@@ -67,26 +69,36 @@ def host_links(pages: DataFrame) -> DataFrame:
             .where("src <> '' AND dst <> '' AND src <> dst").groupBy("src", "dst").agg(F.count("*").alias("n")))
 
 
-def spread(links: DataFrame, seeds: DataFrame, name: str, steps: int = STEPS, damping: float = DAMPING) -> DataFrame:
-    """Personalised PageRank: each host's share (``host``, ``name``) of the weight that starts at ``seeds`` (host).
+def spread(links: DataFrame, seeds: DataFrame, name: str, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
+    """Personalised PageRank: each host's share (``host``, ``name``) of the weight that starts at ``seeds`` (host, ``part``).
+
+    The weight is dealt to the seeds by their ``part``; ``name_linked`` is what a host has by links alone.
 
     A host passes its weight on in proportion to its links and every step
-    restarts at the seeds with the remaining probability. Each step is written,
-    so the plan does not grow with the steps.
+    restarts at the seeds with the remaining probability. Steps are repeated until
+    they reach no further host and change the ranks by less than ``tolerance`` in
+    all. Each step is written, so the plan does not grow with the steps.
     """
-    n = seeds.count()
-    start = seeds.select("host", F.lit(1.0 / max(n, 1)).alias("w"))
-    if n == 0 or links.isEmpty():
-        return start.withColumnRenamed("w", name)
+    total = seeds.agg(F.sum("part")).first()[0]
+    start = seeds.select("host", (F.col("part") / F.lit(total or 1.0)).alias("w"))
+    if not total or links.isEmpty():
+        return start.select("host", F.col("w").alias(name), F.lit(0.0).alias(f"{name}_linked"))
     out = links.groupBy("src").agg(F.sum("n").alias("all"))
     share = written(links.join(out, "src").select("src", "dst", (F.col("n") / F.col("all")).alias("share")), "link-shares")
-    ranks = start
-    for _ in range(steps):
+    ranks, reached = start, 0
+    while True:
         moved = (share.join(ranks, F.col("src") == F.col("host"))
-                 .select(F.col("dst").alias("host"), (damping * F.col("w") * F.col("share")).alias("w")))
-        ranks = written(moved.unionByName(start.withColumn("w", (1 - damping) * F.col("w")))
-                        .groupBy("host").agg(F.sum("w").alias("w")), "host-ranks")
-    return ranks.withColumnRenamed("w", name)
+                 .select(F.col("dst").alias("host"), (damping * F.col("w") * F.col("share")).alias("linked")))
+        restart = start.select("host", ((1 - damping) * F.col("w")).alias("own"))
+        before = ranks.select("host", F.col("w").alias("was"))
+        parts = moved.unionByName(restart, True).unionByName(before, True).fillna(0.0, ["linked", "own", "was"])
+        ranks = written(parts.groupBy("host").agg(F.sum("linked").alias("linked"), F.sum(F.col("linked") + F.col("own")).alias("w"),
+                                                  F.sum("was").alias("was")), "host-ranks")
+        known = reached
+        reached, change = ranks.agg(F.count("*"), F.sum(F.abs(F.col("w") - F.col("was")))).first()
+        if reached == known and change < tolerance:
+            break
+    return ranks.select("host", F.col("w").alias(name), F.col("linked").alias(f"{name}_linked"))
 
 
 def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
@@ -94,15 +106,16 @@ def judge(pages: DataFrame, rules: DataFrame) -> DataFrame:
     placed = pages.select("page_id", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"), "html")
     places = written(fitting_rules(placed.select("host", "path").distinct(), rules), "url-rules")
     links = written(host_links(placed), "host-links")
-    ruled = places.groupBy("host").agg(F.collect_set(F.coalesce("verdict", F.lit("open"))).alias("v"))
-    seeds = {v: written(ruled.where(F.col("v") == F.array(F.lit(v))).select("host"), "seed-hosts") for v in ("allow", "block")}
+    ruled = written(places.groupBy("host").agg(*(F.avg(F.when(F.col("verdict") == v, 1.0).otherwise(0.0)).alias(v) for v in ("allow", "block"))),
+                    "seed-hosts")
+    seeds = {v: ruled.where(F.col(v) > 0).select("host", F.col(v).alias("part")) for v in ("allow", "block")}
     trust = spread(links, seeds["allow"], "trust")
     against = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
     distrust = spread(against, seeds["block"], "distrust")
     standing = (places.select("host").distinct().join(trust, "host", "left").join(distrust, "host", "left")
-                .fillna(0.0, ["trust", "distrust"]))
+                .fillna(0.0))
     verdicts = places.join(standing, "host").withColumn("verdict", F.coalesce(
-        "verdict", F.when(F.col("distrust") > F.col("trust"), "block").otherwise("allow")))
+        "verdict", F.when(F.col("distrust_linked") > F.col("trust_linked"), "block").otherwise("allow"))).drop("trust_linked", "distrust_linked")
     return placed.select("page_id", "host", "path").join(verdicts, ["host", "path"])
 
 
