@@ -42,6 +42,21 @@ def all_numbers(c) -> Column:
     return F.forall(comma_pieces(c), lambda x: x.rlike(PLAIN_DECIMAL))
 
 
+# A comma piece that is no plain decimal: found piece by piece, so texts of any length are safe.
+BAD_PIECE = (r"(?:^|,)(?!\s*[+-]?(?:[0-9]+[.]?[0-9]*|[.][0-9]+)(?:[eE][+-]?[0-9]+)?\s*(?:,|\z))")
+
+
+def has_bad_piece(c) -> Column:
+    """True when some comma piece is no plain decimal, in one pass over the text; blank text has no pieces."""
+    return _col(c).rlike(BAD_PIECE) & _col(c).rlike(r"\S")
+
+
+def checked_float_list(c) -> Column:
+    """Comma text that :func:`has_bad_piece` found sound to ``array<float>``."""
+    c = _col(c)
+    return F.when(c.rlike(r"\S"), F.transform(F.split(c, ","), lambda x: x.cast("float"))).otherwise(F.array().cast("array<float>"))
+
+
 def piece_count(c) -> Column:
     return F.size(comma_pieces(c))
 

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanfold.functions.numbers import (PLAIN_DECIMAL, all_numbers, float_list,
-                                        integer_part, piece_count, strip_all)
+from scanfold.functions.numbers import (PLAIN_DECIMAL, all_numbers, checked_float_list, float_list,
+                                        has_bad_piece, integer_part, piece_count, strip_all)
 
 RAW_KEY = ["run_id", "line_no"]
 
@@ -23,7 +23,7 @@ def usable_spectra(raw: DataFrame, extra: tuple[str, ...] = (), dedup: bool = Tr
     """Distinct lines with scan, mz and intensity text present; integer scan.
 
     Peak texts stay unparsed so that jobs parse only the spectra they keep.
-    With ``dedup`` off, copies of a line stay (see :func:`spectra_by_key`).
+    With ``dedup`` off, copies of a line stay for a later grouping to remove.
     """
     d = (raw.select(*RAW_KEY, "scan", "precursor_mz", "rt", "mz_array", "intensity_array", *extra)
          .filter(F.col("scan").isNotNull() & F.col("mz_array").isNotNull()
@@ -32,24 +32,18 @@ def usable_spectra(raw: DataFrame, extra: tuple[str, ...] = (), dedup: bool = Tr
     return d.withColumn("scan", integer_part("scan"))
 
 
-def spectra_by_key(spectra: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
-    """One row per join key of spectrum lines: the key's first line (least
-    line_no) with ``columns``, and ``n_lines``: 1 when a single distinct line
-    holds the key, 2 when two or more do.
+def line_checks(raw: DataFrame, usable_only: bool = True) -> DataFrame:
+    """A narrow row for each raw line (copies kept): its key, integer scan, whether it is
+    usable and, for a usable one, whether a peak piece is no number (``bad_peak``)."""
+    usable = F.col("scan").isNotNull() & F.col("mz_array").isNotNull() & F.col("intensity_array").isNotNull()
+    d = raw.filter(usable) if usable_only else raw
+    return d.select(*RAW_KEY, integer_part("scan").alias("scan"), usable.alias("usable"),
+                    (usable & (has_bad_piece("mz_array") | has_bad_piece("intensity_array"))).alias("bad_peak"))
 
-    Copies of a line share its key, so this one shuffle on the join key both
-    removes copies and prepares a co-partitioned join; the aggregate keeps two
-    values per key, so a key on many lines costs no memory.
-    """
-    others = [c for c in columns if c not in keys and c != "line_no"]
-    present = None
-    for k in keys:
-        present = F.col(k).isNotNull() if present is None else present & F.col(k).isNotNull()
-    g = spectra.filter(present).groupBy(*keys).agg(
-        F.min(F.struct("line_no", *others)).alias("_first"), F.max("line_no").alias("_last"))
-    return g.select(*keys, *[F.col("_first")[c].alias(c) for c in ["line_no", *others]],
-                    F.when(F.col("_first.line_no") == F.col("_last"), F.lit(1)).otherwise(F.lit(2))
-                    .alias("n_lines"))
+
+def checked_peaks(df: DataFrame) -> DataFrame:
+    """Peak texts without bad pieces (see :func:`line_checks`) as ``array<float>`` lists."""
+    return df.withColumns({c: checked_float_list(c) for c in ("mz_array", "intensity_array")})
 
 
 def parse_peaks(df: DataFrame, strict: bool = True) -> DataFrame:

@@ -8,30 +8,30 @@ Three conversions, one distributed plan each over all runs at once:
 * ``convert_wiff``: wiff runs; raw lines paired by position with the side file
   of search ids, then grouped and joined on that id text.
 
-A run is all-or-nothing: when a kept scan has no spectrum or two (or, for PIN,
-a scan is on two lines; for wiff, the side file length differs) the run yields
-no rows. Each conversion returns the table and a per-run status table.
+A run is all-or-nothing. Its checks run first, on keys and flags only; every failed
+check gives its reason and the number of items that failed it. The peak text moves
+once, in the join of the runs that passed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanfold.functions.numbers import integer_part
 from scanfold.functions.sequences import (apply_rules, charge_from_spec_id, drop_trailing_digits,
                                           load_rules, strip_flanks)
 from scanfold.operators.joins import run_count, small_side, with_runs
 from scanfold.operators.ordered import ordered_index
 from scanfold.operators.psms import LIST_COLUMNS, kept_psms, psm_lists
-from scanfold.operators.spectra import distinct_lines, parse_peaks, spectra_by_key, usable_spectra
+from scanfold.operators.spectra import checked_peaks, distinct_lines, line_checks, usable_spectra
 from scanfold.sources.tables import Tables
 
 SAGE_PLATFORMS = ("mzml", "tims")
 KEY = ["run_id", "scan"]
-SPECTRUM_COLUMNS = ["run_id", "scan", "line_no", "precursor_mz", "rt", "mz_array", "intensity_array"]
 WIFF_PLATFORMS = ("wiff",)
 
 SAGE_COLUMNS = ["run_id", "scan", *LIST_COLUMNS, "precursor_mz", "rt", "mz_array", "intensity_array"]
@@ -43,77 +43,84 @@ WIFF_RAW_EXTRA = ["precursor_charge", "precursor_intensity", "injection_time"]
 WIFF_COLUMNS = ["run_id", *LIST_COLUMNS, "scan", "precursor_mz", "rt", "mz_array",
                 "intensity_array", *WIFF_RAW_EXTRA]
 
+# Why a run fails, and what its number of items counts.
+SIDE_FILE = "side_file"            # lines by which raw and side file differ
+REPEATED_SCAN = "repeated_scan"    # scans on two or more PIN lines
+NO_SPECTRUM = "no_spectrum"        # kept scans without a usable spectrum line
+TWO_SPECTRA = "two_spectra"        # kept scans with two or more
+BAD_PEAK = "bad_peak"              # usable spectrum lines with a peak piece that is no number
+FAILURE_SCHEMA = "run_id string, reason string, n_items bigint"
+
 
 @dataclass
 class Conversion:
-    """A converted table (only runs that passed their checks) and per-run status
-    (``run_id``, ``ok``, ``reason``) for every run that had input."""
+    """A converted table (only runs that passed their checks), the runs that had
+    all input (``run_id``), and their failed checks (``run_id``, ``reason``, ``n_items``)."""
     table: DataFrame
-    status: DataFrame
+    inputs: DataFrame
+    failures: DataFrame
+
+
+# How a conversion keeps its failed checks, a row for each run and reason. A caller that
+# reads them more than once writes them first.
+Settle = Callable[[DataFrame], DataFrame]
+
+
+def _lazy(failures: DataFrame) -> DataFrame:
+    return failures
 
 
 def platform_runs(configs: DataFrame, platforms) -> DataFrame:
     return configs.filter(F.col("platform").isin(*platforms)).select("run_id", "unify_residue")
 
 
-def _match_once(joined: DataFrame, reason: str):
-    """Split a left join with :func:`spectra_by_key` into matched rows and the runs
-    to fail: a key with no spectrum line (``n_lines`` null) or with two or more."""
-    bad = (joined.filter(F.col("n_lines").isNull() | (F.col("n_lines") != 1))
-           .select("run_id").distinct().withColumn("reason", F.lit(reason)))
-    return joined.filter(F.col("n_lines") == 1).drop("n_lines"), bad
-
-
-def _status(inputs: DataFrame, bad: DataFrame, n_runs: int) -> DataFrame:
-    """One row per run with input: ok unless named in ``bad`` (first reason kept)."""
-    b = bad.groupBy("run_id").agg(F.min("reason").alias("reason"))
-    return (inputs.select("run_id").distinct()
-            .join(small_side(b, n_runs), "run_id", "left")
-            .select("run_id", F.col("reason").isNull().alias("ok"), "reason"))
-
-
-def _drop_bad(df: DataFrame, bad: DataFrame, n_runs: int) -> DataFrame:
-    return df.join(small_side(bad.select("run_id").distinct(), n_runs), "run_id", "left_anti")
-
-
-def _finish(matched: DataFrame, bad: DataFrame, n_runs: int, columns: list[str]):
-    """Parse the kept spectra's peak texts; a run with a non-numeric piece fails
-    as a whole, like a run with a missing spectrum."""
-    parsed = parse_peaks(matched, strict=False)
-    has_null = F.exists("mz_array", lambda x: x.isNull()) | F.exists("intensity_array", lambda x: x.isNull())
-    bad_peaks = (parsed.filter(has_null).select("run_id").distinct()
-                 .withColumn("reason", F.lit("peak text not numeric")))
-    bad = bad.unionByName(bad_peaks)
-    return _drop_bad(parsed, bad, n_runs).select(*columns), bad
-
-
-def convert_sage(t: Tables, q_max: float = 0.01) -> Conversion:
-    configs = t.run_configs
-    n_runs = run_count(configs)
-    runs = small_side(platform_runs(configs, SAGE_PLATFORMS), n_runs)
-    rules = load_rules(t.residue_rules, "sage")
-    kept = kept_psms(t.sage_psms, runs, rules, q_max=q_max, run_bound=n_runs, dedup=False)
-    lists = psm_lists(kept)
-    spectra = usable_spectra(t.raw_spectra, dedup=False).join(runs.select("run_id"), "run_id", "left_semi")
-    by_scan = spectra_by_key(spectra, KEY, SPECTRUM_COLUMNS)
-    # the run decision needs only the kept keys: a narrow pass, in which a PSM
-    # whose spectrum id holds no scan number shows as a null key (its run fails)
-    keys = kept.select(*KEY).distinct().join(by_scan.select(*KEY, "n_lines"), KEY, "left")
-    bad = (keys.filter(F.col("n_lines").isNull() | (F.col("n_lines") != 1))
-           .select("run_id", F.when(F.col("scan").isNull(), "spectrum id without scan number")
-                   .otherwise("scan without exactly one spectrum").alias("reason")))
-    matched = lists.join(by_scan, KEY).filter(F.col("n_lines") == 1).drop("n_lines")
-    table, bad = _finish(matched, bad, n_runs, SAGE_COLUMNS)
-    return Conversion(table, _status(keys, bad, n_runs))
-
-
-def convert_pin(t: Tables) -> Conversion:
-    configs = t.run_configs
-    n_runs = run_count(configs)
+def runs_in_all(n_runs: int, *tables: DataFrame) -> DataFrame:
+    """Runs with a line in each of ``tables``."""
+    runs = [t.select("run_id").distinct() for t in tables]
+    return reduce(lambda a, b: a.join(small_side(b, n_runs), "run_id", "left_semi"), runs)
+
+
+def counted(items: DataFrame, reason) -> DataFrame:
+    """Failed items (one row each) as one row per run and reason."""
+    return items.groupBy("run_id", (F.lit(reason) if isinstance(reason, str) else reason).alias("reason")).agg(
+        F.count(F.lit(1)).alias("n_items"))
+
+
+def spectrum_failures(kept: DataFrame, lines: DataFrame, keys: list[str]) -> DataFrame:
+    """Failed checks of the join between kept PSM keys and usable spectrum lines (copies
+    allowed on both sides). A key that is null, such as a spectrum id without a scan
+    number, meets no spectrum."""
+    by_key = lines.groupBy(*keys).agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
+    reason = F.when(F.col("_first").isNull(), NO_SPECTRUM).when(F.col("_first") != F.col("_last"), TWO_SPECTRA)
+    met = kept.select(*keys).distinct().join(by_key, keys, "left").select("run_id", reason.alias("reason"))
+    bad = lines.filter("bad_peak").select("run_id", "line_no").distinct()
+    return counted(met.filter(F.col("reason").isNotNull()), F.col("reason")).unionByName(counted(bad, BAD_PEAK))
+
+
+def _passed(df: DataFrame, failures: DataFrame, n_runs: int) -> DataFrame:
+    return df.join(small_side(failures.select("run_id").distinct(), n_runs), "run_id", "left_anti")
+
+
+def convert_sage(t: Tables, q_max: float = 0.01, settle: Settle = _lazy) -> Conversion:
+    n_runs = run_count(t.run_configs)
+    runs = small_side(platform_runs(t.run_configs, SAGE_PLATFORMS), n_runs)
+    raw = t.raw_spectra.join(runs.select("run_id"), "run_id", "left_semi")
+    inputs = runs_in_all(n_runs, raw, t.sage_psms)
+    kept = kept_psms(t.sage_psms, runs, load_rules(t.residue_rules, "sage"), q_max=q_max, run_bound=n_runs, dedup=False)
+    failures = settle(spectrum_failures(kept, line_checks(raw), KEY).join(small_side(inputs, n_runs), "run_id", "left_semi"))
+    # every kept scan of a passing run is on one line, so further rows are copies of it
+    spectra = usable_spectra(_passed(raw, failures, n_runs), dedup=False).drop("line_no")
+    table = checked_peaks(psm_lists(kept).join(spectra, KEY).dropDuplicates(KEY)).select(*SAGE_COLUMNS)
+    return Conversion(table, inputs, failures)
+
+
+def convert_pin(t: Tables, settle: Settle = _lazy) -> Conversion:
+    n_runs = run_count(t.run_configs)
     rules = load_rules(t.residue_rules, "pin")
-    pin = with_runs(t.pin_psms, configs.select("run_id", "unify_residue"), bound_rows=n_runs)
-    repeated = (pin.groupBy("run_id", "ScanNr").count().filter(F.col("count") > 1)
-                .select("run_id").distinct().withColumn("reason", F.lit("scan on two PIN lines")))
+    pin = with_runs(t.pin_psms, t.run_configs.select("run_id", "unify_residue"), bound_rows=n_runs)
+    inputs = runs_in_all(n_runs, pin, t.raw_spectra)
+    raw = t.raw_spectra.join(small_side(inputs, n_runs), "run_id", "left_semi")
+    repeated = pin.groupBy("run_id", "ScanNr").count().filter(F.col("count") > 1)
     core = strip_flanks("Peptide")
     seq = F.when(F.col("unify_residue"), apply_rules(core, rules)).otherwise(drop_trailing_digits(core))
     psms = pin.select(
@@ -123,12 +130,11 @@ def convert_pin(t: Tables) -> Conversion:
         "ExpMass", "retentiontime", "rank", "isotope_errors", "hyperscore", "delta_hyperscore",
         "matched_ion_num", "ion_series", "unweighted_spectral_entropy", "delta_RT_loess",
         seq.alias("precursor_sequence"), F.col("Proteins").alias("proteins"))
-    spectra = usable_spectra(t.raw_spectra, dedup=False).join(
-        small_side(t.pin_psms.select("run_id").distinct(), n_runs), "run_id", "left_semi")
-    joined = psms.join(spectra_by_key(spectra, KEY, SPECTRUM_COLUMNS), KEY, "left")
-    matched, missing = _match_once(joined, "PSM without exactly one spectrum")
-    table, bad = _finish(matched, repeated.unionByName(missing), n_runs, PIN_COLUMNS)
-    return Conversion(table, _status(pin, bad, n_runs))
+    failures = settle(counted(repeated, REPEATED_SCAN).unionByName(spectrum_failures(psms, line_checks(raw), KEY))
+                      .join(small_side(inputs, n_runs), "run_id", "left_semi"))
+    spectra = usable_spectra(_passed(raw, failures, n_runs), dedup=False).drop("line_no")
+    table = checked_peaks(psms.join(spectra, KEY).dropDuplicates(KEY)).select(*PIN_COLUMNS)
+    return Conversion(table, inputs, failures)
 
 
 def line_positions(keys: DataFrame, scan_ids: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -157,39 +163,33 @@ def paired_lines(raw: DataFrame, scan_ids: DataFrame) -> tuple[DataFrame, DataFr
     return raw.join(mapping, ["run_id", "line_no"]), counts
 
 
-def convert_wiff(t: Tables, q_max: float = 0.01) -> Conversion:
+def convert_wiff(t: Tables, q_max: float = 0.01, settle: Settle = _lazy) -> Conversion:
     """Wiff runs: search ids are paired to raw lines by position on narrow
     (run, line) rows, the PSM lists find their line through that pairing, and
     only then do the wide raw lines move, once, to meet their lists."""
-    configs = t.run_configs
-    n_runs = run_count(configs)
-    runs = small_side(platform_runs(configs, WIFF_PLATFORMS), n_runs)
-    rules = load_rules(t.residue_rules, "sage")
+    n_runs = run_count(t.run_configs)
+    runs = small_side(platform_runs(t.run_configs, WIFF_PLATFORMS), n_runs)
     raw = t.raw_spectra.join(runs.select("run_id"), "run_id", "left_semi")
     ids = t.scan_ids.join(runs.select("run_id"), "run_id", "left_semi")
-    usable = F.col("scan").isNotNull() & F.col("mz_array").isNotNull() & F.col("intensity_array").isNotNull()
-    keys = raw.select("run_id", "line_no", usable.alias("_usable")).distinct()
-    positions, counts = line_positions(keys, ids)
-    unequal = (counts.filter((F.col("n_raw") != F.col("n_ids")) | (F.col("n_raw") == 0))
-               .select("run_id").withColumn("reason", F.lit("side file length differs")))
-    by_id = (positions.filter(F.col("_usable") & F.col("scan_sr").isNotNull())
-             .groupBy("run_id", "scan_sr")
-             .agg(F.min("line_no").alias("line_no"),
-                  F.when(F.min("line_no") == F.max("line_no"), F.lit(1)).otherwise(F.lit(2)).alias("n_lines")))
-    kept = kept_psms(t.sage_psms, runs, rules, scan_as_text=True, q_max=q_max, run_bound=n_runs,
-                     dedup=False)
-    lists = psm_lists(kept.withColumnRenamed("scan", "scan_sr"), keys=("run_id", "scan_sr"))
-    joined = lists.join(by_id, ["run_id", "scan_sr"], "left")
-    matched, missing = _match_once(joined, "group without exactly one spectrum")
-    # one row per raw line (copies folded by the same shuffle that prepares the
-    # join); the run decision on peak texts reuses that shuffle
-    wide = spectra_by_key(raw, ["run_id", "line_no"],
-                          ["scan", "precursor_mz", "rt", "mz_array", "intensity_array", *WIFF_RAW_EXTRA])
-    spectra = matched.join(wide.drop("n_lines"), ["run_id", "line_no"])
-    table, bad = _finish(spectra.withColumn("scan", integer_part("scan")), unequal.unionByName(missing),
-                         n_runs, WIFF_COLUMNS)
-    inputs = lists.select("run_id").unionByName(counts.select("run_id"))
-    return Conversion(table, _status(inputs, bad, n_runs))
+    inputs = runs_in_all(n_runs, raw, ids, t.sage_psms)
+    checks = line_checks(raw, usable_only=False).select("run_id", "line_no", "usable", "bad_peak")
+    positions, counts = line_positions(checks.distinct(), ids)
+    unequal = counts.filter(F.col("n_raw") != F.col("n_ids")).select(
+        "run_id", F.lit(SIDE_FILE).alias("reason"), F.abs(F.col("n_raw") - F.col("n_ids")).alias("n_items"))
+    usable = positions.filter("usable")
+    kept = kept_psms(t.sage_psms, runs, load_rules(t.residue_rules, "sage"), scan_as_text=True, q_max=q_max,
+                     run_bound=n_runs, dedup=False).withColumnRenamed("scan", "scan_sr")
+    # a run whose lines cannot be paired has no further checks
+    further = _passed(spectrum_failures(kept, usable, ["run_id", "scan_sr"]), unequal, n_runs)
+    failures = settle(unequal.unionByName(further).join(small_side(inputs, n_runs), "run_id", "left_semi"))
+    lists = _passed(psm_lists(kept, keys=("run_id", "scan_sr")), failures, n_runs)
+    matched = lists.join(usable.select("run_id", "scan_sr", "line_no"), ["run_id", "scan_sr"])
+    spectra = usable_spectra(_passed(raw, failures, n_runs), tuple(WIFF_RAW_EXTRA), dedup=False)
+    table = checked_peaks(matched.join(spectra, ["run_id", "line_no"]).dropDuplicates(["run_id", "line_no"])).select(*WIFF_COLUMNS)
+    return Conversion(table, inputs, failures)
+
+
+CONVERSIONS = {"sage_scan_table": convert_sage, "wiff_scan_table": convert_wiff, "pin_scan_table": convert_pin}
 
 
 def sage_scan_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -207,6 +207,13 @@ def wiff_scan_table(spark: SparkSession, folder: str) -> DataFrame:
     return convert_wiff(Tables(spark, folder)).table
 
 
+def conversion_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Every failed check of every run and conversion, with the number of items to repair."""
+    t = Tables(spark, folder)
+    found = [convert(t).failures.select("run_id", F.lit(job).alias("job"), "reason", "n_items") for job, convert in CONVERSIONS.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
 # DuckDB statements of the three conversions, over views named like the tables.
 # The fragments are shared with the SQL statements of other query modules.
 
@@ -280,6 +287,8 @@ lists AS (SELECT run_id, scan, CAST(count(*) AS INTEGER) AS n_psms,
 SAGE_KEPT_SQL = kept_sql("'mzml', 'tims'", integer_part_sql("regexp_extract(scannr, '[^=]*$')"))
 LIST_COLUMNS_SQL = ", ".join(f"l.{c}" for c in LIST_COLUMNS)
 
+BAD_PEAK_SQL = " OR ".join(f"list_count({x}) < len({x})" for x in (float_list_sql("mz_array"), float_list_sql("intensity_array")))
+
 USABLE_SQL = f"""SELECT DISTINCT run_id, line_no, {integer_part_sql('scan')} AS scan, precursor_mz, rt,
          mz_array, intensity_array FROM raw_spectra
   WHERE scan IS NOT NULL AND mz_array IS NOT NULL AND intensity_array IS NOT NULL"""
@@ -293,8 +302,7 @@ parsed AS (SELECT l.run_id, l.scan, {LIST_COLUMNS_SQL}, s.precursor_mz, s.rt,
            FROM lists l JOIN sp s ON s.run_id = l.run_id AND s.scan = l.scan),
 bad AS (SELECT run_id FROM j WHERE n IS NULL OR n <> 1
         UNION SELECT run_id FROM kept WHERE scan IS NULL
-        UNION SELECT run_id FROM parsed
-        WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array)),
+        UNION SELECT run_id FROM sp WHERE {BAD_PEAK_SQL}),
 sage AS (SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad))"""
 
 SAGE_SCAN_TABLE_SQL = f"""
@@ -330,8 +338,7 @@ parsed AS (SELECT p.*, s.precursor_mz, s.rt, {float_list_sql('s.mz_array')} AS m
 bad AS (SELECT run_id FROM pin_psms GROUP BY run_id, ScanNr HAVING count(*) > 1
         UNION SELECT p.run_id FROM psms p LEFT JOIN spc c ON c.run_id = p.run_id AND c.scan = p.scan
               WHERE c.n IS NULL OR c.n <> 1
-        UNION SELECT run_id FROM parsed
-        WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array))
+        UNION SELECT run_id FROM sp WHERE {BAD_PEAK_SQL})
 SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad)
 """
 
@@ -355,7 +362,6 @@ parsed AS (SELECT l.run_id, {LIST_COLUMNS_SQL}, {integer_part_sql('s.scan')} AS
 bad AS (SELECT nl.run_id FROM nl FULL JOIN ni USING (run_id) WHERE coalesce(nl.n, 0) <> coalesce(ni.n, 0)
         UNION SELECT l.run_id FROM lists l LEFT JOIN spc c ON c.run_id = l.run_id AND c.scan_sr = l.scan
               WHERE c.n IS NULL OR c.n <> 1
-        UNION SELECT run_id FROM parsed
-        WHERE list_count(mz_array) < len(mz_array) OR list_count(intensity_array) < len(intensity_array))
+        UNION SELECT run_id FROM sp WHERE {BAD_PEAK_SQL})
 SELECT * FROM parsed WHERE run_id NOT IN (SELECT run_id FROM bad)
 """

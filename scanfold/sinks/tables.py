@@ -11,22 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pyspark.sql.utils import AnalysisException
-
 from scanfold.operators.joins import small_side
 from scanfold.plans.archive import export_blocks
-from scanfold.sinks.runs import balanced, not_written, read_by_run
+from scanfold.sinks.runs import balanced, held_runs
 
 
-def _new_runs(df: DataFrame, path: str, text: bool = False) -> DataFrame:
+def _new_runs(df: DataFrame, path: str) -> DataFrame:
     """Rows of the runs that ``path`` does not hold yet."""
-    try:
-        held = read_by_run(df.sparkSession, path, text=text).select("run_id").distinct()
-    except AnalysisException as error:
-        if not not_written(error):
-            raise
-        return df
-    return df.join(small_side(held), "run_id", "left_anti")
+    return df.join(small_side(held_runs(df.sparkSession, path)), "run_id", "left_anti")
 
 
 def write_scan_table(df: DataFrame, path: str) -> None:
@@ -39,5 +31,5 @@ def write_scan_table(df: DataFrame, path: str) -> None:
 def write_mgf(scans: DataFrame, path: str, title: str = "run_id") -> None:
     """Write per-scan tables as MGF text: one ion block per PSM followed by a
     blank line, one folder of part files per run."""
-    blocks = export_blocks(_new_runs(scans, path, text=True), title).select("run_id", F.concat("block", F.lit("\n")).alias("value"))
+    blocks = export_blocks(_new_runs(scans, path), title).select("run_id", F.concat("block", F.lit("\n")).alias("value"))
     balanced(blocks).write.mode("append").partitionBy("run_id").text(path)

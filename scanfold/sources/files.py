@@ -3,27 +3,34 @@
 Each reader takes any number of files and returns a line table of the same
 shape as the run tables (one row per data line, with its run and its 1-based
 line number in file order), so every job runs unchanged on files or tables.
-
-Files are read as plain text lines, split across workers like any text input.
-Line numbers come from each split's start offset: per split, one row with its
-line count (a table of one row per split) gives the offset of every split in
-its file. Tab-separated files are matched by header name, so their column
-order does not matter, and a line with more fields than the header keeps the
-surplus (the extra proteins of a PIN line) instead of shifting its columns.
+``run`` tells a file's run from its path.
+
+Files are read as plain text lines, split across workers like any text input, in two
+passes. The first finds how many lines each split holds and the files' header lines, and
+stores one row per split; the second reads the text with its line numbers. Tab-separated
+files are matched by header name, so their column order does not matter, and a line with
+more fields than the header keeps the surplus (the extra proteins of a PIN line) instead of
+shifting its columns.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scanfold.operators.joins import small_side
+from scanfold.session import settled
 
 # Cell texts read as missing values: the tokens pandas' read_csv treats as NA by
 # default, so that files read here give the same nulls as the original tool.
 NA_TOKENS = ["", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
              "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null"]
 
+# In these columns an empty cell is a spectrum without peaks, not a missing value.
+PEAK_TEXTS = ("mz_array", "intensity_array")
+
 # Columns (name, type) of each file kind, as the run tables hold them.
 RAW_COLUMNS = [("scan", "string"), ("precursor_mz", "double"), ("rt", "double"), ("mz_array", "string"),
                ("intensity_array", "string"), ("precursor_charge", "int"), ("precursor_intensity", "double"),
@@ -47,74 +54,88 @@ def run_of_path(path: Column) -> Column:
     return F.regexp_extract(path, r"([^/]+?)(\.[^./]*)?$", 1)
 
 
-def text_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
+def text_lines(spark: SparkSession, paths: list[str] | str, fields: list[str] | None = None) -> DataFrame:
     """Every line of the files: ``file_path``, ``line_no`` (1-based, file order),
-    ``text`` (without line break and trailing carriage return)."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    d = spark.read.text(paths).select(
+    ``text`` (without line break and trailing carriage return).
+
+    With ``fields``, each line also carries its file's header: the names (``header``)
+    on the first line, if that holds one of ``fields``.
+    """
+    d = spark.read.text([paths] if isinstance(paths, str) else list(paths)).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_id"),
         F.regexp_replace("value", "\r$", "").alias("text"))
-    splits = d.groupBy("file_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.select("file_path", "_split", "_first",
-                           F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    return (d.join(small_side(splits), ["file_path", "_split"])
-            .select("file_path", (F.col("_off") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "text"))
-
-
-def _cell(tokens: Column, header: Column, name: str) -> Column:
-    pos = F.array_position(header, name)
-    raw = F.when(pos > 0, F.element_at(tokens, pos.cast("int")))
-    return F.when(~raw.isin(*NA_TOKENS), raw)
+    names = "|".join(fields or [])
+    named = F.when((F.col("_split") == 0) & F.col("text").rlike(f"(^|\t)({names})(\t|$)"), F.struct("_id", "text")) if fields else F.lit(None)
+    splits = settled(d.groupBy("file_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"),
+                                                          F.array_min(F.collect_list(named)).alias("_head")), "text-splits")
+    if fields:
+        splits = splits.withColumn("_head", F.when(F.col("_head._id") == F.col("_first"), F.split("_head.text", "\t")))
+    to_here = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, 0)
+    splits = splits.select("file_path", "_split", (F.sum("_n").over(to_here) - F.col("_n") - F.col("_first") + 1).alias("_off"),
+                           F.first("_head").over(to_here).alias("header"))
+    lines = d.join(small_side(splits), ["file_path", "_split"])
+    return lines.select("file_path", (F.col("_off") + F.col("_id")).alias("line_no"), "text", *(["header"] if fields else []))
+
+
+def _cell(name: str, kind: str) -> Column:
+    """The cell below header ``name`` as ``kind``; null when it is missing or no such value."""
+    pos = F.array_position("header", name)
+    raw = F.when(pos > 0, F.try_element_at("_tok", pos.cast("int")))
+    missing = [t for t in NA_TOKENS if t or name not in PEAK_TEXTS]
+    text = F.when(~raw.isin(*missing), raw)
+    if kind in ("int", "bigint"):  # whole numbers may be written like '2.0'
+        return F.coalesce(text.try_cast("bigint"), text.try_cast("double").try_cast("bigint")).try_cast(kind)
+    return text if kind == "string" else text.try_cast(kind)
+
+
+def cells(lines: DataFrame, columns: list[tuple[str, str]], surplus: str | None = None) -> DataFrame:
+    """Tab-separated ``lines`` (``text``, ``header``) with a typed column for each of ``columns``,
+    picked by header name; a column that a file lacks is null. Blank lines are left out.
+
+    ``surplus`` names an array column for the fields beyond the header's length.
+    """
+    d = lines.filter(F.trim("text") != "").withColumn("_tok", F.split("text", "\t"))
+    found = {n: _cell(n, t) for n, t in columns}
+    if surplus:
+        found[surplus] = F.slice("_tok", F.size("header") + 1, F.greatest(F.size("_tok") - F.size("header"), F.lit(0)))
+    return d.withColumns(found).drop("_tok", "text")
 
 
 def tsv_records(spark: SparkSession, paths: list[str] | str, columns: list[tuple[str, str]],
                 surplus: str | None = None) -> DataFrame:
-    """Data lines of tab-separated files with a header line, as typed columns
-    picked by header name (a column missing from a file is null).
-
-    ``file_path`` and ``line_no`` (1-based data line) come first. ``surplus``
-    names an array column for the fields beyond the header's length.
-    """
-    lines = text_lines(spark, paths)
-    header = lines.filter(F.col("line_no") == 1).select("file_path", F.split("text", "\t").alias("_head"))
-    data = lines.filter((F.col("line_no") > 1) & (F.col("text") != "")).select(
-        "file_path", (F.col("line_no") - 1).alias("line_no"), F.split("text", "\t").alias("_tok"))
-    d = data.join(small_side(header), "file_path")
-    cols = [_cell(F.col("_tok"), F.col("_head"), n).cast(t).alias(n) for n, t in columns]
-    if surplus:
-        extra = F.slice("_tok", F.size("_head") + 1, F.greatest(F.size("_tok") - F.size("_head"), F.lit(0)))
-        cols.append(extra.alias(surplus))
-    return d.select("file_path", "line_no", *cols)
+    """Data lines of tab-separated files with a header line: ``file_path`` and ``line_no``
+    (1-based data line), then the columns of :func:`cells`."""
+    lines = text_lines(spark, paths, [n for n, _ in columns]).filter("line_no > 1").withColumn("line_no", F.col("line_no") - 1)
+    return cells(lines, columns, surplus).drop("header")
 
 
-def read_raw_files(spark: SparkSession, paths) -> DataFrame:
+def read_raw_files(spark: SparkSession, paths, run: Callable[[Column], Column] = run_of_path) -> DataFrame:
     """Raw-spectrum files (one per run) as raw_spectra rows."""
     d = tsv_records(spark, paths, RAW_COLUMNS)
-    return d.select(run_of_path(F.col("file_path")).alias("run_id"), "line_no", *[n for n, _ in RAW_COLUMNS])
+    return d.select(run(F.col("file_path")).alias("run_id"), "line_no", *[n for n, _ in RAW_COLUMNS])
 
 
-def read_sage_files(spark: SparkSession, paths) -> DataFrame:
+def read_sage_files(spark: SparkSession, paths, run: Callable[[Column], Column] = run_of_path) -> DataFrame:
     """First-engine result files (one per run) as sage_psms rows; psm_id is the data line."""
     d = tsv_records(spark, paths, SAGE_COLUMNS)
-    return d.select(run_of_path(F.col("file_path")).alias("run_id"), F.col("line_no").alias("psm_id"),
+    return d.select(run(F.col("file_path")).alias("run_id"), F.col("line_no").alias("psm_id"),
                     *[n for n, _ in SAGE_COLUMNS])
 
 
-def read_pin_files(spark: SparkSession, paths) -> DataFrame:
+def read_pin_files(spark: SparkSession, paths, run: Callable[[Column], Column] = run_of_path) -> DataFrame:
     """PIN files (one per run) as pin_psms rows; fields past the header are the
     further proteins of a ragged line."""
     d = tsv_records(spark, paths, PIN_COLUMNS, surplus="more_proteins")
     return d.select(*[n for n, _ in PIN_COLUMNS], "more_proteins",
-                    run_of_path(F.col("file_path")).alias("run_id"))
+                    run(F.col("file_path")).alias("run_id"))
 
 
-def read_scan_id_files(spark: SparkSession, paths) -> DataFrame:
+def read_scan_id_files(spark: SparkSession, paths, run: Callable[[Column], Column] = run_of_path) -> DataFrame:
     """Side files of search ids (one per wiff run) as scan_ids rows."""
     d = tsv_records(spark, paths, SCAN_ID_COLUMNS)
-    return d.select(run_of_path(F.col("file_path")).alias("run_id"), "line_no", "scan")
+    return d.select(run(F.col("file_path")).alias("run_id"), "line_no", "scan")
 
 
 def read_mgf_files(spark: SparkSession, paths) -> DataFrame:

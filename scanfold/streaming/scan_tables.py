@@ -18,7 +18,7 @@ from pyspark.sql.utils import AnalysisException
 
 from scanfold.operators.joins import run_count, small_side
 from scanfold.plans.jobs import SAGE, run_jobs
-from scanfold.sinks.runs import read_complete
+from scanfold.sinks.runs import not_written, read_complete
 from scanfold.sources.tables import Tables
 from scanfold.streaming.ingest import landing_stream
 
@@ -26,7 +26,9 @@ from scanfold.streaming.ingest import landing_stream
 def _read(spark: SparkSession, path: str, schema) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if not not_written(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -44,7 +46,10 @@ def emit(spark: SparkSession, tables: Tables, root: str, dirty: DataFrame) -> No
     """Convert the ``dirty`` runs (run_id, b) from all their staged lines and log for each
     the newest batch it was converted with, so that later lines make it dirty again."""
     n_runs = run_count(tables.run_configs)
-    log = spark.createDataFrame(dirty.select("run_id", "b").collect(), "run_id string, batch_id long")
+    due = dirty.select("run_id", "b").collect()  # at most one row per run
+    if not due:
+        return
+    log = spark.createDataFrame(due, "run_id string, batch_id long")
     ready = small_side(log.select("run_id"), n_runs)
     schema = StructType(list(tables.sage_psms.schema.fields)).add("batch_id", "long")
     staged = _read(spark, f"{root}/staged", schema).drop("batch_id").join(ready, "run_id", "left_semi")

@@ -56,9 +56,8 @@ def test_raw_files_in_any_column_order(spark, small_splits):
     _write_tsv(folder, by_run, cols)
     got = files.read_raw_files(spark, folder).select("run_id", "line_no", *cols)
     assert got.rdd.getNumPartitions() > len(by_run)
-    # an empty cell reads as missing, as pandas reads it
-    want = [tuple(None if v == "" else v for v in r) for r in rows]
-    assert rows_of_spark(got) == sorted(want, key=repr)
+    # an empty peak text stays a spectrum without peaks
+    assert rows_of_spark(got) == sorted(rows, key=repr) and any("" in r for r in rows)
 
 
 def test_pin_files_keep_ragged_proteins(spark, small_splits):
