@@ -9,9 +9,13 @@ table (one row per bucket, a fixed fraction of the data).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanfold.session import fresh_folder
+
 BUCKET_SPAN = 1 << 14
 
 
@@ -63,3 +67,27 @@ def neighbours(df: DataFrame, keys: list[str], order: str, value: str, prev_out:
     return (d.join(carry, [*keys, "_bkt"])
             .withColumns({prev_out: F.coalesce("_p", "_cp"), next_out: F.coalesce("_n", "_cn")})
             .drop("_bkt", "_p", "_n", "_cp", "_cn"))
+
+
+def running(df: DataFrame, order: str, values: dict[str, Callable], falling: bool = False) -> DataFrame:
+    """``df`` with each of ``values`` replaced by its running aggregate (``F.sum``, ``F.min`` or ``F.max``) up to its row.
+
+    One order runs over the whole table; ``order`` must be unique. Range partitions are stored with
+    their number, aggregated to one row each, and continued from the partitions before them, so no
+    task sees more than its range.
+    """
+    spark, path = df.sparkSession, fresh_folder(df.sparkSession, "ranges") + "/rows"
+    at = F.col(order).desc() if falling else F.col(order).asc()
+    df.repartitionByRange(at).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy("_range").agg(*[f(c).alias(c) for c, f in values.items()])
+    totals = totals.select("_range", *[f(c).over(before).alias(f"_{c}") for c, f in values.items()])
+    here = Window.partitionBy("_range").orderBy(at).rowsBetween(Window.unboundedPreceding, 0)
+
+    def joined(c: str, f: Callable):
+        own, carried = f(c).over(here), F.col(f"_{c}")
+        if f is F.sum:
+            return own + F.coalesce(carried, F.lit(0))
+        return (F.least if f is F.min else F.greatest)(own, carried)
+    return rows.join(F.broadcast(totals), "_range").withColumns({c: joined(c, f) for c, f in values.items()}).select(*df.columns)

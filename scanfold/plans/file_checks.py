@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scanfold.functions.fingerprint import fingerprint
 from scanfold.operators.joins import run_count, small_side
 from scanfold.plans.conversion import KEY, SAGE_COLUMNS, convert_sage
 from scanfold.sources import files
@@ -43,13 +44,8 @@ LOADED = {
 
 
 def _print(columns: list[tuple[str, str]]) -> Column:
-    """128 bits that are equal for rows with equal values in the columns their file has.
-
-    A hash passes over nulls, so the places of the nulls are hashed, too.
-    """
-    values = [F.when(F.array_contains("header", n), F.col(n)) for n, _ in columns]
-    values = [F.array(*[v.isNull() for v in values]), *values]
-    return F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit(1), *reversed(values)).alias("b"))
+    """Equal for rows with equal values in the columns that their file has."""
+    return fingerprint(*[F.when(F.array_contains("header", n), F.col(n)) for n, _ in columns])
 
 
 def audit(lines: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:

@@ -20,6 +20,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanfold.functions.mgf import BEGIN, COMMENT, END
+from scanfold.functions.numbers import strip_all
 from scanfold.operators.joins import small_side
 from scanfold.session import settled
 
@@ -142,3 +144,39 @@ def read_mgf_files(spark: SparkSession, paths) -> DataFrame:
     """MGF files as mgf_lines rows: ``file_name`` (base name), ``line_no``, ``text``."""
     d = text_lines(spark, paths)
     return d.select(F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name"), "line_no", "text")
+
+
+def read_mgf_records(spark: SparkSession, paths) -> DataFrame:
+    """The complete ion blocks of MGF files: ``file_path``, ``record_no`` (rising in file order) and their
+    content ``lines``, by the rules of :mod:`scanfold.operators.mgf`.
+
+    The text is cut at its BEGIN markers while it is read, so a block is one record, wherever the input splits
+    fall, and its lines never leave their task. A marker counts only when it stands alone on its line; a record
+    that began inside a line goes back to the one before it.
+    """
+    d = spark.read.option("lineSep", BEGIN).text([paths] if isinstance(paths, str) else list(paths)).select(
+        F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_id"), F.col("value").alias("text"))
+    blank = r"[ \t\f\x0B\r]*"
+    opens, ends = F.col("text").rlike(f"^{blank}\n"), F.col("text").rlike(f"\n{blank}\\z")
+    odd = F.when(~(opens & ends), F.struct("_id", (~opens).alias("own"), (~ends).alias("next"), F.col("text").rlike(f"^{blank}\\z").alias("blank")))
+    splits = d.groupBy("file_path", "_split").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_n"), F.collect_list(odd).alias("_odd"))
+    before = Window.partitionBy("file_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, 0)
+    splits = settled(splits.select("file_path", "_split", (F.sum("_n").over(before) - F.col("_n") - F.col("_first")).alias("_off"), "_odd"), "text-splits")
+    # record 0 is what stands before the first marker: nothing, or blanks, leave that marker alone on its line
+    at = splits.select("file_path", "_off", F.inline("_odd")).withColumn("at", F.col("_off") + F.col("_id"))
+    inner = at.filter("own AND at > 0").select("file_path", "at").unionByName(
+        at.filter("next AND NOT (at = 0 AND blank)").select("file_path", (F.col("at") + 1).alias("at"))).distinct()
+    first = F.col("at") - F.row_number().over(Window.partitionBy("file_path").orderBy("at"))
+    runs = inner.withColumn("_run", first).groupBy("file_path", "_run").agg((F.min("at") - 1).alias("whole"), F.max("at").alias("last"))
+    parts = settled(runs.select("file_path", "whole", F.explode(F.sequence("whole", "last")).alias("record_no")), "text-parts")
+    rows = d.join(small_side(splits.drop("_odd")), ["file_path", "_split"]).select("file_path", (F.col("_off") + F.col("_id")).alias("record_no"), "text")
+    records = rows.join(small_side(parts), ["file_path", "record_no"], "left_anti")
+    if not parts.isEmpty():
+        torn = rows.join(small_side(parts), ["file_path", "record_no"]).groupBy("file_path", F.col("whole").alias("record_no")).agg(
+            F.array_sort(F.collect_list(F.struct("record_no", "text"))).alias("parts"))
+        records = records.unionByName(torn.select("file_path", "record_no", F.array_join("parts.text", BEGIN).alias("text")))
+    lines = F.transform(F.split("text", "\n"), strip_all)
+    found = records.filter("record_no > 0").select("file_path", "record_no", lines.alias("lines")).withColumn("_end", F.array_position("lines", END))
+    return found.filter("_end > 0").select("file_path", "record_no", F.filter(
+        F.slice("lines", F.lit(2), F.greatest(F.col("_end").cast("int") - 2, F.lit(0))), lambda x: (x != "") & ~x.startswith(COMMENT)).alias("lines"))

@@ -7,7 +7,7 @@ from decimal import ROUND_HALF_EVEN, Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from scanfold.plans import archive
+from scanfold.plans import archive, mgf_files
 from tests.conftest import data_dir
 
 
@@ -71,3 +71,10 @@ def test_sinks_write_once_and_skip_existing(spark, tmp_path):
     write_mgf(spark.read.parquet(f"{folder}/scan_archive.parquet"), mgf_out)
     text = spark.read.text(mgf_out)
     assert text.filter("value = 'BEGIN IONS'").count() == len(expected_blocks(folder))
+
+
+def test_files_give_back_every_block(spark, sf001):
+    scans = spark.read.parquet(f"{sf001}/scan_archive.parquet")
+    found = mgf_files.mgf_round_trip_files(spark, sf001).cache()
+    assert found.count() == mgf_files.printed(scans).count() > 0
+    assert found.filter("NOT ok").isEmpty() and mgf_files.unread_blocks(scans, found).isEmpty()

@@ -9,6 +9,8 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from scanfold.operators import mgf
 from scanfold.sources import files
@@ -86,6 +88,25 @@ def test_mgf_files_give_the_same_blocks(spark, small_splits):
     got = rows_of_spark(mgf.block_table(lines))
     table = spark.read.parquet(f"{data_dir('odd')}/mgf_lines.parquet").select("file_name", "line_no", "text")
     assert got == rows_of_spark(mgf.block_table(table))
+    records = files.read_mgf_records(spark, folder)
+    name = F.regexp_extract("file_path", r"([^/]+)$", 1).alias("file_name")
+    number = F.row_number().over(Window.partitionBy("file_path").orderBy("record_no")).cast("long").alias("block_no")
+    assert got == rows_of_spark(records.select(name, number, *mgf.block_fields("lines")))
+
+
+@pytest.mark.parametrize("split", ["7", "64", "128m"])
+def test_markers_inside_lines(spark, split):
+    text = ("  BEGIN IONS\nTITLE=a BEGIN IONS\n1 2\nEND IONS\nBEGIN IONS x\n9 9\nBEGIN IONS\t\r\n3 4\nBEGIN IONS\nTITLE=BEGIN IONS BEGIN IONS\n COM=BEGIN IONS\n5 6\n END IONS\nEND IONS\n"
+            "BEGIN IONS\nEND IONS\nBEGIN IONSBEGIN IONS\n7 8\nEND IONS\nBEGIN IONS\nTITLE=open")
+    folder = tempfile.mkdtemp(prefix="mgf-records-")
+    for name in ("a.mgf", "b.mgf"):
+        with open(os.path.join(folder, name), "w", newline="") as f:
+            f.write(text)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split)
+    got = [tuple(r.lines) for r in files.read_mgf_records(spark, folder).orderBy("file_path", "record_no").collect()]
+    spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == 2 * [("TITLE=a BEGIN IONS", "1 2"), ("TITLE=BEGIN IONS BEGIN IONS", "5 6"), ()]
 
 
 def test_result_and_side_files(spark, small_splits):

@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from scanfold.operators import ordered
-from scanfold.plans import archive, checks, conversion, mgf_queries, psm_queries, reports
+from scanfold.plans import archive, checks, conversion, corpus_peptides, mgf_queries, psm_queries, reports
 from tests.conftest import data_dir, duck, rows_of_duck, rows_of_spark
 
 CASES = {
     "sage_scan_table": (conversion.sage_scan_table, conversion.SAGE_SCAN_TABLE_SQL),
     "pin_scan_table": (conversion.pin_scan_table, conversion.PIN_SCAN_TABLE_SQL),
     "wiff_scan_table": (conversion.wiff_scan_table, conversion.WIFF_SCAN_TABLE_SQL),
+    "corpus_peptide_fdr": (corpus_peptides.corpus_peptide_fdr, corpus_peptides.CORPUS_PEPTIDE_FDR_SQL),
     "scan_number": (psm_queries.scan_number, psm_queries.SCAN_NUMBER_SQL),
     "residue_sage": (psm_queries.residue_sage, psm_queries.RESIDUE_SAGE_SQL),
     "mgf_blocks": (mgf_queries.mgf_blocks, mgf_queries.MGF_BLOCKS_SQL),
