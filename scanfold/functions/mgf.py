@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from scanfold.functions.numbers import PLAIN_DECIMAL, PLAIN_DIGITS, _col, strip_all
+from scanfold.functions.numbers import PLAIN_DECIMAL, _col, strip_all
 
 BEGIN = "BEGIN IONS"
 END = "END IONS"
@@ -34,8 +34,9 @@ def first_token_number(value) -> Column:
 
 
 def digits_number(value) -> Column:
+    """Digits with an optional leading sign."""
     v = strip_all(value)
-    return F.when(v.rlike(PLAIN_DIGITS), v.try_cast("bigint"))
+    return F.when(v.rlike(r"^[+-]?[0-9]+$"), v.try_cast("bigint"))
 
 
 def signed_charge(value) -> Column:

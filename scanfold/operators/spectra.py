@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scanfold.functions.numbers import (PLAIN_DECIMAL, all_numbers, checked_float_list, float_list,
@@ -68,13 +68,33 @@ def peak_arrays(raw: DataFrame) -> DataFrame:
                     F.size("mz_array").alias("n_mz"), F.size("intensity_array").alias("n_intensity"))
 
 
+LENGTH_MISMATCH = "length_mismatch"
+
+
+def unusable_reason() -> Column:
+    """The first reason why a conversion cannot use a raw line; null for a usable one."""
+    scan_ok = strip_all("scan").rlike(PLAIN_DECIMAL)
+    return (F.when(F.col("scan").isNull(), "no_scan")
+            .when(F.col("mz_array").isNull(), "no_mz")
+            .when(F.col("intensity_array").isNull(), "no_intensity")
+            .when(~scan_ok, "bad_scan")
+            .when(has_bad_piece("mz_array") | has_bad_piece("intensity_array"), "bad_peak")
+            .when(piece_count("mz_array") != piece_count("intensity_array"), LENGTH_MISMATCH))
+
+
 def quarantine(raw: DataFrame) -> DataFrame:
     """Lines conversion cannot use, with the first reason that applies."""
-    scan_ok = strip_all("scan").rlike(PLAIN_DECIMAL)
-    reason = (F.when(F.col("scan").isNull(), "no_scan")
-              .when(F.col("mz_array").isNull(), "no_mz")
-              .when(F.col("intensity_array").isNull(), "no_intensity")
-              .when(~scan_ok, "bad_scan")
-              .when(~(all_numbers("mz_array") & all_numbers("intensity_array")), "bad_peak")
-              .when(piece_count("mz_array") != piece_count("intensity_array"), "length_mismatch"))
-    return distinct_lines(raw.select(*RAW_KEY, reason.alias("reason")).filter(F.col("reason").isNotNull()))
+    return distinct_lines(raw.select(*RAW_KEY, unusable_reason().alias("reason")).filter(F.col("reason").isNotNull()))
+
+
+def repaired_lines(raw: DataFrame) -> DataFrame:
+    """Lines whose peak lists differ in length, as lists of equal length that keep every value.
+
+    The shorter list is filled with nulls at its end; the peaks up to ``n_pairs`` are aligned.
+    """
+    d = distinct_lines(raw.filter(unusable_reason() == LENGTH_MISMATCH))
+    lists = {c: checked_float_list(c) for c in ("mz_array", "intensity_array")}
+    n = F.greatest(*[F.size(x) for x in lists.values()])
+    return d.select(*RAW_KEY, integer_part("scan").alias("scan"), "precursor_mz", "rt",
+                    *[F.concat(x, F.array_repeat(F.lit(None).cast("float"), n - F.size(x))).alias(c) for c, x in lists.items()],
+                    F.least(*[F.size(x) for x in lists.values()]).alias("n_pairs"))

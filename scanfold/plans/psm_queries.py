@@ -17,10 +17,10 @@ from scanfold.operators.joins import run_count, small_side, with_runs
 from scanfold.operators.psms import (distinct_psms, fdr_filter, kept_psms, psm_lists,
                                      read_sage_psms)
 from scanfold.operators.spectra import peak_arrays as _peak_arrays
-from scanfold.operators.spectra import quarantine, read_raw_spectra as _read_raw
+from scanfold.operators.spectra import quarantine, read_raw_spectra as _read_raw, repaired_lines
 from scanfold.plans.conversion import (PIN_RULES_SQL, PLAIN_NUMBER_SQL, SAGE_KEPT_SQL, SAGE_RULES_SQL,
                                       USABLE_SQL, float_list_sql, platform_runs, SAGE_PLATFORMS)
-from scanfold.sources.tables import Tables
+from scanfold.sources.tables import Tables, table
 
 # DuckDB statement of the scan number of a spectrum id (used by several oracles).
 _SCAN_SQL = ("CAST(trunc(CASE WHEN regexp_matches(trim(string_split(scannr, '=')[-1]), "
@@ -204,6 +204,12 @@ def raw_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return quarantine(Tables(spark, folder).raw_spectra)
 
 
+def peak_list_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines set aside for peak lists of unequal length, from loaded and from held-back exports, with every value kept."""
+    loaded, held = (repaired_lines(table(spark, folder, name)).select(F.lit(name).alias("source"), "*") for name in ("raw_spectra", "held_spectra"))
+    return loaded.unionByName(held)
+
+
 RAW_QUARANTINE_SQL = f"""
 WITH d AS (SELECT DISTINCT run_id, line_no, scan, mz_array, intensity_array FROM raw_spectra),
 r AS (SELECT run_id, line_no,
