@@ -36,16 +36,18 @@ from scanfold.sources.tables import table
 TRAINING_PAGES = 500
 # Tags that do not end a block of text.
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i ins kbd mark q s samp small span strike strong sub "
-             "sup time tt u var wbr img".split())
+             "sup time tt u var wbr img math mi mn mo mrow msub msup mfrac msqrt mtext".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text. Tags within the raw ones are no markup, so without an end tag they last to the page's end;
 # the others are left out only up to an end tag.
 RAW = "script|style|textarea|title|iframe"
-HIDDEN = "noscript|template|svg|select|button|object|canvas|math"
-ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
-TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(?P<raw>{RAW})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|$)|<(?:svg|math)(?=[\s/]){ATTRIBUTES}/>"
-                   rf"|<(?P<hidden>{HIDDEN})(?=[\s/>])(?:{ATTRIBUTES}|[^>]*)>.*?</(?P=hidden)\s*>"
+HIDDEN = "noscript|template|svg|select|button|object|canvas"
+# A quote opens a value only behind an equals sign; elsewhere it is a character like any other.
+ATTRIBUTES = r"""(?>=\s*(?:"[^"]*"|'[^']*')|[^>])*+"""
+TOKEN = re.compile(rf"<!--.*?(?:-->|$)|<(?P<raw>{RAW})(?=[\s/>])[^>]*>.*?(?:</(?P=raw)\s*>|$)|<svg(?=[\s/]){ATTRIBUTES}(?<=/)>"
+                   rf"|<(?P<hidden>{HIDDEN})(?=[\s/>]){ATTRIBUTES}>.*?</(?P=hidden)\s*>"
                    rf"|<!?[?]?(?P<end>/?)(?P<tag>[a-zA-Z][a-zA-Z0-9-]*)(?P<attributes>{ATTRIBUTES})>|<[!?][^>]*>", re.S | re.I)
+OPEN_TAG = re.compile(r"\s*<[a-zA-Z/!?]")
 NAMES = re.compile(r"(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 WORD = re.compile(r"[a-z]+")
 SPACE = re.compile(r"\s+")
@@ -101,7 +103,7 @@ def blocks(page: str | None) -> list[Block]:
             names = " ".join("".join(x) for x in NAMES.findall(m["attributes"])).lower()
             label = re.search(r'data-label="(\w+)"', m["attributes"])
             stack.append((tag, stack[-1][1] + (tag, *("." + w for w in WORD.findall(names))), label[1] if label else stack[-1][2]))
-    held.append(page[at:] if not page[at:].lstrip().startswith("<") else "")
+    held.append("" if OPEN_TAG.match(page, at) else page[at:])
     close()
     return out
 
@@ -206,30 +208,51 @@ def labelled_pages(n: int = TRAINING_PAGES, seed: int = 11) -> list[str]:
             each = r.choice(('<div class="comment"><p>{}</p></div>', "<p>{}</p>", "<li>{}</li>", "<div><b>x</b><p>{}</p></div>"))
             body = "".join(each.format(prose(r.randint(1, 4))) for _ in range(r.randint(1, 5)))
         elif kind == "footer":
-            body = r.choice(("&copy; ", "")) + phrase(2) + r.choice((" &middot; ", " | ")) + prose(r.randint(1, 3))
+            body = r.choice(("{}", "<p>{}</p>")).format(
+                r.choice(("&copy; ", "")) + phrase(2) + r.choice((" &middot; ", " | ", " ")) + prose(r.randint(1, 3)))
         elif kind == "form":
             body = f"<label>{phrase(2)}</label><input><p>{prose(1)}</p>"
         else:
             body = r.choice(("{}", "<p>{}</p>", "<h3>" + phrase(2) + "</h3><p>{}</p>")).format(prose(r.randint(1, 4)))
         return f"<{tag}{name}>{body}</{tag}>"
 
+    def listed() -> str:
+        tag = r.choice(("ul", "ol"))
+        item = r.choice((lambda: prose(1), lambda: phrase(r.randint(1, 6)), lambda: f'<a href="/x">{phrase(r.randint(1, 5))}</a>' + r.choice(("", " " + prose(1)))))
+        return f"<{tag}>" + "".join(f"<li>{item()}</li>" for _ in range(r.randint(2, 6))) + f"</{tag}>"
+
+    def tabled() -> str:
+        row = lambda cell: "<tr>" + "".join(f"<{cell}>{r.choice((phrase(r.randint(1, 3)), str(r.randint(1, 9_999))))}</{cell}>" for _ in range(3)) + "</tr>"
+        return f"<table>{row('th')}" + "".join(row("td") for _ in range(r.randint(1, 5))) + "</table>"
+
     def article() -> str:
         parts = [f"<h1>{phrase(r.randint(2, 9))}</h1>"] * (r.random() < 0.9)
         for _ in range(r.randint(1, 14)):
             text = prose(r.choice((1, 1, 2, 4, 9)))
             kind = r.random()
-            if kind < 0.72:
+            if kind < 0.6:
                 parts.append(f"<p>{text}</p>")
-            elif kind < 0.78:
+            elif kind < 0.64:
                 parts.append(f"<p><b>{text}<br>")
-            elif kind < 0.84:
-                parts.append(f"<h2>{phrase(r.randint(1, 5))}</h2>")
+            elif kind < 0.74:
+                level = r.choice("22334456")
+                parts.append(f"<h{level}>{phrase(r.randint(1, 5))}</h{level}>")
+            elif kind < 0.82:
+                parts.append(listed())
+            elif kind < 0.85:
+                parts.append(f"<blockquote>{text}</blockquote>")
+            elif kind < 0.88:
+                parts.append(tabled())
             elif kind < 0.9:
-                parts.append("<ul>" + "".join(f"<li>{prose(1)}</li>" for _ in range(r.randint(2, 4))) + "</ul>")
+                parts.append(f"<pre><code>{phrase(2)} = {phrase(1)}({r.randint(1, 99)})\n{phrase(1)}</code></pre>")
+            elif kind < 0.92:
+                parts.append(f'<figure><img src="/x.png"><figcaption>{phrase(r.randint(2, 8))}</figcaption></figure>')
             elif kind < 0.94:
-                parts.append(f"<blockquote>{text}</blockquote>")
+                parts.append("<dl>" + "".join(f"<dt>{phrase(2)}</dt><dd>{prose(1)}</dd>" for _ in range(r.randint(1, 3))) + "</dl>")
             else:
                 parts.append(f'<div data-label="other">{box(r.choice(("advert", "related", "share", "notice", "form")))}</div>')
+        if r.random() < 0.4:
+            parts.append(f"<p>{phrase(r.randint(1, 6)).capitalize()}{r.choice('..!?')}</p>")
         return "".join(parts)
 
     shells = ("<article {}>", "<main {}>", '<div class="content" {}>', '<div id="article" {}>', '<div class="post" {}>',
@@ -241,8 +264,9 @@ def labelled_pages(n: int = TRAINING_PAGES, seed: int = 11) -> list[str]:
         shell = r.choice(shells)
         closing = "".join(f"</{t}>" for t in reversed(re.findall(r"<(\w+)", shell)))
         inner = [box("comments")] if r.random() < 0.15 else []
-        pages.append("<html><head><title>t</title></head><body>" + "".join(before) + shell.format('data-label="content"') + article()
-                     + "".join(f'<div data-label="other">{x}</div>' for x in inner) + closing + "".join(after) + "</body></html>")
+        top, end = ("<html><head><title>t</title></head><body>", "</body></html>") if r.random() < 0.8 else ("", "")
+        pages.append(top + "".join(before) + shell.format('data-label="content"') + article()
+                     + "".join(f'<div data-label="other">{x}</div>' for x in inner) + closing + "".join(after) + end)
     return pages
 
 
