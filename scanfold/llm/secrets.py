@@ -15,9 +15,11 @@ Null and empty texts have no spans. Texts are searched whole.
 from __future__ import annotations
 
 import hashlib
+import json
 import math
+import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +34,18 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 NAMES = ("password", "passwd", "secret", "token", "apikey", "api_key")
 CONTEXT_NAMES = (*NAMES, "pwd", "passphrase", "passcode", "credential", "auth", "://")
-# An assigned value may hold an @; in an address the @ ends the password.
+# An assigned value may hold an @; in an address the @ ends the password, and without one there is a port and no password.
 CONTEXT = re.compile(r"(?:password|passwd|secret|token|api_?key|pwd|passphrase|passcode|credentials?|auth)[\"']?[ \t]*[:=][ \t]*[\"']?([^\s\"',;]+)"
-                     r"|://[^\s:/@]+:([^\s\"'@,;]+)", re.I | re.A)
+                     r"|://[^\s:/@]+:([^\s\"'@,;/]+)@", re.I | re.A)
 
 MIN_GUESSES = 1e8
-# Common words and passwords by falling frequency: the rank is the number of guesses.
+# Common passwords by falling frequency, before the words of a vocabulary: the rank is the number of guesses.
 WORDS = ("password the and for you admin love secret welcome letmein login master dragon monkey shadow user test guest "
          "root access hello house summer winter spring autumn green blue black white horse correct battery staple "
          "change default system server data token value name example placeholder none null true false your here").split()
 RANK = {w: i + 1 for i, w in enumerate(WORDS)}
+VOCABULARY, WORD_END = "word_bpe_49k.json", "</w>"
+LONGEST_WORD = 12
 ROWS = ("`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./")
 PLACE = {c: (r, i) for r, row in enumerate(ROWS) for i, c in enumerate(row)}
 DATE = re.compile(r"(?:(?:19|20)\d\d[-/.]?(?:1[0-2]|0?[1-9])[-/.]?(?:3[01]|[12]\d|0?[1-9])"
@@ -50,6 +54,18 @@ DAYS = 365 * 120
 LEET = str.maketrans("4301$5@7", "aeoissat")
 
 
+def ranked_words(path: str) -> dict[str, int]:
+    """Guesses for each known word: the common passwords, then the whole words of a tokenizer's vocabulary, whose order follows their frequency."""
+    with open(path, encoding="utf-8") as f:
+        pieces = json.load(f)["model"]["vocab"]
+    words = (w.removesuffix(WORD_END) for w in sorted(pieces, key=pieces.get) if w.endswith(WORD_END))
+    ranks = dict(RANK)
+    for w in words:
+        if w.isalpha() and 3 <= len(w) <= LONGEST_WORD:
+            ranks.setdefault(w, len(ranks) + 1)
+    return ranks
+
+
 def _adjacent(x: str, y: str) -> bool:
     """Whether two keys lie next to each other."""
     a, b = PLACE.get(x), PLACE.get(y)
@@ -64,7 +80,7 @@ def _repeats(value: str, unit: int) -> list[int]:
     return same
 
 
-def guesses(value: str) -> float:
+def guesses(value: str, ranks: dict[str, int] = RANK) -> float:
     """Base-10 logarithm of the guesses for ``value`` by its cheapest segmentation.
 
     ``best[j]`` is the least cost of the first ``j`` characters; every segment
@@ -101,8 +117,8 @@ def guesses(value: str) -> float:
         walks = walked(i)
         kinds = 10 if value[i].isdigit() else 26 if value[i].isalpha() else 33
         best[i + 1] = min(best[i + 1], best[i] + math.log10(kinds))
-        for j in range(i + 3, min(n, i + 12) + 1):
-            if rank := RANK.get(plain[i:j]):
+        for j in range(i + 3, min(n, i + LONGEST_WORD) + 1):
+            if rank := ranks.get(plain[i:j]):
                 changed = (low[i:j] != plain[i:j]) + (value[i:j] != low[i:j])
                 reach(i, j, rank * 4 ** changed + 1)
         if m := DATE.match(value, i):
@@ -115,7 +131,7 @@ def guesses(value: str) -> float:
     return best[n]
 
 
-def find(text: str | None) -> list[tuple[int, int, int]]:
+def find(text: str | None, ranks: dict[str, int] = RANK) -> list[tuple[int, int, int]]:
     """Spans of ``text`` as (start, place of the kind in ``KINDS``, end), sorted."""
     if not text:
         return []
@@ -130,28 +146,34 @@ def find(text: str | None) -> list[tuple[int, int, int]]:
         taken = sorted((a, b) for a, _, b in spans)
         for m in CONTEXT.finditer(text):
             a, b = m.span(m.lastindex)
-            if b - a >= 6 and not any(x < b and a < y for x, y in taken) and guesses(text[a:b]) >= math.log10(MIN_GUESSES):
+            if b - a >= 6 and not any(x < b and a < y for x, y in taken) and guesses(text[a:b], ranks) >= math.log10(MIN_GUESSES):
                 spans.append((a, 3, b))
     return sorted(spans)
 
 
-def _rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        out = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"]):
-            found = find(text)
-            names = [f"{KINDS[k]}:{a}:{b}" for a, k, b in found]
-            base = ",".join(x for x, (_, k, _) in zip(names, found) if k < 3)
-            count = [sum(k == i for _, k, _ in found) for i in range(3)]
-            out.append((doc_id, *count, hashlib.sha256(base.encode()).hexdigest(), ",".join(names)))
-        frame = pd.DataFrame(out, columns=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
-        yield frame.astype({"doc_id": "Int64"})
+def _rows(ranks) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            out = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                found = find(text, ranks.value)
+                names = [f"{KINDS[k]}:{a}:{b}" for a, k, b in found]
+                base = ",".join(x for x, (_, k, _) in zip(names, found) if k < 3)
+                count = [sum(k == i for _, k, _ in found) for i in range(3)]
+                out.append((doc_id, *count, hashlib.sha256(base.encode()).hexdigest(), ",".join(names)))
+            frame = pd.DataFrame(out, columns=["doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans"])
+            yield frame.astype({"doc_id": "Int64"})
+    return run
 
 
-def scan(docs: DataFrame) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, the number of spans per pattern, their checksum and all ``spans``."""
+def scan(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """One row per row of ``docs``: ``doc_id``, the number of spans per pattern, their checksum and all ``spans``.
+
+    ``vocabulary`` is the tokenizer file whose words an attacker is taken to know, by default that in ``TOKENIZER_DIR``.
+    """
+    ranks = docs.sparkSession.sparkContext.broadcast(ranked_words(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)))
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInPandas(
-        _rows, "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
+        _rows(ranks), "doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string")
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
