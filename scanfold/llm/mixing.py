@@ -114,7 +114,6 @@ def mixed(docs: DataFrame) -> DataFrame:
     rows = rows.select("row", F.explode(parts).alias("part"))
     text = F.when(F.col("part") > 0, F.array_join(F.slice(words(F.col("row.text")), F.lit(1), F.greatest("part", F.lit(1))), " ")
                   ).otherwise(F.col("row.text"))
-    out = rows.select("row", text.alias("new_text")).select("row.*", "new_text")
-    out = out.select(*[F.col("new_text").alias(c) if c == "text" else F.length("new_text").cast("long").alias(c)
-                       if c == "n_chars" else F.col(f"`{c}`") for c in docs.columns])
-    return out
+    rows = rows.select("row", text.alias("text"))
+    new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
+    return rows.select(*[new.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns])

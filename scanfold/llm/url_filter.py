@@ -65,7 +65,7 @@ def host_links(pages: DataFrame) -> DataFrame:
     """Links between different hosts: ``src``, ``dst`` and their number ``n``; links without a host stay on the page's."""
     links = pages.select(F.col("host").alias("src"), F.explode(F.regexp_extract_all("html", F.lit(HREF), F.lit(1))).alias("to"))
     to = F.when(F.startswith("to", F.lit("//")), F.concat(F.lit("http:"), "to")).otherwise(F.col("to"))
-    return (links.where("to LIKE '%//%'").select("src", host(to).alias("dst"))
+    return (links.where(F.col("to").rlike("^([A-Za-z][A-Za-z0-9+.-]*:)?//")).select("src", host(to).alias("dst"))
             .where("src <> '' AND dst <> '' AND src <> dst").groupBy("src", "dst").agg(F.count("*").alias("n")))
 
 
