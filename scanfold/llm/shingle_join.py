@@ -57,8 +57,8 @@ def set_id(shingles: np.ndarray) -> int:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         found = [(len(s), set_id(s) if len(s) else None) for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([n for n, _ in found], pa.int64()),
-                                          pa.array([i for _, i in found], pa.int64())], ["doc_id", "n_shingles", "set"])
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("key"), pa.array([n for n, _ in found], pa.int64()),
+                                          pa.array([i for _, i in found], pa.int64())], ["doc_id", "key", "n_shingles", "set"])
 
 
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -271,41 +271,74 @@ def set_components(docs: DataFrame, described: DataFrame) -> DataFrame:
     links = written(_linked(docs, described, pairs), "set-links")
     found = components(links)
 
+    members = _open_members(docs, described, long_lists, found, parts)
+    if members is None:
+        return found
+    # the set of a list that shares most of its shingles with others stands in their middle, near to most of them
+    middle = F.max_by(F.struct("set", "size", "root", "common"), F.struct(F.col("common") / F.col("size"), "set"))
+    middle = members.groupBy("shingle").agg(middle.alias("m")).select("shingle", *(F.col(f"m.{c}").alias(c + "b") for c in MEMBER))
+    tried = written(_candidates(_side(members, "a").join(middle, "shingle").where(f"roota <> rootb AND {REACHES}"), pairs), "set-candidates")
+    links = written(links.unionByName(_linked(docs, described, tried)), "set-links")
+    found = components(links)
+    members = _open_members(docs, described, long_lists, found, parts)
+    if members is None:
+        return found
+    both = (_side(members.where("6 * size <= 7 * common"), "a").join(_side(members, "b"), "shingle")
+            .where(f"roota <> rootb AND {REACHES} AND (seta < setb OR 6 * sizeb > 7 * commonb)"))
+    rest = written(_candidates(both, pairs.unionByName(tried)), "set-candidates")
+    more = written(_linked(docs, described, rest), "set-links")
+    return found if more.isEmpty() else components(links.unionByName(more))
+
+
+MEMBER = ("set", "size", "root", "common")
+# Two sets of different components share no more than the lesser of their shingles that several components have.
+REACHES = "3 * (sizea + sizeb) <= 7 * least(commona, commonb)"
+
+
+def _side(members: DataFrame, name: str) -> DataFrame:
+    return members.select("shingle", *(F.col(c).alias(c + name) for c in MEMBER))
+
+
+def _candidates(both: DataFrame, compared: DataFrame) -> DataFrame:
+    """The pairs of ``both`` in the order of their ids, each once and without those compared before."""
+    return (both.select(F.least("seta", "setb").alias("a"), F.greatest("seta", "setb").alias("b"),
+                        F.when(F.expr("seta < setb"), F.col("sizea")).otherwise(F.col("sizeb")).alias("na"),
+                        F.when(F.expr("seta < setb"), F.col("sizeb")).otherwise(F.col("sizea")).alias("nb"))
+            .distinct().join(compared, ["a", "b"], "left_anti"))
+
+
+def _open_members(docs: DataFrame, described: DataFrame, long_lists: DataFrame, found: DataFrame, parts: int) -> DataFrame | None:
+    """The sets of long lists that hold several components, with how many of their shingles several components have."""
     root = found.select(F.col("node").alias("set"), "root")
     members = long_lists.join(root, "set", "left").withColumn("root", F.coalesce("root", "set"))
     open_lists = members.groupBy("shingle").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
     members = written(members.join(open_lists.select("shingle"), "shingle", "left_semi"), "open-lists")
     if members.isEmpty():
-        return found
+        return None
     common = (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")
-    members = written(members.join(_own_shingles(docs, described, members, parts), "set", "left")
-                      .select("shingle", "set", "size", "root", common), "open-members")
-    x, y = (members.select("shingle", *(F.col(c).alias(c + k) for c in ("set", "size", "root", "common"))) for k in "ab")
-    rest = (x.where("6 * sizea <= 7 * commona").join(y, "shingle")
-            .where("roota <> rootb AND 3 * (sizea + sizeb) <= 7 * least(commona, commonb) AND (seta < setb OR 6 * sizeb > 7 * commonb)")
-            .select(F.least("seta", "setb").alias("a"), F.greatest("seta", "setb").alias("b"),
-                    F.when(F.expr("seta < setb"), F.col("sizea")).otherwise(F.col("sizeb")).alias("na"),
-                    F.when(F.expr("seta < setb"), F.col("sizeb")).otherwise(F.col("sizea")).alias("nb"))
-            .distinct().join(pairs, ["a", "b"], "left_anti"))
-    more = written(_linked(docs, described, written(rest, "set-candidates")), "set-links")
-    return found if more.isEmpty() else components(links.unionByName(more))
+    return written(members.join(_own_shingles(docs, described, members, parts), "set", "left").select("shingle", "set", "size", "root", common), "open-members")
 
 
 def prefix_column(name: str):
     return F.expr(f"{name} - (3 * {name} + 3) div 4 + 1")
 
 
-def classes(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (least ``doc_id`` reachable by links) for every row of ``docs``."""
+def _classed(docs: DataFrame) -> DataFrame:
+    """The columns of :func:`classes`, and by which rows are told apart: a hash of the text (``key``), and whether it is the first of its class."""
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = written(docs.mapInArrow(_describe, "doc_id long, n_shingles long, set long"), "shingle-sets")
+    described = written(docs.withColumn("key", F.xxhash64("text")).mapInArrow(_describe, "doc_id long, key long, n_shingles long, set long"), "shingle-sets")
     roots = set_components(docs, described).select(F.col("node").alias("set"), "root")
-    firsts = described.where("set IS NOT NULL").groupBy("set").agg(F.min("doc_id").alias("first"))
+    firsts = described.where("set IS NOT NULL AND doc_id IS NOT NULL").groupBy("set").agg(F.min(F.struct("doc_id", "key")).alias("first"))
     rooted = firsts.join(roots, "set", "left").withColumn("root", F.coalesce("root", "set"))
-    least = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
-    by_set = rooted.join(least, "root").select("set", "component_id")
-    return (described.join(by_set, "set", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    by_set = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("kept")), "root").select("set", "kept")
+    first = F.col("set").isNull() | F.struct("doc_id", "key").eqNullSafe(F.col("kept"))
+    return described.join(by_set, "set", "left").select(
+        "doc_id", "key", "n_shingles", F.coalesce("kept.doc_id", "doc_id").alias("component_id"), first.alias("first"))
+
+
+def classes(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` (least ``doc_id`` reachable by links) for every row of ``docs``."""
+    return _classed(docs).select("doc_id", "n_shingles", "component_id")
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -314,7 +347,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One row of every near-duplicate class, the one with the least ``doc_id``; rows without words all stay."""
-    keep = classes(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(keep, "doc_id", "left_semi")
-    return kept.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    """One row of every near-duplicate class, the one with the least ``doc_id``; rows without words and with a null ``doc_id`` all stay.
+
+    Rows that share a ``doc_id`` are told apart by their texts.
+    """
+    keep = _classed(docs).where("first").select(F.col("doc_id").alias("id"), "key").distinct()
+    rows = docs.where("doc_id IS NOT NULL").select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("key"))
+    kept = rows.join(keep, ["id", "key"], "left_semi").dropDuplicates(["id", "key"])
+    return kept.select("row.*").unionByName(docs.where("doc_id IS NULL"))
