@@ -11,7 +11,8 @@ Relations between sets save work at two levels:
   still qualify; entries whose places lie too far apart are skipped.
 * In a long list, most sets resemble each other. Each is compared with its
   neighbour and with the list's leader and, once linked, takes over the
-  leader's answers, that is its component.
+  leader's answers, that is its component. Lists that still hold several
+  components are then led by their most central set.
 * Sets of a long list that are in different components afterwards can share only
   shingles that occur in several components. Counting the others bounds each
   set's overlap with any set of another component, and of two sets that reach
@@ -151,7 +152,7 @@ def _grouped(a: np.ndarray, b: np.ndarray, na: np.ndarray, nb: np.ndarray, c: np
 
 
 def _list_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Pairs of sets from the index lists of one partition, and the members of its long lists."""
+    """Pairs of sets from the index lists of one partition, and the members of its long lists, whose ``nb`` is the shingle's place in the set."""
     held = [[], [], [], []]
     for batch in batches:
         for part, name in zip(held, ("shingle", "set", "size", "place")):
@@ -191,7 +192,7 @@ def _list_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             leader = a + int(np.argmin(rank[a:a + m]))
             rest = np.delete(np.arange(a, a + m), leader - a)
             pair(np.full(len(rest), leader), rest)
-        yield pd.DataFrame({"a": s[many], "na": n[many], "shingle": t[many].view(np.int64)}).reindex(
+        yield pd.DataFrame({"a": s[many], "na": n[many], "nb": p[many], "shingle": t[many].view(np.int64)}).reindex(
             columns=["a", "b", "na", "nb", "c", "shingle"]).astype({"b": "Int64", "nb": "Int64", "c": "Int64"})
     if found:
         yield _grouped(*(np.concatenate(x) for x in zip(*found))).assign(shingle=pd.array([pd.NA], "Int64")[0])
@@ -259,7 +260,7 @@ def set_components(docs: DataFrame, described: DataFrame) -> DataFrame:
     rows = written(docs.mapInArrow(_postings(parts, frequent), "part int, shingle binary, set binary, size binary, place binary")
                    .repartition(parts, "part").mapInPandas(_list_pairs, "a long, b long, na long, nb long, c long, shingle long"),
                    "set-pairs")
-    long_lists = rows.where("b IS NULL").select("shingle", F.col("a").alias("set"), F.col("na").alias("size"))
+    long_lists = rows.where("b IS NULL").select("shingle", F.col("a").alias("set"), F.col("na").alias("size"), F.col("nb").alias("place"))
     in_long = long_lists.groupBy("set").agg(F.count("*").alias("k"))
     pairs = (rows.where("b IS NOT NULL").groupBy("a", "b", "na", "nb").agg(F.sum("c").alias("c"))
              .join(in_long.select(F.col("set").alias("a"), F.col("k").alias("ka")), "a", "left")
@@ -275,7 +276,7 @@ def set_components(docs: DataFrame, described: DataFrame) -> DataFrame:
     if members is None:
         return found
     # the set of a list that shares most of its shingles with others stands in their middle, near to most of them
-    middle = F.max_by(F.struct("set", "size", "root", "common"), F.struct(F.col("common") / F.col("size"), "set"))
+    middle = F.max_by(F.struct(*MEMBER), F.struct(F.col("common") / F.col("size"), "set"))
     middle = members.groupBy("shingle").agg(middle.alias("m")).select("shingle", *(F.col(f"m.{c}").alias(c + "b") for c in MEMBER))
     tried = written(_candidates(_side(members, "a").join(middle, "shingle").where(f"roota <> rootb AND {REACHES}"), pairs), "set-candidates")
     links = written(links.unionByName(_linked(docs, described, tried)), "set-links")
@@ -284,15 +285,17 @@ def set_components(docs: DataFrame, described: DataFrame) -> DataFrame:
     if members is None:
         return found
     both = (_side(members.where("6 * size <= 7 * common"), "a").join(_side(members, "b"), "shingle")
-            .where(f"roota <> rootb AND {REACHES} AND (seta < setb OR 6 * sizeb > 7 * commonb)"))
+            .where(f"roota <> rootb AND {REACHES} AND {EARLY} AND (seta < setb OR 6 * sizeb > 7 * commonb)"))
     rest = written(_candidates(both, pairs.unionByName(tried)), "set-candidates")
     more = written(_linked(docs, described, rest), "set-links")
     return found if more.isEmpty() else components(links.unionByName(more))
 
 
-MEMBER = ("set", "size", "root", "common")
+MEMBER = ("set", "size", "place", "root", "common")
 # Two sets of different components share no more than the lesser of their shingles that several components have.
 REACHES = "3 * (sizea + sizeb) <= 7 * least(commona, commonb)"
+# Shingles have one order in all sets. Two sets that share enough also share one so early in both that enough can follow it.
+EARLY = "placea + (3 * (sizea + sizeb) + 6) div 7 <= sizea AND placeb + (3 * (sizea + sizeb) + 6) div 7 <= sizeb"
 
 
 def _side(members: DataFrame, name: str) -> DataFrame:
@@ -316,7 +319,7 @@ def _open_members(docs: DataFrame, described: DataFrame, long_lists: DataFrame,
     if members.isEmpty():
         return None
     common = (F.col("size") - F.coalesce("own", F.lit(0))).alias("common")
-    return written(members.join(_own_shingles(docs, described, members, parts), "set", "left").select("shingle", "set", "size", "root", common), "open-members")
+    return written(members.join(_own_shingles(docs, described, members, parts), "set", "left").select("shingle", "set", "size", "place", "root", common), "open-members")
 
 
 def prefix_column(name: str):
