@@ -13,11 +13,13 @@ never cross documents. Suffixes are sorted across the cluster as in a merge sort
    differs from the one before.
 3. A loser tree merges the runs. It compares common-prefix lengths first and
    bytes only behind them, so no known prefix is read again. Neighbours with a
-   common prefix of ``GRAM`` bytes form a group, in which the first holder of a
-   string in corpus order keeps it and all others lose it.
+   common prefix of ``GRAM`` bytes form a group. These lengths tell which strings
+   of a group agree from the suffix start on; only the bytes before it are
+   compared. The first holder of a string in corpus order keeps it, all others lose it.
 
 Null and empty texts have no bytes. Rows with one ``doc_id`` and text count as one
-document; a null ``doc_id`` comes last.
+document; rows with one ``doc_id`` and different texts are told apart by a hash of
+the text (``key``), which also orders them. A null ``doc_id`` comes last.
 """
 
 from __future__ import annotations
@@ -41,6 +43,10 @@ GRAM = 32
 SPAN = LENGTH - GRAM + 1
 BASE = 0x9E3779B97F4A7C15
 LAST = 2**63 - 1
+# What is known of a segment where segments are compared, and the types of these numbers.
+SEGMENT = {"gram": np.uint64, "whole": np.uint64, "doc": np.int64, "key": np.int64, "start": np.uint32}
+# What a sorted run holds of each suffix besides its bytes: those before it in its segment, and the segment's place.
+ENTRY = ("lead", "doc", "key", "start")
 _POWERS = [np.ones(1, np.uint64)] * 2
 
 
@@ -81,41 +87,42 @@ def segments(data: np.ndarray, bounds: np.ndarray) -> dict[str, np.ndarray]:
 def _described(parts: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, done = batch.column("doc").to_numpy(zero_copy_only=False), 0
+            ids, keys = (batch.column(k).to_numpy(zero_copy_only=False) for k in ("doc", "key"))
+            done = 0
             found = []
             for data, bounds in byte_columns(batch.column("text")):
                 s = segments(data, bounds)
-                found.append((s["gram"], s["whole"], ids[done + s["doc"]], (s["first"] - bounds[s["doc"]]).astype(np.uint32)))
+                found.append((s["gram"], s["whole"], ids[done + s["doc"]], keys[done + s["doc"]],
+                              (s["first"] - bounds[s["doc"]]).astype(np.uint32)))
                 done += len(bounds) - 1
-            gram, whole, doc, start = (np.concatenate(x) for x in zip(*found)) if found else [np.zeros(0)] * 4
-            if len(gram):
-                yield dealt((gram % np.uint64(parts)).astype(np.int64), parts, {"gram": gram, "whole": whole, "doc": doc, "start": start})
+            columns = dict(zip(SEGMENT, (np.concatenate(x) for x in zip(*found))))
+            if columns and len(columns["gram"]):
+                yield dealt((columns["gram"] % np.uint64(parts)).astype(np.int64), parts, columns)
     return run
 
 
 def _judged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Segments equal to an earlier one (``again``) and first holders that share their gram with a different segment."""
-    held: dict[str, list[bytes]] = {k: [] for k in ("gram", "whole", "doc", "start")}
+    held: dict[str, list[bytes]] = {k: [] for k in SEGMENT}
     for batch in batches:
         for k, v in held.items():
             v += batch[k].tolist()
-    gram, whole, doc, start = (np.frombuffer(b"".join(v), t) for v, t in zip(
-        held.values(), (np.uint64, np.uint64, np.int64, np.uint32)))
+    gram, whole, doc, key, start = (np.frombuffer(b"".join(held.pop(k)), t) for k, t in SEGMENT.items())
     if not len(gram):
         return
-    order = np.lexsort((start, doc, whole, gram))
-    gram, whole, doc, start = gram[order], whole[order], doc[order], start[order]
+    order = np.lexsort((start, key, doc, whole, gram))
+    gram, whole, doc, key, start = (x[order] for x in (gram, whole, doc, key, start))
     new_gram = np.concatenate([[True], gram[1:] != gram[:-1]])
     new = new_gram | np.concatenate([[True], whole[1:] != whole[:-1]])
     head = np.flatnonzero(new)[np.cumsum(new) - 1]
-    again = (doc != doc[head]) | (start != start[head])
+    again = (doc != doc[head]) | (key != key[head]) | (start != start[head])
     group = np.cumsum(new_gram) - 1
     mixed = (np.bincount(group, weights=new)[group] > 1) & new
     keep = again | mixed
-    yield pd.DataFrame({"doc": doc[keep], "start": start[keep].astype(np.int64), "again": again[keep]})
+    yield pd.DataFrame({"doc": doc[keep], "key": key[keep], "start": start[keep].astype(np.int64), "again": again[keep]})
 
 
-def front_coded(entries: list[tuple[bytes, bytes, int, int]]) -> dict[str, list]:
+def front_coded(entries: list[tuple[bytes, bytes, int, int, int]]) -> dict[str, list]:
     """A sorted run: common-prefix lengths, the differing ends of the suffixes, what precedes each, and its place."""
     lengths, ends, before = [], [], b""
     for suffix, *_ in entries:
@@ -123,10 +130,10 @@ def front_coded(entries: list[tuple[bytes, bytes, int, int]]) -> dict[str, list]
         lengths.append(n)
         ends.append(suffix[n:])
         before = suffix
-    return {"common": lengths, "ends": ends, **{k: [e[i] for e in entries] for i, k in ((1, "lead"), (2, "doc"), (3, "start"))}}
+    return {"common": lengths, "ends": ends, **{k: [e[i] for e in entries] for i, k in enumerate(ENTRY, 1)}}
 
 
-def merged(runs: list[dict]) -> Iterator[tuple[int, bytes, bytes, int, int]]:
+def merged(runs: list[dict]) -> Iterator[tuple[int, bytes, bytes, int, int, int]]:
     """All entries of front-coded runs in order, each with the length of its common prefix with the one before.
 
     The tree keeps at every inner node the loser of the match played there. All
@@ -170,7 +177,7 @@ def merged(runs: list[dict]) -> Iterator[tuple[int, bytes, bytes, int, int]]:
     best = winners[1]
     while best >= 0 and heads[best] is not None:
         run, i = runs[best], next_at[best] - 1
-        yield heads[best][0], heads[best][1], run["lead"][i], int(run["doc"][i]), int(run["start"][i])
+        yield *heads[best], run["lead"][i], *(int(run[k][i]) for k in ENTRY[1:])
         node = (best + size) // 2
         advance(best)
         while node:
@@ -178,20 +185,24 @@ def merged(runs: list[dict]) -> Iterator[tuple[int, bytes, bytes, int, int]]:
             node //= 2
 
 
-def _repeats(group: list[tuple[bytes, bytes, int, int]]) -> Iterator[tuple[int, int]]:
-    """String starts (``doc``, ``start``) of the group whose string an earlier start also has."""
-    if len(group) < 2:
-        return
-    first: dict[bytes, tuple[int, int]] = {}
-    strings = []
-    for suffix, lead, doc, start in group:
-        text = lead + suffix
-        for i in range(len(text) - LENGTH + 1):
-            key, place = hashlib.blake2b(text[i:i + LENGTH], digest_size=12).digest(), (doc, start + i)
-            strings.append((key, place))
-            if first.setdefault(key, place) > place:
-                first[key] = place
-    yield from (place for key, place in strings if first[key] < place)
+def _repeats(group: list[tuple[int, bytes, bytes, int, int, int]]) -> Iterator[tuple[int, int, int]]:
+    """String starts (``doc``, ``key``, ``start``) of the group whose string an earlier start also has.
+
+    Equal strings have as many bytes before the suffix start, ``n`` here. The others
+    agree as long as no common prefix in between is shorter than they are.
+    """
+    for n in range(SPAN if len(group) > 1 else 0):
+        first: dict[tuple[int, bytes], tuple[int, int, int]] = {}
+        strings, alike = [], 0
+        for common, suffix, lead, doc, key, start in group:
+            alike += common < LENGTH - n
+            if n <= len(lead) and LENGTH - n <= len(suffix):
+                at = len(lead) - n
+                string, place = (alike, lead[at:]), (doc, key, start + at)
+                strings.append((string, place))
+                if first.setdefault(string, place) > place:
+                    first[string] = place
+        yield from (place for string, place in strings if first[string] < place)
 
 
 def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -201,14 +212,14 @@ def _compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             by_part.setdefault(row["part"], []).append(row)
     for runs in by_part.values():
         out, group = [], []
-        for common, *entry in merged(runs):
-            if common < GRAM:
+        for entry in merged(runs):
+            if entry[0] < GRAM:
                 out += _repeats(group)
                 group = []
-            group.append(tuple(entry))
+            group.append(entry)
         out += _repeats(group)
         if out:
-            yield pd.DataFrame(out, columns=["doc", "start"])
+            yield pd.DataFrame(out, columns=["doc", "key", "start"])
 
 
 def _runs(parts: int) -> Callable:
@@ -216,12 +227,12 @@ def _runs(parts: int) -> Callable:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             by_part: dict[int, list[tuple]] = {}
-            for doc, text, wanted in zip(batch["doc"], batch["text"], batch["open"]):
+            for doc, key, text, wanted in zip(batch["doc"], batch["key"], batch["text"], batch["open"]):
                 raw = text.encode()
                 s = segments(np.frombuffer(raw, np.uint8), np.array([0, len(raw)]))
                 for i in np.flatnonzero(np.isin(s["first"], wanted)):
                     a, p, b = int(s["first"][i]), int(s["at"][i]), int(s["last"][i]) + LENGTH
-                    by_part.setdefault(int(s["gram"][i]) % parts, []).append((raw[p:b], raw[a:p], doc, a))
+                    by_part.setdefault(int(s["gram"][i]) % parts, []).append((raw[p:b], raw[a:p], doc, key, a))
             if by_part:
                 yield pd.DataFrame([{"part": p, **front_coded(sorted(e))} for p, e in by_part.items()])
     return run
@@ -252,17 +263,17 @@ def removed(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` for every row of ``docs``."""
     parts = min(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), 65_000)
     docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"),
-                       F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("long").alias("doc_id"))
-    judged = written(docs.select("doc", "text").mapInArrow(
-        _described(parts), "part int, gram binary, whole binary, doc binary, start binary").repartition(parts, "part").mapInPandas(
-        _judged, "doc long, start long, again boolean"), "segments")
-    lists = judged.groupBy("doc").agg(F.collect_set(F.when(F.col("again"), F.col("start"))).alias("again"),
+                       F.coalesce("text", F.lit("")).alias("text"), F.col("doc_id").cast("long").alias("doc_id")).withColumn("key", F.xxhash64("text"))
+    judged = written(docs.select("doc", "key", "text").mapInArrow(
+        _described(parts), "part int, gram binary, whole binary, doc binary, key binary, start binary").repartition(parts, "part").mapInPandas(
+        _judged, "doc long, key long, start long, again boolean"), "segments")
+    lists = judged.groupBy("doc", "key").agg(F.collect_set(F.when(F.col("again"), F.col("start"))).alias("again"),
                                       F.collect_set(F.when(~F.col("again"), F.col("start"))).alias("open"))
-    runs = docs.join(lists.where(F.size("open") > 0), "doc").select("doc", "text", "open").mapInPandas(
-        _runs(parts), "part int, common array<int>, ends array<binary>, lead array<binary>, doc array<long>, start array<long>")
-    single = written(runs.repartition(parts, "part").mapInPandas(_compared, "doc long, start long"), "repeats")
-    return (docs.join(lists.select("doc", "again"), "doc", "left")
-            .join(single.groupBy("doc").agg(F.collect_set("start").alias("single")), "doc", "left")
+    runs = docs.join(lists.where(F.size("open") > 0), ["doc", "key"]).select("doc", "key", "text", "open").mapInPandas(
+        _runs(parts), "part int, common array<int>, ends array<binary>, lead array<binary>, doc array<long>, key array<long>, start array<long>")
+    single = written(runs.repartition(parts, "part").mapInPandas(_compared, "doc long, key long, start long"), "repeats")
+    return (docs.join(lists.select("doc", "key", "again"), ["doc", "key"], "left")
+            .join(single.groupBy("doc", "key").agg(F.collect_set("start").alias("single")), ["doc", "key"], "left")
             .select("doc_id", "text", "again", "single")
             .mapInPandas(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"))
 
