@@ -36,6 +36,7 @@ VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 SHARD_BYTES = 8_000_000
 SLICE_ROWS = 1_000
+FIRST = -2**63  # the place of documents without an id
 BLOCK = 512  # bits per count of ones
 
 
@@ -167,7 +168,8 @@ class Pieces:
         return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])])
 
 
-def _encoder(path: str, kind: str):
+def _encoder(path: str, kind: str, bounds: list[int]):
+    """Ids of every document, with the number of its range of ``doc_id``; ``bounds`` are the last of all ranges but one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
         pieces = Pieces(Tokenizer.from_file(path))
@@ -180,7 +182,8 @@ def _encoder(path: str, kind: str):
                 cuts = np.concatenate([[0], ends + np.arange(1, len(ends) + 1)]) * np.dtype(kind).itemsize
                 blob = pa.Array.from_buffers(pa.binary(), len(ends), [
                     None, pa.py_buffer(cuts.astype(np.int32).tobytes()), pa.py_buffer(with_end.tobytes())])
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), blob], ["doc_id", "ids"])
+                place = np.searchsorted(bounds, pc.fill_null(part.column("doc_id"), FIRST).to_numpy(zero_copy_only=False))
+                yield pa.RecordBatch.from_arrays([pa.array(place, pa.int32()), part.column("doc_id"), blob], ["partition", "doc_id", "ids"])
     return run
 
 
@@ -209,10 +212,13 @@ def _shards(kind: str):
 def write_files(docs: DataFrame, vocabulary: str) -> DataFrame:
     """Encode ``docs`` (doc_id, text) and write the shards; returns the written files' rows."""
     kind = "<u2" if Tokenizer.from_file(vocabulary).get_vocab_size() <= 1 << 16 else "<u4"
-    coded = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")).mapInArrow(
-        _encoder(vocabulary, kind), "doc_id long, ids binary")
-    ordered = (written(coded, "token-ids").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-               .withColumn("partition", F.spark_partition_id()))
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    # The ranges come from the ids of the documents alone, so that the texts are encoded once.
+    shares = [i / parts for i in range(1, parts)]
+    bounds = docs.select(F.percentile_approx("doc_id", shares, 100 * parts)).first()[0] if shares else []
+    ordered = (docs.mapInArrow(_encoder(vocabulary, kind, bounds or []), "partition int, doc_id long, ids binary")
+               .repartitionById(parts, "partition").sortWithinPartitions("doc_id"))
     return written(ordered.mapInPandas(
         _shards(kind), "partition int, part int, n long, docs array<long>, ends array<long>, planes array<binary>"), "token-files")
 
