@@ -20,6 +20,7 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from scanfold.llm.common import written
+from scanfold.operators.joins import small_side
 from scanfold.sources.tables import table
 
 VOCABULARY = "word_bpe_49k.json"
@@ -37,6 +39,8 @@ END_ID = 1
 SHARD_BYTES = 8_000_000
 SLICE_ROWS = 1_000
 FIRST = -2**63  # the place of documents without an id
+MARK = "\x01"  # stands between pieces that are encoded as one text
+JOINED = 50
 BLOCK = 512  # bits per count of ones
 
 
@@ -137,6 +141,7 @@ class Pieces:
 
     def __init__(self, tokenizer, most: int = 1_000_000):
         self.tokenizer, self.most = tokenizer, most
+        self.mark = tokenizer.encode(MARK, add_special_tokens=False).ids
         self.clear()
 
     def clear(self) -> None:
@@ -149,12 +154,30 @@ class Pieces:
         new = [x for x in pieces if x not in self.known]
         for i in range(0, len(new), 5_000):
             part = new[i:i + 5_000]
-            for piece, found in zip(part, self.tokenizer.encode_batch(part, add_special_tokens=False)):
-                self.known[piece] = len(self.sizes)
-                self.sizes.append(len(found.ids))
-                self.flat.extend(found.ids)
+            ids, sizes = self.encoded(part)
+            self.known.update(zip(part, range(len(self.sizes), len(self.sizes) + len(part))))
+            self.sizes.frombytes(sizes.astype(np.int64).tobytes())
+            self.flat.frombytes(ids.tobytes())
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
+    def encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces one after another, and each piece's number of ids.
+
+        Many pieces in one text cost less than one by one. Their ends show by the
+        mark's id, unless that occurs in a piece or is more than one id.
+        """
+        def ids_of(texts: list[str]) -> list[list[int]]:
+            return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+        if len(self.mark) == 1:
+            texts = [f" {MARK} ".join([*pieces[i:i + JOINED], ""]) for i in range(0, len(pieces), JOINED)]
+            ids = np.concatenate([np.array(x, np.uint32) for x in ids_of(texts)])
+            ends = np.flatnonzero(ids == self.mark[0])
+            if len(ends) == len(pieces):
+                return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+        found = ids_of(pieces)
+        return np.array([i for x in found for i in x], np.uint32), np.array([len(x) for x in found])
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and each text's number of ids."""
         pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
@@ -168,11 +191,17 @@ class Pieces:
         return ids, np.diff(np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])])
 
 
+@lru_cache(1)
+def _pieces(path: str) -> Pieces:
+    """The pieces known to this Python worker, which later tasks use again."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
+    return Pieces(Tokenizer.from_file(path))
+
+
 def _encoder(path: str, kind: str, bounds: list[int]):
     """Ids of every document, with the number of its range of ``doc_id``; ``bounds`` are the last of all ranges but one."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks already use all cores
-        pieces = Pieces(Tokenizer.from_file(path))
+        pieces = _pieces(path)
         for batch in batches:
             for i in range(0, len(batch), SLICE_ROWS):
                 part = batch.slice(i, SLICE_ROWS)
@@ -236,7 +265,7 @@ def read_digests(files: DataFrame) -> DataFrame:
     """Per document of the files: ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``, from the decoded planes."""
     before = Window.orderBy("partition", "part").rowsBetween(Window.unboundedPreceding, -1)
     firsts = files.select("partition", "part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("first"))
-    return files.join(firsts, ["partition", "part"]).mapInPandas(
+    return files.join(small_side(firsts, files.count()), ["partition", "part"]).mapInPandas(
         _digests, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
