@@ -29,7 +29,7 @@ with a null ``doc_id``. Repeated rows fall into one component.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -49,6 +49,8 @@ SHORT_LIST = 24
 # (2 MB), which decides only the order of the index, never the result.
 COMMON = 32
 FREQUENT = 250_000
+# Sets are dealt to the parts of the index once they hold this many shingles, which bounds a task's memory.
+BUNDLE = 400_000
 
 
 def set_id(shingles: np.ndarray) -> int:
@@ -62,11 +64,23 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                           pa.array([i for _, i in found], pa.int64())], ["doc_id", "key", "n_shingles", "set"])
 
 
+def bundles(rows: Iterable[tuple]) -> Iterator[list[tuple]]:
+    """``rows``, which end with a set's shingles, in lists of about ``BUNDLE`` shingles."""
+    held, n = [], 0
+    for row in rows:
+        held.append(row)
+        n += len(row[-1])
+        if n >= BUNDLE:
+            yield held
+            held, n = [], 0
+    if held:
+        yield held
+
+
 def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s for s in shingle_sets(batch.column("text"))]
-        yield pa.RecordBatch.from_arrays([pa.array([set_id(s) for s in sets], pa.int64()),
-                                          pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))], ["set", "shingles"])
+    for sets in bundles((set_id(s), s) for batch in batches for s in shingle_sets(batch.column("text"))):
+        yield pa.RecordBatch.from_arrays([pa.array([i for i, _ in sets], pa.int64()),
+                                          pa.array([s.view(np.int64) for _, s in sets], pa.list_(pa.int64()))], ["set", "shingles"])
 
 
 def dealt(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
@@ -79,11 +93,13 @@ def dealt(part: np.ndarray, parts: int, columns: dict[str, np.ndarray]) -> pa.Re
         k: pa.array([v[cuts[p]:cuts[p + 1]].tobytes() for p in used], pa.binary()) for k, v in packed.items()}})
 
 
-def _new_sets(batch: pa.RecordBatch, seen: set[int]) -> Iterator[tuple[int, np.ndarray]]:
-    for s in shingle_sets(batch.column("text")):
-        if len(s) and (i := set_id(s)) not in seen:
-            seen.add(i)
-            yield i, s
+def _new_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+    seen: set[int] = set()
+    for batch in batches:
+        for s in shingle_sets(batch.column("text")):
+            if len(s) and (i := set_id(s)) not in seen:
+                seen.add(i)
+                yield i, s
 
 
 def _cells(shingles: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,12 +109,9 @@ def _cells(shingles: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _occurrences(parts: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in batches:
-            found = [s for _, s in _new_sets(batch, seen)]
-            if found:
-                part, cell = _cells(np.concatenate(found), parts)
-                yield dealt(part, parts, {"cells": cell})
+        for sets in bundles(_new_sets(batches)):
+            part, cell = _cells(np.concatenate([s for _, s in sets]), parts)
+            yield dealt(part, parts, {"cells": cell})
     return run
 
 
@@ -115,12 +128,8 @@ def _counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _postings(parts: int, frequent) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
         often = frequent.value
-        for batch in batches:
-            sets = list(_new_sets(batch, seen))
-            if not sets:
-                continue
+        for sets in bundles(_new_sets(batches)):
             size = np.array([len(s) for _, s in sets])
             shingles = np.concatenate([s for _, s in sets])
             part, cell = _cells(shingles, parts)
@@ -210,15 +219,16 @@ def _linked(docs: DataFrame, described: DataFrame, pairs: DataFrame) -> DataFram
 
 
 def _with_owner(parts: int) -> Callable:
+    def owned(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+        owners = zip(batch.column("set").to_pylist(), batch.column("root").to_pylist(), shingle_sets(batch.column("text")))
+        return ((i, root, s) for i, root, s in owners if len(s) and set_id(s) == i)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            owners = zip(batch.column("set").to_pylist(), batch.column("root").to_pylist(), shingle_sets(batch.column("text")))
-            sets = [(i, root, s) for i, root, s in owners if len(s) and set_id(s) == i]
-            if sets:
-                size = [len(s) for _, _, s in sets]
-                part, cell = _cells(np.concatenate([s for _, _, s in sets]), parts)
-                yield dealt(part, parts, {"cells": cell, **{k: np.repeat(np.array([row[j] for row in sets], np.int64), size)
-                                                            for j, k in enumerate(("sets", "roots"))}})
+        for sets in bundles(row for batch in batches for row in owned(batch)):
+            size = [len(s) for _, _, s in sets]
+            part, cell = _cells(np.concatenate([s for _, _, s in sets]), parts)
+            yield dealt(part, parts, {"cells": cell, **{k: np.repeat(np.array([row[j] for row in sets], np.int64), size)
+                                                        for j, k in enumerate(("sets", "roots"))}})
     return run
 
 

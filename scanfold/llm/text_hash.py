@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 
 SHINGLE = 5
 CHUNK_BYTES = 2_000_000
+# Hashing words and shingles takes many numbers for every byte.
+HASHED_BYTES = 500_000
 SPACE = np.zeros(256, bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 # A byte's value in a word hash: A-Z count as a-z, white space as nothing.
@@ -30,14 +32,14 @@ def weights(n: int) -> np.ndarray:
     return mix(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 
 
-def byte_columns(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """UTF-8 bytes of consecutive texts and their bounds, about ``CHUNK_BYTES`` at a time; null is empty."""
+def byte_columns(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """UTF-8 bytes of consecutive texts and their bounds, about ``size`` at a time; null is empty."""
     texts = pc.fill_null(texts, "").cast(pa.large_string())
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)
     i = 0
     while i < len(texts):
-        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + CHUNK_BYTES, "right")) - 1)
+        j = max(i + 1, int(np.searchsorted(bounds, bounds[i] + size, "right")) - 1)
         yield data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]
         i = j
 
@@ -66,7 +68,7 @@ def shingle_sets(texts: pa.Array, size: int = SHINGLE) -> Iterator[np.ndarray]:
     without words has none.
     """
     factor = weights(size)
-    for data, bounds in byte_columns(texts):
+    for data, bounds in byte_columns(texts, HASHED_BYTES):
         w, cuts = word_hashes(data, bounds)
         n = max(len(w) - size + 1, 0)
         joined = np.zeros(n, np.uint64)
