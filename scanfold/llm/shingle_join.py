@@ -232,22 +232,34 @@ def _with_owner(parts: int) -> Callable:
     return run
 
 
-def _own(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """How many shingles of each set no other component has, for the shingles of each part."""
-    held: dict[int, list[tuple[bytes, bytes, bytes]]] = {}
+def _own(parts: int) -> Callable:
+    """How many shingles of each set no other component has, for the shingles of each part, dealt by set."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held: dict[int, list[tuple[bytes, bytes, bytes]]] = {}
+        for batch in batches:
+            for part, *columns in batch[["part", "cells", "sets", "roots"]].itertuples(index=False):
+                held.setdefault(part, []).append(tuple(columns))
+        for columns in held.values():
+            cell, owner, root = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*columns), (np.uint32, np.int64, np.int64)))
+            order = np.lexsort((owner, root, cell))
+            cell, owner, root = cell[order], owner[order], root[order]
+            starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
+            length = np.diff(np.append(starts, len(cell)))
+            alone = np.repeat(root[starts] == root[starts + length - 1], length)
+            alone[1:] &= (cell[1:] != cell[:-1]) | (owner[1:] != owner[:-1])  # repeated rows count once
+            found, n = np.unique(owner[alone], return_counts=True)
+            yield dealt(found % parts, parts, {"sets": found, "own": n.astype(np.uint32)}).to_pandas()
+    return run
+
+
+def _summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The counts of every set over all parts."""
+    sets, own = [], []
     for batch in batches:
-        for part, *columns in batch[["part", "cells", "sets", "roots"]].itertuples(index=False):
-            held.setdefault(part, []).append(tuple(columns))
-    for columns in held.values():
-        cell, owner, root = (np.frombuffer(b"".join(x), kind) for x, kind in zip(zip(*columns), (np.uint32, np.int64, np.int64)))
-        order = np.lexsort((owner, root, cell))
-        cell, owner, root = cell[order], owner[order], root[order]
-        starts = np.flatnonzero(np.concatenate([[True], cell[1:] != cell[:-1]]))
-        length = np.diff(np.append(starts, len(cell)))
-        alone = np.repeat(root[starts] == root[starts + length - 1], length)
-        alone[1:] &= (cell[1:] != cell[:-1]) | (owner[1:] != owner[:-1])  # repeated rows count once
-        found, n = np.unique(owner[alone], return_counts=True)
-        yield pd.DataFrame({"set": found, "own": n})
+        sets += batch["sets"].tolist()
+        own += batch["own"].tolist()
+    found, at = np.unique(np.frombuffer(b"".join(sets), np.int64), return_inverse=True)
+    yield pd.DataFrame({"set": found, "own": np.bincount(at, np.frombuffer(b"".join(own), np.uint32), len(found)).astype(np.int64)})
 
 
 def _own_shingles(docs: DataFrame, described: DataFrame, members: DataFrame, parts: int) -> DataFrame:
@@ -256,7 +268,8 @@ def _own_shingles(docs: DataFrame, described: DataFrame, members: DataFrame, par
            .agg(F.min("doc_id").alias("doc_id")))
     return (docs.join(small_side(written(one, "open-sets")), "doc_id").select("set", "root", "text")
             .mapInArrow(_with_owner(parts), "part int, cells binary, sets binary, roots binary").repartition(parts, "part")
-            .mapInPandas(_own, "set long, own long").groupBy("set").agg(F.sum("own").alias("own")))
+            .mapInPandas(_own(parts), "part int, sets binary, own binary").repartition(parts, "part")
+            .mapInPandas(_summed, "set long, own long"))
 
 
 def set_components(docs: DataFrame, described: DataFrame) -> DataFrame:
