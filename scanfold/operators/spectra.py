@@ -83,8 +83,10 @@ def unusable_reason() -> Column:
 
 
 def quarantine(raw: DataFrame) -> DataFrame:
-    """Lines conversion cannot use, with the first reason that applies."""
-    return distinct_lines(raw.select(*RAW_KEY, unusable_reason().alias("reason")).filter(F.col("reason").isNotNull()))
+    """Lines conversion cannot use, with the first reason that applies.
+
+    Filtered after the grouping: before it, Spark would parse the peaks of all runs ahead of a join that picks a few."""
+    return distinct_lines(raw.select(*RAW_KEY, unusable_reason().alias("reason"))).filter(F.col("reason").isNotNull())
 
 
 def repaired_lines(raw: DataFrame) -> DataFrame:

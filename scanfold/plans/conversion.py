@@ -93,7 +93,8 @@ def spectrum_failures(kept: DataFrame, lines: DataFrame, keys: list[str]) -> Dat
     by_key = lines.groupBy(*keys).agg(F.min("line_no").alias("_first"), F.max("line_no").alias("_last"))
     reason = F.when(F.col("_first").isNull(), NO_SPECTRUM).when(F.col("_first") != F.col("_last"), TWO_SPECTRA)
     met = kept.select(*keys).distinct().join(by_key, keys, "left").select("run_id", reason.alias("reason"))
-    bad = lines.filter("bad_peak").select("run_id", "line_no").distinct()
+    # filtered after the grouping, so that only lines of the runs at hand have their peaks parsed
+    bad = lines.groupBy("run_id", "line_no").agg(F.max("bad_peak").alias("bad_peak")).filter("bad_peak")
     return counted(met.filter(F.col("reason").isNotNull()), F.col("reason")).unionByName(counted(bad, BAD_PEAK))
 
 

@@ -3,13 +3,16 @@
 Each micro-batch of new PSM lines is staged (appended, partitioned by run and
 batch) and a small per-run arrival log is appended; nothing is overwritten. A run is emitted (converted and written with a completion marker)
 once it is quiet: no line for ``quiet_hours`` of arrival time before the newest
-line seen. Lines that land after a run was emitted make it dirty again, and it
+line seen. Files that have landed are all staged before any run is judged, so a
+backlog converts a run once, not once per micro-batch. Lines that land after a run was emitted make it dirty again, and it
 is converted anew; readers always see the latest complete attempt. ``flush``
 emits every dirty run, for the end of a load.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,9 +61,19 @@ def emit(spark: SparkSession, tables: Tables, root: str, dirty: DataFrame) -> No
     log.coalesce(1).write.mode("append").parquet(f"{root}/emitted")
 
 
-def start_scan_table_stream(spark: SparkSession, tables: Tables, landing: str, root: str, checkpoint: str,
-                            schema: StructType, quiet_hours: float = 6.0, files_per_batch: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+def emit_quiet(spark: SparkSession, tables: Tables, root: str, quiet_hours: float = 6.0) -> None:
+    """Emit the runs with lines not yet emitted that have become quiet."""
+    dirty = _dirty_runs(spark, root)
+    newest = dirty.agg(F.max("last_loaded")).first()[0]
+    if newest is None:
+        return
+    cut = F.lit(newest) - F.expr(f"INTERVAL {int(quiet_hours * 3600)} SECONDS")
+    emit(spark, tables, root, dirty.filter(F.col("last_loaded") < cut))
+
+
+def _start(spark: SparkSession, landing: str, root: str, checkpoint: str, schema: StructType, files_per_batch: int | None,
+           trigger: dict, then: Callable[[], None]) -> StreamingQuery:
+    """Stage new lines batch by batch and call ``then`` after each."""
     def process(batch: DataFrame, batch_id: int) -> None:
         b = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
         # appended, never overwritten: a batch replayed after a restart adds
@@ -69,17 +82,24 @@ def start_scan_table_stream(spark: SparkSession, tables: Tables, landing: str, r
         b.write.mode("append").partitionBy("run_id", "batch_id").parquet(f"{root}/staged")
         b.groupBy("run_id", "batch_id").agg(F.max("loaded_at").alias("last_loaded")) \
             .write.mode("append").parquet(f"{root}/arrivals")
-        dirty = _dirty_runs(spark, root)
-        newest = dirty.agg(F.max("last_loaded")).first()[0]
-        if newest is None:
-            return
-        cut = F.lit(newest) - F.expr(f"INTERVAL {int(quiet_hours * 3600)} SECONDS")
-        emit(spark, tables, root, dirty.filter(F.col("last_loaded") < cut))
-
-    w = (landing_stream(spark, landing, schema, files_per_batch).writeStream
-         .option("checkpointLocation", checkpoint).foreachBatch(process))
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
-    return w.start()
+        then()
+
+    return (landing_stream(spark, landing, schema, files_per_batch).writeStream
+            .option("checkpointLocation", checkpoint).foreachBatch(process).trigger(**trigger).start())
+
+
+def start_scan_table_stream(spark: SparkSession, tables: Tables, landing: str, root: str, checkpoint: str,
+                            schema: StructType, quiet_hours: float = 6.0) -> StreamingQuery:
+    """Keep the tables current until stopped. Each batch takes all files that have landed."""
+    return _start(spark, landing, root, checkpoint, schema, None, {"processingTime": "1 minute"},
+                  lambda: emit_quiet(spark, tables, root, quiet_hours))
+
+
+def catch_up(spark: SparkSession, tables: Tables, landing: str, root: str, checkpoint: str, schema: StructType,
+             quiet_hours: float = 6.0, files_per_batch: int | None = None) -> None:
+    """Stage all files that have landed, in batches, and then emit the runs that are quiet."""
+    _start(spark, landing, root, checkpoint, schema, files_per_batch, {"availableNow": True}, lambda: None).awaitTermination()
+    emit_quiet(spark, tables, root, quiet_hours)
 
 
 def flush(spark: SparkSession, tables: Tables, root: str) -> None:
