@@ -17,10 +17,13 @@ the end id alone. Repeated ``doc_id`` values are kept as separate documents.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
+from string import ascii_lowercase
 
 import numpy as np
 import pandas as pd
@@ -37,10 +40,11 @@ from scanfold.sources.tables import table
 VOCABULARY = "word_bpe_49k.json"
 END_ID = 1
 SHARD_BYTES = 8_000_000
-SLICE_ROWS = 1_000
+SLICE_ROWS = 2_000
 FIRST = -2**63  # the place of documents without an id
 MARK = "\x01"  # stands between pieces that are encoded as one text
 JOINED = 50
+SENTENCE_MARKS = ".,;:!?"
 BLOCK = 512  # bits per count of ones
 
 
@@ -61,7 +65,7 @@ class WaveletMatrix:
         for b in reversed(range(depth)):
             bit = (ids & ids.dtype.type(1 << b)) != 0
             planes.append(np.packbits(bit, bitorder="little"))
-            ids = np.concatenate([ids[~bit], ids[bit]])
+            ids = np.concatenate([ids.compress(~bit), ids.compress(bit)])
         return cls(len(ids), planes)
 
     def to_bytes(self) -> list[bytes]:
@@ -127,7 +131,7 @@ class WaveletMatrix:
             bit = np.unpackbits(plane, bitorder="little")[:self.n].astype(bool)
             out = np.empty_like(ids)
             zeros = self.n - int(bit.sum())
-            out[~bit], out[bit] = ids[:zeros], ids[zeros:] | ids.dtype.type(1 << b)
+            out[np.flatnonzero(~bit)], out[np.flatnonzero(bit)] = ids[:zeros], ids[zeros:] | ids.dtype.type(1 << b)
             ids = out
         return ids
 
@@ -136,14 +140,28 @@ class Pieces:
     """Ids of pieces of text between white space, each distinct piece encoded once while it is remembered.
 
     The vocabulary drops white space and never joins across it, so a text's ids
-    are those of its pieces in order.
+    are those of its pieces in order. Where it also reads words of the letters a-z
+    whole, in either case alike and apart from sentence marks behind them
+    (``by_word``), "The", "the" and "the," share one piece, and such words go
+    straight to the vocabulary's model.
     """
 
     def __init__(self, tokenizer, most: int = 1_000_000):
         self.tokenizer, self.most = tokenizer, most
         self.mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+        self.by_word = self._reads_words(tokenizer)
         self.clear()
 
+    @staticmethod
+    def _reads_words(tokenizer) -> bool:
+        """Whether a word with all pairs of letters stays whole; added tokens that end like a word could cut others."""
+        word = "".join(a + b for a in ascii_lowercase for b in ascii_lowercase)
+        if not (tokenizer.normalizer and tokenizer.pre_tokenizer) or any(
+                re.search(f"[A-Za-z][{SENTENCE_MARKS}]*$", x.content) for x in tokenizer.get_added_tokens_decoder().values()):
+            return False
+        text = tokenizer.normalizer.normalize_str(word.upper() + SENTENCE_MARKS)
+        return [x for x, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] == [word, SENTENCE_MARKS]
+
     def clear(self) -> None:
         self.known, self.sizes, self.flat = {}, array("q"), array("I")
 
@@ -151,15 +169,23 @@ class Pieces:
         """The places of ``pieces`` among those remembered."""
         if len(self.known) > self.most:
             self.clear()
-        new = [x for x in pieces if x not in self.known]
-        for i in range(0, len(new), 5_000):
-            part = new[i:i + 5_000]
-            ids, sizes = self.encoded(part)
-            self.known.update(zip(part, range(len(self.sizes), len(self.sizes) + len(part))))
-            self.sizes.frombytes(sizes.astype(np.int64).tobytes())
-            self.flat.frombytes(ids.tobytes())
+        words, others = [], []
+        for x in dict.fromkeys(x for x in pieces if x not in self.known):
+            (words if self.by_word and x.isascii() and x.isalpha() else others).append(x)
+        for new, ids_of in ((words, self.encoded_words), (others, self.encoded)):
+            for i in range(0, len(new), 5_000):
+                part = new[i:i + 5_000]
+                ids, sizes = ids_of(part)
+                self.known.update(zip(part, range(len(self.sizes), len(self.sizes) + len(part))))
+                self.sizes.frombytes(sizes.astype(np.int64).tobytes())
+                self.flat.frombytes(ids.tobytes())
         return np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
 
+    def encoded_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """As ``encoded``, for lower-case words that the vocabulary reads whole."""
+        found = [[x.id for x in tokens] for tokens in map(self.tokenizer.model.tokenize, words)]
+        return np.fromiter(chain.from_iterable(found), np.uint32), np.fromiter(map(len, found), np.int64, len(found))
+
     def encoded(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pieces one after another, and each piece's number of ids.
 
@@ -180,10 +206,16 @@ class Pieces:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after another, and each text's number of ids."""
-        pieces = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        if self.by_word:
+            texts = pc.replace_substring_regex(texts, rf"([A-Za-z])([{SENTENCE_MARKS}]+)(\s|$)", r"\1 \2\3")
+        pieces = pc.ascii_split_whitespace(texts)
         per_text = np.diff(pieces.offsets.to_numpy())
         coded = pieces.flatten().dictionary_encode()
-        at = self.learn(coded.dictionary.to_pylist())[coded.indices.to_numpy(zero_copy_only=False)]
+        distinct = coded.dictionary
+        if self.by_word:
+            distinct = pc.if_else(pc.ascii_is_alpha(distinct), pc.ascii_lower(distinct), distinct)
+        at = self.learn(distinct.to_numpy(zero_copy_only=False).tolist())[coded.indices.to_numpy(zero_copy_only=False)]
         size, flat = np.array(self.sizes), np.array(self.flat, np.uint32)
         each = size[at]
         ends = np.cumsum(each)
